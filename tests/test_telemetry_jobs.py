@@ -29,3 +29,32 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_telemetry_job_matches_reference_sql(spark, duck, sf_dir, name, job, sql):
     assert_same_rows(job(spark, sf_dir), duck_rows(duck, sql), rel=1e-9, abs_=1e-9)
+
+
+def test_resource_log_matches_reference_sql(spark, duck, sf_dir):
+    from stepgate.plans.ingest import READ_RESOURCE_LOG_SQL, HOST_RESOURCE_SUMMARY_SQL
+
+    assert_same_rows(t.read_resource_log(spark, sf_dir), duck_rows(duck, READ_RESOURCE_LOG_SQL))
+    assert_same_rows(t.host_resource_summary(spark, sf_dir), duck_rows(duck, HOST_RESOURCE_SUMMARY_SQL), rel=1e-9)
+
+
+def test_log_ingest_counts_add_up(spark, duck, sf_dir):
+    counts = {(r.run_id, r.log): (r.rows, r.rejected) for r in t.run_log_ingest(spark, sf_dir).collect()}
+    assert counts, "no logs ingested"
+    batch_rows = dict(duck.execute(
+        "SELECT run_id, count(*) FROM (" + t.READ_BATCH_LOG_SQL + ") GROUP BY run_id").fetchall())
+    send_rows = dict(duck.execute(
+        "SELECT run_id, count(*) FROM (" + t.READ_SEND_LOG_SQL + ") GROUP BY run_id").fetchall())
+    for (run, log), (rows, rejected) in counts.items():
+        if log == "batch":
+            assert rows == batch_rows.get(run, 0)
+        if log == "broker":
+            assert rows == send_rows.get(run, 0)
+        assert rejected >= 0
+    # Non-header lines are either kept or rejected: kept batch lines plus rejects cover them all.
+    data_lines = dict(duck.execute(
+        "SELECT regexp_extract(path, 'logs/([^/]+)/', 1), count(*) FROM batch_log_lines "
+        "WHERE regexp_matches(trim(line), '^[0-9]') GROUP BY 1").fetchall())
+    for run, n in data_lines.items():
+        rows, rejected = counts[(run, "batch")]
+        assert rows + rejected == n
