@@ -128,7 +128,7 @@ slots AS (
   FROM (SELECT *, unnest(range(n_local)) AS i FROM valid)
 ),
 atoms AS (
-  SELECT run_id, received_at, step, {_i32('base')}::INTEGER AS gid, rank, n_local::INTEGER AS n_local, n_global,
+  SELECT fid, run_id, received_at, step, {_i32('base')}::INTEGER AS gid, rank, n_local::INTEGER AS n_local, n_global,
     {_i32('base + 4')}::INTEGER AS species,
     {_REAL_COLUMNS}
   FROM slots
@@ -141,7 +141,7 @@ binned AS (
 """
 )
 
-DECODE_PARTICLE_FRAMES_SQL = ATOMS_SQL + "SELECT * EXCLUDE (bin) FROM binned"
+DECODE_PARTICLE_FRAMES_SQL = ATOMS_SQL + "SELECT * EXCLUDE (bin, fid) FROM binned"
 
 ATOM_RANK_MEAN_SQL = (
     ATOMS_SQL

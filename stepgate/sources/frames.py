@@ -414,3 +414,59 @@ def repeated_frames(frames: DataFrame, kind: str) -> DataFrame:
         .filter(F.col("copies") > 1)
         .select(F.lit(kind).alias("kind"), "run_id", "rank", "step", "length", "copies", "first_at")
     )
+
+
+PARTICLE_SUMMARY_FIELDS = [
+    T.StructField("step", T.IntegerType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("n_local", T.IntegerType()),
+    T.StructField("n_global", T.IntegerType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("sums", T.ArrayType(T.DoubleType())),
+    T.StructField("counts", T.ArrayType(T.LongType())),
+]
+
+
+def _summarize_particle_batches(batches, keep, bins):
+    names = keep + [f.name for f in PARTICLE_SUMMARY_FIELDS]
+    for whole in batches:
+        for b in codec.batch_slices(whole, "frame"):
+            data, starts, lengths = codec.binary_parts(b.column("frame"))
+            step = codec.read_i32(data, starts)
+            rank = codec.read_i32(data, starts + 4)
+            n_local = codec.read_i32(data, starts + 8).astype(np.int64)
+            n_global = codec.read_i32(data, starts + 12)
+            width = codec.read_i32(data, starts + 16)
+            nf = len(starts)
+            sums = np.zeros((nf, 3), np.float64)
+            counts = np.zeros((nf, bins), np.int64)
+            for is_wide, real_width in ((False, 4), (True, 8)):
+                sel = np.nonzero((width != 4) == is_wide)[0]
+                sel = sel[n_local[sel] > 0]
+                if len(sel) == 0:
+                    continue
+                payload = codec.gather_bytes(data, starts[sel], lengths[sel], codec.PARTICLE_HEADER_BYTES)
+                reals = payload.view(codec.ATOM_DTYPES[real_width])["reals"].astype(np.float64)
+                seg = codec.segment_starts(n_local[sel])
+                sums[sel] = np.add.reduceat(reals[:, :3], seg, axis=0)
+                counts[sel] = codec.segment_bin_counts(codec.modulo_bins(reals[:, 0], bins), n_local[sel], bins)
+            cols = [b.column(k) for k in keep]
+            cols += [
+                pa.array(step, pa.int32()),
+                pa.array(rank, pa.int32()),
+                pa.array(n_local.astype(np.int32), pa.int32()),
+                pa.array(n_global, pa.int32()),
+                pa.array(n_local, pa.int64()),
+                codec.fixed_lists(sums, pa.float64()),
+                codec.fixed_lists(counts, pa.int64()),
+            ]
+            yield pa.RecordBatch.from_arrays(cols, names=names)
+
+
+def summarize_particles(frames: DataFrame, bins: int = codec.NUM_BINS) -> DataFrame:
+    """Reduce every valid particle frame to its header fields, atom count
+    ``n``, the sums of r1, r2 and r3 (``sums``) and the bin counts of r1."""
+    keep = _passthrough(frames)
+    schema = T.StructType(keep + PARTICLE_SUMMARY_FIELDS)
+    fn = functools.partial(_summarize_particle_batches, keep=[f.name for f in keep], bins=bins)
+    return valid_particle_frames(frames).mapInArrow(fn, schema)
