@@ -365,3 +365,46 @@ def batch_keepup(batch_log: DataFrame, runs: DataFrame) -> DataFrame:
         F.max("scheduling_ms").alias("max_scheduling_ms"),
     )
     return agg.withColumn("keeps_up", F.col("late") == 0)
+
+
+def state_key(state) -> "F.Column":
+    """Discretised controller state: throughput band (log2 MiB/s), backlog
+    band (whole GiB) and logged limit (GiB), as one key."""
+    thpt = F.floor(F.log2(F.lit(1.0) + F.greatest(F.coalesce(state[0], F.lit(0.0)), F.lit(0.0))))
+    backlog_band = F.floor(F.coalesce(state[6], F.lit(0.0)))
+    limit = F.round(F.coalesce(state[7], F.lit(-1.0)))
+    return F.format_string("t%d|b%d|l%d", thpt.cast("int"), backlog_band.cast("int"), limit.cast("int"))
+
+
+def fit_limit_policy(transitions: DataFrame, gamma: float = 0.9, iterations: int = 10) -> DataFrame:
+    """Tabular fitted Q-iteration over recorded transitions.
+
+    Reward is the throughput reward plus the cost reward of the next tick.
+    Each iteration joins the transitions with the current state values of
+    their next states and averages ``reward + gamma x value`` per (state,
+    action); the value table is checkpointed between iterations so lineage
+    stays short. Returns every visited (state, action) with its value, its
+    visit count and whether it is the state's best action.
+    """
+    t = transitions.filter(F.col("action").isNotNull()).select(
+        state_key(F.col("state")).alias("s"),
+        F.col("action").cast("int").alias("a"),
+        (F.coalesce("reward_thpt", F.lit(0.0)) + F.coalesce("reward_cost", F.lit(0.0))).alias("r"),
+        state_key(F.col("next_state")).alias("s_next"),
+        F.col("done").alias("done"),
+    )
+    q = t.groupBy("s", "a").agg(F.avg("r").alias("q"), F.count("*").alias("visits"))
+    for _ in range(iterations):
+        v = q.groupBy("s").agg(F.max("q").alias("v")).withColumnRenamed("s", "s_next")
+        target = t.join(v, "s_next", "left").select(
+            "s", "a", (F.col("r") + F.when(F.col("done"), 0.0).otherwise(gamma * F.coalesce("v", F.lit(0.0)))).alias("y")
+        )
+        q = target.groupBy("s", "a").agg(F.avg("y").alias("q"), F.count("*").alias("visits")).checkpoint(eager=True)
+    best = Window.partitionBy("s").orderBy(F.desc("q"), F.asc("a"))
+    return q.select(
+        F.col("s").alias("state_key"),
+        F.col("a").alias("action"),
+        F.col("q").alias("q_value"),
+        "visits",
+        (F.row_number().over(best) == 1).alias("best"),
+    )

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepgate.functions.columns import NUM_BINS, gate_sizes
+from stepgate.plans.grid_jobs import _FRAME_SUMS_SQL
+from stepgate.plans.particle_jobs import ATOMS_SQL
 from stepgate.session import job_folder, table_path
 from stepgate.sinks import results as sinks
 from stepgate.sources import frames as fr
@@ -24,8 +26,8 @@ def _grid_source(run: StreamRun, data_dir: str, max_files_per_trigger: int | Non
     return run.frames(table_path(data_dir, "grid_frames"), max_files_per_trigger)
 
 
-def _quarantine(run: StreamRun, data_dir: str, kind: str = "grid"):
-    raw = fr.read_frames(run.spark, table_path(data_dir, f"{kind}_frames"), streaming=True)
+def _quarantine(run: StreamRun, data_dir: str, kind: str = "grid", source: str | None = None):
+    raw = fr.read_frames(run.spark, source or table_path(data_dir, f"{kind}_frames"), streaming=True)
     rejects = fr.grid_rejects(raw) if kind == "grid" else fr.particle_rejects(raw)
     return run.start(rejects, "rejects")
 
@@ -39,15 +41,25 @@ def run_gated(
     path: str = "frames",
     max_files_per_trigger: int | None = None,
     folder: str | None = None,
+    source: str | None = None,
+    end_input: bool = True,
 ) -> StreamRun:
-    """Runs the count-gated grid stream over the whole table, then ends its input."""
+    """Runs the count-gated grid stream over what its source holds.
+
+    ``source`` defaults to the data folder's ``grid_frames`` table; a folder
+    that keeps receiving files works too. With the same ``folder`` a later
+    call resumes from the checkpoints; ``end_input`` closes every open group
+    once the input is final.
+    """
     run = StreamRun(spark, folder or job_folder(spark, name))
     runs = read_runs(spark, data_dir)
-    partials = sj.grid_partials(_grid_source(run, data_dir, max_files_per_trigger), runs, path)
+    frames_path = source or table_path(data_dir, "grid_frames")
+    partials = sj.grid_partials(run.frames(frames_path, max_files_per_trigger), runs, path)
     gated = sj.gated_grid(partials, levels, with_counts)
-    run.run([run.start(gated, "groups"), _quarantine(run, data_dir)])
-    run.end_input()
-    run.run([run.start(gated, "groups")])
+    run.run([run.start(gated, "groups"), _quarantine(run, data_dir, source=frames_path)])
+    if end_input:
+        run.end_input()
+        run.run([run.start(gated, "groups")])
     run.write_metrics()
     return run
 
@@ -195,6 +207,47 @@ def latest_by_key(versions: DataFrame, keys) -> DataFrame:
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in cols])
 
 
+# ---------------------------------------------------------------------------
+# Telemetry stream
+
+
+def backlog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backlog per run and second while batch and broker log lines arrive.
+
+    Each micro-batch stages its new lines (rewritten on replay), recomputes
+    the backlog of the runs those lines belong to from all their staged
+    lines, and upserts the result under the batch id; the current backlog of
+    a (run, second) is its row from the latest batch.
+    """
+    from stepgate.plans.telemetry_jobs import chain_of
+    from stepgate.sources.logs import run_of
+    from stepgate.sources.tables import read_log_lines
+
+    run = StreamRun(spark, job_folder(spark, "backlog-stream"))
+    runs = read_runs(spark, data_dir)
+    lines = (
+        read_log_lines(spark, table_path(data_dir, "batch_log_lines"), streaming=True)
+        .withColumn("log", F.lit("batch"))
+        .unionByName(
+            read_log_lines(spark, table_path(data_dir, "broker_log_lines"), streaming=True).withColumn(
+                "log", F.lit("broker")
+            )
+        )
+    )
+    staged, target = run.output("lines"), run.output("backlog")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{staged}/batch_id={batch_id}")
+        fresh = spark.read.parquet(f"{staged}/batch_id={batch_id}")
+        touched = fresh.select(run_of("path").alias("run_id")).distinct()
+        known = spark.read.parquet(staged).withColumn("run_id", run_of("path")).join(touched, "run_id", "left_semi")
+        c = chain_of(runs, known.filter(F.col("log") == "batch"), known.filter(F.col("log") == "broker"))
+        c.backlog.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    run.run([run.start(lines, "backlog", foreach_batch=upsert)])
+    return latest_by_key(spark.read.parquet(target), ["run_id", "second"]).select("run_id", "second", "backlog_gib")
+
+
 # ---------------------------------------------------------------------------
 # Particle streams
 
@@ -285,8 +338,6 @@ __all__ = ["NUM_BINS", "gate_sizes"]
 # Frames of a group split into attempts where consecutive arrivals are more
 # than 20 s apart; an attempt is released when its count equals the gate.
 
-from stepgate.plans.grid_jobs import _FRAME_SUMS_SQL  # noqa: E402
-from stepgate.plans.particle_jobs import ATOMS_SQL  # noqa: E402
 
 
 def _attempts(source: str, keys: str, gate: str, extra: str = "") -> str:

@@ -49,10 +49,18 @@ class Chain:
 
 def chain(spark: SparkSession, data_dir: str) -> Chain:
     """The derived telemetry tables of all runs, as lazy DataFrames."""
-    runs = read_runs(spark, data_dir)
+    return chain_of(
+        read_runs(spark, data_dir),
+        _lines(spark, data_dir, "batch_log_lines"),
+        _lines(spark, data_dir, "broker_log_lines"),
+    )
+
+
+def chain_of(runs: DataFrame, batch_lines: DataFrame, broker_lines: DataFrame) -> Chain:
+    """The derived telemetry tables from any batch-log and broker-log lines."""
     gates = gate_sizes(runs)
-    send = send_log(spark, data_dir)
-    batches = batch_log(spark, data_dir)
+    send = logs.read_send_log(broker_lines)
+    batches = logs.read_batch_log(batch_lines)
     fleet = tm.fleet_sent(send, runs)
     align = tm.align_progress(fleet, batches, runs)
     throughput = tm.running_throughput(align, gates)
@@ -194,6 +202,18 @@ def backpressure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+POLICY_DISCOUNT = 0.9
+POLICY_ITERATIONS = 10
+
+
+def limit_policy_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action values of the backlog-limit controller, fitted from all runs' transitions."""
+    from stepgate.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return tm.fit_limit_policy(build_transitions(spark, data_dir), POLICY_DISCOUNT, POLICY_ITERATIONS)
+
+
 def run_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept and lines rejected per run and log kind, over all three logs."""
     from stepgate.plans.ingest import log_ingest_counts

@@ -34,7 +34,9 @@ def _encode_mean_batches(batches, keep, rank, step, value):
         rec = np.zeros(n, dtype=[("rank", "<i4"), ("step", "<i4"), ("value", "<f4"), ("pad", "<i4")])
         rec["rank"] = b.column(rank).to_numpy(zero_copy_only=False)
         rec["step"] = b.column(step).to_numpy(zero_copy_only=False)
-        rec["value"] = b.column(value).to_numpy(zero_copy_only=False).astype(np.float64).astype(np.float32)
+        v = b.column(value).to_numpy(zero_copy_only=False).astype(np.float64)
+        # Any NaN is written as the canonical quiet NaN (bytes 00 00 c0 7f).
+        rec["value"] = np.where(np.isnan(v), np.float32(np.nan), v.astype(np.float32))
         cols = [b.column(k) for k in keep] + [_binary_array(rec.view(np.uint8), 16)]
         yield pa.RecordBatch.from_arrays(cols, names=keep + ["frame"])
 
@@ -100,7 +102,9 @@ def write_mean_csv(means: DataFrame, path: str, columns=("rank", "step", "mean")
 def read_mean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Reads result CSV folders back; the run id comes from the folder name."""
     schema = "rank int, step int, mean double, run_id string"
-    return spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path).select(
+    reader = spark.read.schema(schema).option("header", "true").option("escape", '"')
+    reader = reader.option("positiveInf", "Infinity").option("negativeInf", "-Infinity")
+    return reader.csv(path).select(
         "run_id", "rank", "step", "mean"
     )
 

@@ -1,57 +1,12 @@
 import os
 import sys
-import tempfile
-
-import pytest
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
 HERE = os.path.dirname(os.path.abspath(__file__))
-if HERE not in sys.path:
-    sys.path.insert(0, HERE)
-
-
-def _data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.exit("TEST_DATA_DIR must name the folder holding sf0.001, sf0.01 and sf0.1", returncode=2)
-    return root
-
-
-@pytest.fixture(scope="session")
-def data_root() -> str:
-    return _data_root()
-
-
-@pytest.fixture(scope="session")
-def sf_dir(data_root) -> str:
-    return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-
-    scratch = tempfile.mkdtemp(prefix="stepgate-tests-")
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("stepgate-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
+for path in (ROOT, HERE):
+    if path not in sys.path:
+        sys.path.insert(0, path)
 
-@pytest.fixture(scope="session")
-def duck(sf_dir):
-    from compare import duck_connection
+from fixtures import data_root, duck, sf_dir, spark
 
-    return duck_connection(sf_dir)
+__all__ = ["data_root", "duck", "sf_dir", "spark"]

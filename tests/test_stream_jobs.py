@@ -34,3 +34,9 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_stream_job_matches_reference_sql(spark, duck, sf_dir, name, job, sql):
     assert_same_rows(job(spark, sf_dir), duck_rows(duck, sql), rel=1e-6, abs_=1e-6)
+
+
+def test_backlog_stream_matches_batch_backlog(spark, duck, sf_dir):
+    from stepgate.plans import telemetry_jobs as t
+
+    assert_same_rows(s.backlog_stream(spark, sf_dir), duck_rows(duck, t.BACKLOG_SQL), rel=1e-9, abs_=1e-9)
