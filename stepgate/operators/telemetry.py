@@ -408,3 +408,94 @@ def fit_limit_policy(transitions: DataFrame, gamma: float = 0.9, iterations: int
         "visits",
         (F.row_number().over(best) == 1).alias("best"),
     )
+
+
+def control_view(align: DataFrame, runs: DataFrame, gates: DataFrame, limits: DataFrame) -> DataFrame:
+    """The broker's control view of every logged second in one pass.
+
+    Throughput, its change, the running peak and sticky loss, the backlog
+    rule, the logged limit and the overload reason are columns of one frame:
+    all windows share the partitioning by run and the order by second, so the
+    plan sorts the seconds of each run once and needs no self-joins.
+    """
+    df = (
+        align.join(gates.select("run_id", "payload_bytes"), "run_id")
+        .join(runs.select("run_id", "broker_mode", "window_ms", "min_gib", "max_gib", "max_loss"), "run_id")
+        .join(limits, ["run_id", "second"], "left")
+    )
+    w = _run_window()
+    upto = _upto_now()
+    processed = F.col("done_total") * F.col("payload_bytes") / MIB
+    df = df.withColumn("processed_mib", processed).withColumn(
+        "avg_mib_s", F.when(F.col("second") != 0, F.col("processed_mib") / F.col("second"))
+    )
+    df = df.select(
+        "*",
+        F.when(F.row_number().over(w) == 1, F.lit(0.0))
+        .otherwise(F.col("avg_mib_s") - F.lag("avg_mib_s").over(w))
+        .alias("delta"),
+        F.max("avg_mib_s").over(upto).alias("peak"),
+        F.lag("limit").over(w).alias("prev_limit"),
+    )
+    raw_loss = F.when(
+        F.col("peak").isNull() | (F.col("peak") == 0) | F.col("avg_mib_s").isNull(), F.lit(0.0)
+    ).otherwise(F.lit(100.0) * (F.lit(1.0) - F.col("avg_mib_s") / F.col("peak")))
+    raw_backlog = (F.col("sent_total") - F.col("done_total")) * F.col("payload_bytes") / GIB
+    defined = (
+        F.when(~F.col("fresh"), F.lit(None).cast("double"))
+        .when(raw_backlog >= 0, raw_backlog)
+        .when(F.col("broker_mode").isin(*HOLDING_MODES), F.lit(None).cast("double"))
+        .otherwise(F.lit(0.0))
+    )
+    df = df.withColumn("raw_loss", raw_loss).withColumn("defined_backlog", defined)
+    df = df.select(
+        "*",
+        F.coalesce(F.last(F.when(F.col("raw_loss") > 0, F.col("raw_loss")), ignorenulls=True).over(upto), F.lit(0.0)).alias(
+            "loss_pct"
+        ),
+        F.coalesce(F.last("defined_backlog", ignorenulls=True).over(upto), F.lit(0.0)).alias("backlog_gib"),
+    )
+    b, lim = F.col("backlog_gib"), F.col("prev_limit")
+    reason = (
+        F.when((F.col("scheduling_ms") > F.col("window_ms")) & (F.col("loss_pct") >= F.col("max_loss")), "delay_loss")
+        .when(b > F.col("max_gib"), "above_max")
+        .when(lim.isNotNull() & (b > lim) & (lim > F.col("min_gib")), "above_limit")
+    )
+    skip = (F.col("processing_ms") == 0) | (b < F.col("min_gib"))
+    return df.withColumn("reason", F.when(~skip, reason)).withColumn("reward_cost", cost_reward(F.col("limit")))
+
+
+def transitions_from_view(view: DataFrame) -> DataFrame:
+    """Training table of state, action, reward and next state per run tick,
+    from the control view (one row per logged second)."""
+    state = F.array(
+        F.col("avg_mib_s").cast("double"),
+        F.col("delta").cast("double"),
+        F.col("scheduling_ms").cast("double"),
+        F.col("processing_ms").cast("double"),
+        (F.col("done_total") * F.col("payload_bytes") / GIB).cast("double"),
+        (F.col("sent_total") * F.col("payload_bytes") / GIB).cast("double"),
+        F.col("backlog_gib").cast("double"),
+        F.col("limit").cast("double"),
+    )
+    w = _run_window()
+    nxt = view.select(
+        "run_id",
+        F.row_number().over(w).cast("int").alias("tick"),
+        F.count("*").over(Window.partitionBy("run_id")).alias("ticks"),
+        state.alias("state"),
+        F.signum(F.lead("limit").over(w) - F.col("limit")).cast("int").alias("action"),
+        F.lead("avg_mib_s").over(w).alias("reward_thpt"),
+        F.lead("reward_cost").over(w).alias("reward_cost"),
+        F.lead(state).over(w).alias("next_state"),
+    )
+    return nxt.filter(F.col("tick") < F.col("ticks")).select(
+        "run_id",
+        "tick",
+        "state",
+        "action",
+        "reward_thpt",
+        "reward_cost",
+        "next_state",
+        (F.col("tick") + 1 == F.col("ticks")).alias("done"),
+    )

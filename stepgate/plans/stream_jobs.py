@@ -149,9 +149,12 @@ def rank_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten bins with percentages per complete rank tile; also packed as
     histogram result frames."""
     run = run_gated(spark, data_dir, "rank-histogram-stream", levels=("rank",), with_counts=True)
-    hist = _bins(_results(run), "run_id", "rank", "step")
-    sinks.encode_histograms(hist).write.mode("error").parquet(f"{run.folder}/result_frames")
-    return hist
+    released = _results(run)
+    percents = F.transform("counts", lambda c: F.lit(100.0) * c / F.col("expected"))
+    sinks.pack_histograms(released.withColumn("percents", percents)).write.mode("error").parquet(
+        f"{run.folder}/result_frames"
+    )
+    return _bins(released, "run_id", "rank", "step")
 
 
 def global_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:

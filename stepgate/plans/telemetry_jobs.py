@@ -137,10 +137,16 @@ def limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.limit_breaches(c.backlog, c.runs)
 
 
+def control_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged second with throughput, loss, backlog, limit and alert reason."""
+    c = chain(spark, data_dir)
+    return tm.control_view(c.align, c.runs, c.gates, c.limits)
+
+
 def overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds in which the dynamic broker's overload conditions hold."""
-    c = chain(spark, data_dir)
-    return tm.overload_alerts(c.backlog, c.align, c.loss, c.limits, c.runs)
+    view = control_view(spark, data_dir)
+    return view.filter(F.col("reason").isNotNull()).select("run_id", "second", "reason")
 
 
 def score_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +156,7 @@ def score_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """State, action, reward and next state per run tick."""
-    c = chain(spark, data_dir)
-    return tm.build_transitions(c.throughput, c.align, c.backlog, c.limits, c.rewards, c.gates)
+    return tm.transitions_from_view(control_view(spark, data_dir))
 
 
 def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,26 +184,14 @@ def batch_keepup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backpressure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and logged second: throughput, loss, backlog, limit and alert."""
-    c = chain(spark, data_dir)
-    alerts = tm.overload_alerts(c.backlog, c.align, c.loss, c.limits, c.runs).select(
-        "run_id", "second", F.lit(True).alias("alert")
-    )
-    return (
-        c.fleet.select("run_id", "second")
-        .join(c.throughput.select("run_id", "second", "avg_mib_s"), ["run_id", "second"], "left")
-        .join(c.loss.select("run_id", "second", "loss_pct"), ["run_id", "second"], "left")
-        .join(c.backlog, ["run_id", "second"], "left")
-        .join(c.limits, ["run_id", "second"], "left")
-        .join(alerts, ["run_id", "second"], "left")
-        .select(
-            "run_id",
-            "second",
-            "avg_mib_s",
-            "loss_pct",
-            "backlog_gib",
-            F.col("limit").cast("double").alias("limit_gib"),
-            F.coalesce("alert", F.lit(False)).alias("alert"),
-        )
+    return control_view(spark, data_dir).select(
+        "run_id",
+        "second",
+        "avg_mib_s",
+        "loss_pct",
+        "backlog_gib",
+        F.col("limit").cast("double").alias("limit_gib"),
+        F.col("reason").isNotNull().alias("alert"),
     )
 
 

@@ -68,15 +68,21 @@ def _encode_hist_batches(batches, keep, bins):
 
 
 def encode_histograms(hist: DataFrame, keys=("run_id", "rank", "step"), bins: int = NUM_BINS) -> DataFrame:
-    """Packs ``(keys, bin, percent)`` histogram rows into one result frame per
-    histogram, ordered by bin, each percentage in its own slot."""
+    """Packs ``(keys, bin, percent)`` histogram rows, one histogram per key,
+    into one result frame per histogram, ordered by bin."""
     keys = list(keys)
     grouped = hist.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("bin", "percent"))).alias("h"))
-    src = grouped.select(
+    return pack_histograms(grouped.withColumn("percents", F.transform("h", lambda s: s["percent"])), bins)
+
+
+def pack_histograms(df: DataFrame, bins: int = NUM_BINS) -> DataFrame:
+    """Packs rows of ``run_id, rank, step, percents`` (one array of ``bins``
+    percentages per row) into result frames, each percentage in its own slot."""
+    src = df.select(
         "run_id",
         F.col("rank").cast("int").alias("_rank"),
         F.col("step").cast("int").alias("_step"),
-        F.transform("h", lambda s: s["percent"].cast("double")).alias("_percent"),
+        F.transform("percents", lambda x: x.cast("double")).alias("_percent"),
     )
     schema = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("frame", T.BinaryType())])
     fn = functools.partial(_encode_hist_batches, keep=["run_id"], bins=bins)

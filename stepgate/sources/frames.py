@@ -113,12 +113,21 @@ def data_frames(frames: DataFrame) -> DataFrame:
     return frames.filter(is_data_frame())
 
 
+def _keep(frames: DataFrame, predicate: Column) -> DataFrame:
+    """Filters frames. On a stream the predicate is tied to the event time in
+    one expression, so it cannot be pushed below a watermark: end-of-stream
+    markers still move the watermark before they are dropped."""
+    if frames.isStreaming and "received_at" in frames.columns:
+        predicate = F.when(F.col("received_at").isNotNull(), predicate).otherwise(F.lit(False))
+    return frames.filter(predicate)
+
+
 def valid_grid_frames(frames: DataFrame) -> DataFrame:
-    return frames.filter(is_valid_grid())
+    return _keep(frames, is_valid_grid())
 
 
 def valid_particle_frames(frames: DataFrame) -> DataFrame:
-    return frames.filter(is_valid_particle())
+    return _keep(frames, is_valid_particle())
 
 
 # ---------------------------------------------------------------------------

@@ -17,7 +17,6 @@ still open are reported.
 from __future__ import annotations
 
 import datetime
-import functools
 import os
 from collections.abc import Callable, Sequence
 
@@ -64,14 +63,22 @@ class StreamRun:
         """
         data = fr.read_frames(self.spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
         if with_control:
-            control = self.spark.readStream.schema(fr.FRAME_SCHEMA).parquet(self.control)
+            control = (
+                self.spark.readStream.schema(fr.FRAME_SCHEMA).option("maxFilesPerTrigger", "1").parquet(self.control)
+            )
             data = data.unionByName(control)
         return data.withWatermark("received_at", NO_LATENESS)
 
     def end_input(self) -> None:
-        """Writes the end-of-stream marker that closes every open group."""
+        """Writes the end-of-stream markers that close every open group.
+
+        The control source reads one file per micro-batch: the first marker
+        moves the watermark past every group, the second gives the batch in
+        which their timeouts fire.
+        """
         marker = self.spark.createDataFrame([(None, None, END_OF_INPUT, bytearray())], fr.FRAME_SCHEMA)
-        marker.coalesce(1).write.mode("append").parquet(self.control)
+        for _ in range(2):
+            marker.coalesce(1).write.mode("append").parquet(self.control)
 
     # -- sinks ---------------------------------------------------------------
 
@@ -368,5 +375,4 @@ __all__ = [
     "particle_partials",
     "gated_particle_steps",
     "paired_displacement",
-    "functools",
 ]
