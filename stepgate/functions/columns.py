@@ -89,3 +89,13 @@ def gate_sizes(runs: DataFrame) -> DataFrame:
         (per_rank * 4).alias("payload_bytes"),
         (per_rank * 4 + 8).alias("frame_bytes"),
     )
+
+
+def with_array_totals(df: DataFrame, column: str = "values") -> DataFrame:
+    """Adds ``n`` (array length) and ``total`` (left-to-right double sum)."""
+    return df.withColumn("n", array_count(column)).withColumn("total", array_total(column))
+
+
+def with_modulo_bin(df: DataFrame, column: str, bins: int = NUM_BINS, name: str = "bin") -> DataFrame:
+    """Adds the bin of a numeric column (see ``modulo_bin``)."""
+    return df.withColumn(name, modulo_bin(column, bins))

@@ -101,17 +101,18 @@ def step_displacement(atoms: DataFrame) -> DataFrame:
     the exact difference instead.
     """
     keys = ["run_id", "step", "gid", "n_global"]
+    sq = sum(F.col(a) * F.col(a) for a in AXES)
+    per_key = atoms.select(*keys, *AXES, sq.alias("sq")).groupBy(*keys).agg(
+        F.count("*").alias("k"), *[F.sum(a).alias(a) for a in AXES], F.sum("sq").alias("sq")
+    )
 
     def side(prefix: str, shift: int) -> DataFrame:
-        sq = sum(F.col(a) * F.col(a) for a in AXES)
-        return atoms.select(
-            "run_id", (F.col("step") + shift).alias("step"), "gid", "n_global", *AXES, sq.alias("sq")
-        ).groupBy(*keys).agg(
-            F.count("*").alias(f"{prefix}k"),
-            *[F.sum(a).alias(f"{prefix}{a}") for a in AXES],
-            F.sum("sq").alias(f"{prefix}sq"),
+        return per_key.select(
+            "run_id", (F.col("step") + shift).alias("step"), "gid", "n_global",
+            *[F.col(c).alias(f"{prefix}{c}") for c in ("k", *AXES, "sq")],
         )
 
+    # Both sides read the same per-key aggregate, so its exchange is reused.
     paired = side("c_", 0).join(side("p_", 1), keys)
     k, m = F.col("c_k"), F.col("p_k")
     single = (k == 1) & (m == 1)

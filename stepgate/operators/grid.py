@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepgate.functions.columns import NUM_BINS, le_int32, sum_arrays
-from stepgate.operators.complete import complete_groups, incomplete_groups
+from stepgate.operators.complete import aggregate_when_complete, complete_groups, incomplete_groups
 
 RANK_KEYS = ["run_id", "rank", "step"]
 STEP_KEYS = ["run_id", "step"]
@@ -41,10 +41,10 @@ def rank_totals(summaries: DataFrame) -> DataFrame:
 
 def rank_mean(summaries: DataFrame, gates: DataFrame) -> DataFrame:
     """Mean of each rank's tile per step, kept only when its count is d squared."""
-    totals = rank_totals(summaries).join(gates.select("run_id", "per_rank"), "run_id")
-    return complete_groups(totals, "per_rank").select(
-        *RANK_KEYS, "n", "total", (F.col("total") / F.col("n")).alias("mean")
+    complete = aggregate_when_complete(
+        summaries, RANK_KEYS, F.sum("n"), {"total": F.sum("total")}, "per_rank", gates.select("run_id", "per_rank")
     )
+    return complete.select(*RANK_KEYS, "n", "total", (F.col("total") / F.col("n")).alias("mean"))
 
 
 def step_totals(summaries: DataFrame) -> DataFrame:
@@ -55,10 +55,10 @@ def global_mean(summaries: DataFrame, gates: DataFrame) -> DataFrame:
     """Mean over all ranks' cells per step: the sum of totals over the sum of
     counts (not a mean of rank means), kept only when the step holds exactly
     ``per_step`` cells."""
-    totals = step_totals(summaries).join(gates.select("run_id", "per_step"), "run_id")
-    return complete_groups(totals, "per_step").select(
-        *STEP_KEYS, "n", "total", (F.col("total") / F.col("n")).alias("mean")
+    complete = aggregate_when_complete(
+        summaries, STEP_KEYS, F.sum("n"), {"total": F.sum("total")}, "per_step", gates.select("run_id", "per_step")
     )
+    return complete.select(*STEP_KEYS, "n", "total", (F.col("total") / F.col("n")).alias("mean"))
 
 
 def _two_levels(summaries: DataFrame, with_counts: bool) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Window
 
 from stepgate.functions.columns import gate_sizes, le_int32
 from stepgate.operators import grid
+from stepgate.operators.arrivals import count_per_second
 from stepgate.session import table_path
 from stepgate.sources import frames as fr
 from stepgate.sources.tables import read_runs
@@ -68,52 +69,17 @@ def run_gate_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frames_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frames and bytes per run, source and wall-clock second, idle seconds as 0.
-
-    Rows are first reduced to one per second that saw frames; each such row
-    then fills the idle seconds up to the next busy one, found with ``lead``
-    over a partition holding one row per busy second of one source.
-    """
-    parts = []
-    for kind in ("grid", "particle"):
-        df = fr.read_frames(spark, table_path(data_dir, f"{kind}_frames"))
-        parts.append(
-            df.select(
-                F.lit(kind).alias("kind"),
-                "run_id",
-                "source",
-                F.date_trunc("second", "received_at").alias("second"),
-                F.length("frame").cast("bigint").alias("len"),
-            )
+    """Frames and bytes per run, source and wall-clock second, idle seconds as 0."""
+    kinds = [
+        fr.read_frames(spark, table_path(data_dir, f"{kind}_frames")).select(
+            F.lit(kind).alias("kind"), "run_id", "source", "received_at", F.length("frame").cast("bigint").alias("len")
         )
-    per_second = (
-        parts[0]
-        .unionByName(parts[1])
-        .groupBy("kind", "run_id", "source", "second")
-        .agg(F.count("*").alias("frames"), F.sum("len").alias("bytes"))
-    )
-    w = Window.partitionBy("kind", "run_id", "source").orderBy("second")
-    nxt = F.lead("second").over(w)
-    filled = per_second.withColumn(
-        "until", F.coalesce(nxt - F.expr("INTERVAL 1 SECOND"), F.col("second"))
-    ).select(
-        "kind",
-        "run_id",
-        "source",
-        "second",
-        "frames",
-        "bytes",
-        F.explode(F.sequence("second", "until", F.expr("INTERVAL 1 SECOND"))).alias("at"),
-    )
-    busy = F.col("at") == F.col("second")
-    return filled.select(
-        "kind",
-        "run_id",
-        "source",
-        F.col("at").alias("second"),
-        F.when(busy, F.col("frames")).otherwise(F.lit(0)).cast("bigint").alias("frames"),
-        F.when(busy, F.col("bytes")).otherwise(F.lit(0)).cast("bigint").alias("bytes"),
+        for kind in ("grid", "particle")
+    ]
+    counted = count_per_second(
+        fr.merge_sources(kinds), "received_at", ["kind", "run_id", "source"], {"bytes": F.col("len")}
     )
+    return counted.select("kind", "run_id", "source", "second", F.col("n").alias("frames"), "bytes")
 
 
 def _valid_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -479,3 +479,13 @@ def summarize_particles(frames: DataFrame, bins: int = codec.NUM_BINS) -> DataFr
     schema = T.StructType(keep + PARTICLE_SUMMARY_FIELDS)
     fn = functools.partial(_summarize_particle_batches, keep=[f.name for f in keep], bins=bins)
     return valid_particle_frames(frames).mapInArrow(fn, schema)
+
+
+def merge_sources(sources) -> DataFrame:
+    """UNION ALL of frames from any number of sources (brokers, receivers);
+    a frame delivered twice stays twice."""
+    sources = list(sources)
+    merged = sources[0]
+    for other in sources[1:]:
+        merged = merged.unionByName(other)
+    return merged
