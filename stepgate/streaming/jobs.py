@@ -376,3 +376,89 @@ __all__ = [
     "gated_particle_steps",
     "paired_displacement",
 ]
+
+
+class BatchLog:
+    """Collects one row per finished micro-batch of running queries (batch
+    time, records, processing and scheduling delay) through a streaming
+    query listener, and writes them out on demand."""
+
+    def __init__(self, spark: SparkSession):
+        from pyspark.sql.streaming import StreamingQueryListener
+
+        rows = self.rows = []
+
+        class _Listener(StreamingQueryListener):
+            def onQueryStarted(self, event):
+                pass
+
+            def onQueryProgress(self, event):
+                p = event.progress
+                rows.append(
+                    _batch_metrics(
+                        p.name or str(p.id),
+                        {
+                            "batchId": p.batchId,
+                            "timestamp": p.timestamp,
+                            "numInputRows": p.numInputRows,
+                            "durationMs": dict(p.durationMs),
+                        },
+                    )
+                )
+
+            def onQueryIdle(self, event):
+                pass
+
+            def onQueryTerminated(self, event):
+                pass
+
+        self.spark = spark
+        self.listener = _Listener()
+        spark.streams.addListener(self.listener)
+
+    def write(self, path: str) -> None:
+        schema = "query string, batch_id bigint, batch_time_ms bigint, num_records bigint, processing_ms bigint, scheduling_ms bigint"
+        self.spark.createDataFrame(list(self.rows), schema).write.mode("append").parquet(path)
+
+    def close(self) -> None:
+        self.spark.streams.removeListener(self.listener)
+
+
+def start_gated_grid_stream(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    trigger_seconds: float = 2.0,
+    runs: DataFrame | None = None,
+    gate: int | None = None,
+    n_ranks: int | None = None,
+    levels: Sequence[str] = ("rank", "step"),
+    with_counts: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> tuple[StreamRun, list[StreamingQuery]]:
+    """Starts the count-gated grid stream as a long-running job.
+
+    Gates come from ``runs`` (per run) or, for every run, from a fixed tile
+    size ``gate`` in cells and ``n_ranks``. Results and expiries go to
+    ``<folder>/out/groups``, rejected frames to ``<folder>/out/rejects``;
+    checkpoints live in ``<folder>/checkpoints``. Returns the run and its
+    queries, triggered every ``trigger_seconds``.
+    """
+    run = StreamRun(spark, folder, trigger_seconds)
+    frames = run.frames(source, max_files_per_trigger)
+    if runs is None:
+        if gate is None or n_ranks is None:
+            raise ValueError("give either runs or both gate and n_ranks")
+        base = frames.select("run_id", "received_at", "frame")
+        parts = fr.summarize_grid(base).withColumn("per_rank", F.lit(int(gate)).cast("bigint")).withColumn(
+            "per_step", F.lit(int(gate) * int(n_ranks)).cast("bigint")
+        )
+    else:
+        parts = grid_partials(frames, runs)
+    gated = gated_grid(parts, levels, with_counts)
+    raw = fr.read_frames(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    queries = [
+        run.start(gated, "groups", available_now=False),
+        run.start(fr.grid_rejects(raw), "rejects", available_now=False),
+    ]
+    return run, queries
