@@ -2,9 +2,10 @@
 queries over recorded runs.
 
 Inputs are the typed logs of ``sources.logs`` and the ``runs`` sheet with its
-gate sizes. Per-run series are windows partitioned by ``run_id`` and ordered by
-the logged second; each partition holds one row per logged second of one run,
-so its size follows the run's duration, not the volume of frames.
+gate sizes. Per-run series (running totals, last values, previous seconds) are
+ordered scans over the logged seconds of a run; they run as two-phase
+chunked scans (``operators.scans.prefix_scan``), so a run with a very long
+log is split over many tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -13,18 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from stepgate.operators.scans import SECONDS_PER_CHUNK, prefix_scan, second_chunks
+
 MIB = 1048576.0
 GIB = 1073741824.0
 
 
-def _run_window():
-    return Window.partitionBy("run_id").orderBy("second")
-
-
-def _upto_now():
-    return _run_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def fleet_sent(send_log: DataFrame, runs: DataFrame) -> DataFrame:
     """Messages sent by all brokers of a run per logged second.
 
@@ -38,13 +33,14 @@ def fleet_sent(send_log: DataFrame, runs: DataFrame) -> DataFrame:
     )
     joined = per_second.join(runs.select("run_id", "n_brokers"), "run_id")
     fresh = F.col("reporting") == F.col("n_brokers")
-    held = F.last(F.when(fresh, F.col("total")), ignorenulls=True).over(_upto_now())
-    return joined.select(
+    marked = joined.withColumn("fresh", fresh).withColumn("fresh_total", F.when(fresh, F.col("total")))
+    held = prefix_scan(marked, ["run_id"], ["second"], second_chunks(), {"held": ("last", F.col("fresh_total"))})
+    return held.select(
         "run_id",
         "second",
         "reporting",
-        fresh.alias("fresh"),
-        F.coalesce(held, F.lit(0)).cast("bigint").alias("sent_total"),
+        "fresh",
+        F.coalesce("held", F.lit(0)).cast("bigint").alias("sent_total"),
     )
 
 
@@ -81,20 +77,25 @@ def align_progress(fleet: DataFrame, batch_log: DataFrame, runs: DataFrame) -> D
         "processing_ms",
         "scheduling_ms",
     )
-    w = (
-        Window.partitionBy("run_id")
-        .orderBy("t", "kind", "batch_time_ms")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    timeline = seconds.unionByName(batches).select(
+    timeline = prefix_scan(
+        seconds.unionByName(batches),
+        ["run_id"],
+        ["t", "kind", "batch_time_ms"],
+        F.floor(F.col("t") / (SECONDS_PER_CHUNK * 1000)),
+        {
+            "done": ("sum", F.col("num_records")),
+            "last_processing": ("last", F.col("processing_ms")),
+            "last_scheduling": ("last", F.col("scheduling_ms")),
+        },
+    ).select(
         "run_id",
         "kind",
         "second",
         "sent_total",
         "fresh",
-        F.sum("num_records").over(w).alias("done_total"),
-        F.last("processing_ms", ignorenulls=True).over(w).alias("processing_ms"),
-        F.last("scheduling_ms", ignorenulls=True).over(w).alias("scheduling_ms"),
+        F.col("done").alias("done_total"),
+        F.col("last_processing").alias("processing_ms"),
+        F.col("last_scheduling").alias("scheduling_ms"),
     )
     return timeline.filter(F.col("kind") == 1).select(
         "run_id",
@@ -109,9 +110,12 @@ def align_progress(fleet: DataFrame, batch_log: DataFrame, runs: DataFrame) -> D
 
 def send_rates(send_log: DataFrame, gates: DataFrame) -> DataFrame:
     """Per-interval messages and MiB of each socket, from its cumulative counter."""
-    w = Window.partitionBy("run_id", "broker", "socket").orderBy("second")
-    df = send_log.join(gates.select("run_id", "payload_bytes"), "run_id")
-    msgs = F.col("sent_total") - F.lag("sent_total", 1, 0).over(w)
+    df = prefix_scan(
+        send_log.join(gates.select("run_id", "payload_bytes"), "run_id"),
+        ["run_id", "broker", "socket"], ["second"], second_chunks(),
+        {"previous": ("lag", F.col("sent_total"))},
+    )
+    msgs = F.col("sent_total") - F.coalesce("previous", F.lit(0))
     return df.select(
         "run_id",
         "broker",
@@ -150,8 +154,12 @@ def running_throughput(align: DataFrame, gates: DataFrame) -> DataFrame:
     processed = F.col("done_total") * F.col("payload_bytes") / MIB
     avg = F.when(F.col("second") != 0, processed / F.col("second"))
     with_avg = df.select("*", processed.alias("processed_mib"), avg.alias("avg_mib_s"))
-    prev = F.lag("avg_mib_s").over(_run_window())
-    first = F.row_number().over(_run_window()) == 1
+    with_avg = prefix_scan(
+        with_avg, ["run_id"], ["second"], second_chunks(),
+        {"prev_avg": ("lag", F.col("avg_mib_s")), "tick": ("count", None)},
+    )
+    prev = F.col("prev_avg")
+    first = F.col("tick") == 1
     return with_avg.select(
         "run_id",
         "second",
@@ -165,14 +173,16 @@ def running_throughput(align: DataFrame, gates: DataFrame) -> DataFrame:
 def throughput_loss(throughput: DataFrame) -> DataFrame:
     """Loss against the running peak, ``100 x (1 - avg / peak)``; when a new
     peak is reached the last positive loss is kept, 0 before any."""
-    peak = F.max("avg_mib_s").over(_upto_now())
-    df = throughput.select("run_id", "second", "avg_mib_s", peak.alias("peak"))
+    df = prefix_scan(
+        throughput.select("run_id", "second", "avg_mib_s"), ["run_id"], ["second"], second_chunks(),
+        {"peak": ("max", F.col("avg_mib_s"))},
+    )
     raw = F.when(
         F.col("peak").isNull() | (F.col("peak") == 0) | F.col("avg_mib_s").isNull(), F.lit(0.0)
     ).otherwise(F.lit(100.0) * (F.lit(1.0) - F.col("avg_mib_s") / F.col("peak")))
-    df = df.withColumn("raw", raw)
-    sticky = F.last(F.when(F.col("raw") > 0, F.col("raw")), ignorenulls=True).over(_upto_now())
-    return df.select("run_id", "second", "peak", F.coalesce(sticky, F.lit(0.0)).alias("loss_pct"))
+    df = df.withColumn("positive", F.when(raw > 0, raw))
+    df = prefix_scan(df, ["run_id"], ["second"], second_chunks(), {"sticky": ("last", F.col("positive"))})
+    return df.select("run_id", "second", "peak", F.coalesce("sticky", F.lit(0.0)).alias("loss_pct"))
 
 
 HOLDING_MODES = ("dynamic",)
@@ -196,8 +206,9 @@ def backlog(align: DataFrame, runs: DataFrame, gates: DataFrame) -> DataFrame:
         .when(F.col("broker_mode").isin(*HOLDING_MODES), F.lit(None).cast("double"))
         .otherwise(F.lit(0.0))
     )
-    held = F.last(defined, ignorenulls=True).over(_upto_now())
-    return df.select("run_id", "second", F.coalesce(held, F.lit(0.0)).alias("backlog_gib"))
+    df = prefix_scan(df.withColumn("defined", defined), ["run_id"], ["second"], second_chunks(),
+                     {"held": ("last", F.col("defined"))})
+    return df.select("run_id", "second", F.coalesce("held", F.lit(0.0)).alias("backlog_gib"))
 
 
 def logged_limits(send_log: DataFrame) -> DataFrame:
@@ -230,7 +241,7 @@ def overload_alerts(
         .join(limits, ["run_id", "second"], "left")
         .join(runs.select("run_id", "window_ms", "min_gib", "max_gib", "max_loss"), "run_id")
     )
-    df = df.withColumn("lim", F.lag("limit").over(_run_window()))
+    df = prefix_scan(df, ["run_id"], ["second"], second_chunks(), {"lim": ("lag", F.col("limit"))})
     b = F.col("backlog_gib")
     lim = F.col("lim")
     reason = (
@@ -259,66 +270,6 @@ def score_rewards(throughput: DataFrame, limits: DataFrame) -> DataFrame:
     )
 
 
-def build_transitions(
-    throughput: DataFrame, align: DataFrame, backlog_df: DataFrame, limits: DataFrame, rewards: DataFrame,
-    gates: DataFrame,
-) -> DataFrame:
-    """Training table of state, action, reward and next state per run tick.
-
-    The action is the sign of the next logged limit change (a clamped action
-    cannot be recovered from logs); rewards are those of the next tick.
-    """
-    df = (
-        throughput.join(align, ["run_id", "second"])
-        .join(backlog_df, ["run_id", "second"])
-        .join(limits, ["run_id", "second"], "left")
-        .join(rewards.select("run_id", "second", "reward_thpt", "reward_cost"), ["run_id", "second"])
-        .join(gates.select("run_id", "payload_bytes"), "run_id")
-    )
-    state = F.array(
-        F.col("avg_mib_s").cast("double"),
-        F.col("delta").cast("double"),
-        F.col("scheduling_ms").cast("double"),
-        F.col("processing_ms").cast("double"),
-        (F.col("done_total") * F.col("payload_bytes") / GIB).cast("double"),
-        (F.col("sent_total") * F.col("payload_bytes") / GIB).cast("double"),
-        F.col("backlog_gib").cast("double"),
-        F.col("limit").cast("double"),
-    )
-    w = _run_window()
-    ticks = df.select(
-        "run_id",
-        F.row_number().over(w).cast("int").alias("tick"),
-        F.count("*").over(Window.partitionBy("run_id")).alias("ticks"),
-        state.alias("state"),
-        "limit",
-        "reward_thpt",
-        "reward_cost",
-        "second",
-    )
-    w2 = Window.partitionBy("run_id").orderBy("tick")
-    nxt = ticks.select(
-        "run_id",
-        "tick",
-        "ticks",
-        "state",
-        F.signum(F.lead("limit").over(w2) - F.col("limit")).cast("int").alias("action"),
-        F.lead("reward_thpt").over(w2).alias("reward_thpt"),
-        F.lead("reward_cost").over(w2).alias("reward_cost"),
-        F.lead("state").over(w2).alias("next_state"),
-    )
-    return nxt.filter(F.col("tick") < F.col("ticks")).select(
-        "run_id",
-        "tick",
-        "state",
-        "action",
-        "reward_thpt",
-        "reward_cost",
-        "next_state",
-        (F.col("tick") + 1 == F.col("ticks")).alias("done"),
-    )
-
-
 def run_scores(rewards: DataFrame) -> DataFrame:
     """Per run: mean throughput reward, mean cost reward, and ``(sum of both)^2``."""
     agg = rewards.groupBy("run_id").agg(F.avg("reward_thpt").alias("avg_perf"), F.avg("reward_cost").alias("avg_cost"))
@@ -327,21 +278,38 @@ def run_scores(rewards: DataFrame) -> DataFrame:
 
 
 def rolling_rewards(rewards: DataFrame, k: int = 20) -> DataFrame:
-    """Statistics of the last ``k`` rewards at the first tick and every ``k``-th tick."""
-    w = _run_window()
-    ticks = rewards.withColumn("tick", F.row_number().over(w).cast("int"))
-    last_k = Window.partitionBy("run_id").orderBy("tick").rowsBetween(-(k - 1), Window.currentRow)
-    stats = ticks.select(
-        "run_id",
-        "tick",
-        F.avg("reward_thpt").over(last_k).alias("avg_perf"),
-        F.min("reward_thpt").over(last_k).alias("min_perf"),
-        F.max("reward_thpt").over(last_k).alias("max_perf"),
-        F.avg("reward_cost").over(last_k).alias("avg_cost"),
-        F.min("reward_cost").over(last_k).alias("min_cost"),
-        F.max("reward_cost").over(last_k).alias("max_cost"),
+    """Statistics of the last ``k`` rewards at the first tick and every ``k``-th tick.
+
+    The ticks reported are 1 and the multiples of ``k``, whose windows are
+    exactly the blocks of ticks ``(t - k, t]``; each block is one ordinary
+    aggregation, and tick 1 is its own block.
+    """
+    ticks = prefix_scan(rewards, ["run_id"], ["second"], second_chunks(), {"tick": ("count", None)})
+    block = F.floor((F.col("tick") - 1) / k).cast("bigint")
+    blocks = ticks.withColumn("block", block).groupBy("run_id", "block").agg(
+        F.max("tick").alias("last_tick"), *_reward_stats()
+    )
+    full = blocks.filter(F.col("last_tick") == (F.col("block") + 1) * k).select(
+        "run_id", F.col("last_tick").cast("int").alias("tick"), *REWARD_STATS
+    )
+    first = ticks.filter(F.col("tick") == 1).groupBy("run_id").agg(*_reward_stats()).select(
+        "run_id", F.lit(1).alias("tick"), *REWARD_STATS
     )
-    return stats.filter((F.col("tick") == 1) | ((F.col("tick") % k) == 0))
+    return first.unionByName(full.filter(F.col("tick") != 1))
+
+
+REWARD_STATS = ["avg_perf", "min_perf", "max_perf", "avg_cost", "min_cost", "max_cost"]
+
+
+def _reward_stats():
+    return [
+        F.avg("reward_thpt").alias("avg_perf"),
+        F.min("reward_thpt").alias("min_perf"),
+        F.max("reward_thpt").alias("max_perf"),
+        F.avg("reward_cost").alias("avg_cost"),
+        F.min("reward_cost").alias("min_cost"),
+        F.max("reward_cost").alias("max_cost"),
+    ]
 
 
 def host_resource_summary(resources: DataFrame) -> DataFrame:
@@ -423,19 +391,21 @@ def control_view(align: DataFrame, runs: DataFrame, gates: DataFrame, limits: Da
         .join(runs.select("run_id", "broker_mode", "window_ms", "min_gib", "max_gib", "max_loss"), "run_id")
         .join(limits, ["run_id", "second"], "left")
     )
-    w = _run_window()
-    upto = _upto_now()
     processed = F.col("done_total") * F.col("payload_bytes") / MIB
     df = df.withColumn("processed_mib", processed).withColumn(
         "avg_mib_s", F.when(F.col("second") != 0, F.col("processed_mib") / F.col("second"))
     )
-    df = df.select(
-        "*",
-        F.when(F.row_number().over(w) == 1, F.lit(0.0))
-        .otherwise(F.col("avg_mib_s") - F.lag("avg_mib_s").over(w))
-        .alias("delta"),
-        F.max("avg_mib_s").over(upto).alias("peak"),
-        F.lag("limit").over(w).alias("prev_limit"),
+    df = prefix_scan(
+        df, ["run_id"], ["second"], second_chunks(),
+        {
+            "prev_avg": ("lag", F.col("avg_mib_s")),
+            "tick": ("count", None),
+            "peak": ("max", F.col("avg_mib_s")),
+            "prev_limit": ("lag", F.col("limit")),
+        },
+    )
+    df = df.withColumn(
+        "delta", F.when(F.col("tick") == 1, F.lit(0.0)).otherwise(F.col("avg_mib_s") - F.col("prev_avg"))
     )
     raw_loss = F.when(
         F.col("peak").isNull() | (F.col("peak") == 0) | F.col("avg_mib_s").isNull(), F.lit(0.0)
@@ -447,13 +417,13 @@ def control_view(align: DataFrame, runs: DataFrame, gates: DataFrame, limits: Da
         .when(F.col("broker_mode").isin(*HOLDING_MODES), F.lit(None).cast("double"))
         .otherwise(F.lit(0.0))
     )
-    df = df.withColumn("raw_loss", raw_loss).withColumn("defined_backlog", defined)
-    df = df.select(
-        "*",
-        F.coalesce(F.last(F.when(F.col("raw_loss") > 0, F.col("raw_loss")), ignorenulls=True).over(upto), F.lit(0.0)).alias(
-            "loss_pct"
-        ),
-        F.coalesce(F.last("defined_backlog", ignorenulls=True).over(upto), F.lit(0.0)).alias("backlog_gib"),
+    df = df.withColumn("positive_loss", F.when(raw_loss > 0, raw_loss)).withColumn("defined_backlog", defined)
+    df = prefix_scan(
+        df, ["run_id"], ["second"], second_chunks(),
+        {"sticky_loss": ("last", F.col("positive_loss")), "held_backlog": ("last", F.col("defined_backlog"))},
+    )
+    df = df.withColumn("loss_pct", F.coalesce("sticky_loss", F.lit(0.0))).withColumn(
+        "backlog_gib", F.coalesce("held_backlog", F.lit(0.0))
     )
     b, lim = F.col("backlog_gib"), F.col("prev_limit")
     reason = (
@@ -467,7 +437,11 @@ def control_view(align: DataFrame, runs: DataFrame, gates: DataFrame, limits: Da
 
 def transitions_from_view(view: DataFrame) -> DataFrame:
     """Training table of state, action, reward and next state per run tick,
-    from the control view (one row per logged second)."""
+    from the control view (one row per logged second).
+
+    The next tick's values are the previous row's in descending order of
+    seconds, so both directions use the same chunked scan.
+    """
     state = F.array(
         F.col("avg_mib_s").cast("double"),
         F.col("delta").cast("double"),
@@ -478,24 +452,27 @@ def transitions_from_view(view: DataFrame) -> DataFrame:
         F.col("backlog_gib").cast("double"),
         F.col("limit").cast("double"),
     )
-    w = _run_window()
-    nxt = view.select(
-        "run_id",
-        F.row_number().over(w).cast("int").alias("tick"),
-        F.count("*").over(Window.partitionBy("run_id")).alias("ticks"),
-        state.alias("state"),
-        F.signum(F.lead("limit").over(w) - F.col("limit")).cast("int").alias("action"),
-        F.lead("avg_mib_s").over(w).alias("reward_thpt"),
-        F.lead("reward_cost").over(w).alias("reward_cost"),
-        F.lead(state).over(w).alias("next_state"),
-    )
-    return nxt.filter(F.col("tick") < F.col("ticks")).select(
+    rows = view.select(
+        "run_id", "second", "tick", "limit", "avg_mib_s", "reward_cost", state.alias("state"),
+        (-F.col("second")).alias("back"),
+    )
+    nxt = prefix_scan(
+        rows, ["run_id"], ["back"], second_chunks("back"),
+        {
+            "next_limit": ("lag", F.col("limit")),
+            "next_thpt": ("lag", F.col("avg_mib_s")),
+            "next_cost": ("lag", F.col("reward_cost")),
+            "next_state": ("lag", F.col("state")),
+            "from_end": ("count", None),
+        },
+    )
+    return nxt.filter(F.col("from_end") >= 2).select(
         "run_id",
-        "tick",
+        F.col("tick").cast("int").alias("tick"),
         "state",
-        "action",
-        "reward_thpt",
-        "reward_cost",
+        F.signum(F.col("next_limit") - F.col("limit")).cast("int").alias("action"),
+        F.col("next_thpt").alias("reward_thpt"),
+        F.col("next_cost").alias("reward_cost"),
         "next_state",
-        (F.col("tick") + 1 == F.col("ticks")).alias("done"),
+        (F.col("from_end") == 2).alias("done"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Window
 from stepgate.functions.columns import gate_sizes, le_int32
 from stepgate.operators import grid
 from stepgate.operators.arrivals import count_per_second
+from stepgate.operators.scans import prefix_scan, time_chunks
 from stepgate.session import table_path
 from stepgate.sources import frames as fr
 from stepgate.sources.tables import read_runs
@@ -113,12 +114,14 @@ LATE_GAP_SECONDS = 20
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames arriving more than 20 s after the previous frame of their tile.
 
-    The window partitions by ``(run_id, rank, step)``: one tile's frames, a
-    handful per group however large the table grows.
+    The previous frame comes from a chunked scan over arrival time, so a tile
+    delivered many times over still spreads over many tasks.
     """
-    h = _valid_headers(spark, data_dir)
-    w = Window.partitionBy("run_id", "rank", "step").orderBy("received_at")
-    gap = (F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(w))) / 1e6
+    h = prefix_scan(
+        _valid_headers(spark, data_dir), ["run_id", "rank", "step"], ["received_at"], time_chunks("received_at"),
+        {"previous": ("lag", F.col("received_at"))},
+    )
+    gap = (F.unix_micros("received_at") - F.unix_micros("previous")) / 1e6
     return (
         h.withColumn("gap_s", gap.cast("double"))
         .filter(F.col("gap_s") > LATE_GAP_SECONDS)

@@ -18,9 +18,10 @@ def data_root() -> str:
     return _data_root()
 
 
-@pytest.fixture(scope="session")
-def sf_dir(data_root) -> str:
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sf_dir(request, data_root) -> str:
+    """The sf0.01 tables, and a small copy with nulls, repeated rows and keys."""
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="session")
