@@ -49,10 +49,15 @@ def test_mean_results_csv_reads_back_unchanged(spark, duck, sf_dir):
     assert_same_rows(back, duck_rows(duck, sql), rel=1e-9, abs_=1e-9)
 
 
-def test_report_lines_cover_every_kind(spark, sf_dir):
+def test_report_lines_render_every_result(spark, sf_dir):
+    from stepgate.plans import particle_jobs as p
+
     lines = r.report_lines(spark, sf_dir)
-    kinds = {row.kind for row in lines.select("kind").distinct().collect()}
-    assert kinds == {"mean", "histogram", "particle", "preview"}
+    per_kind = {row.kind: row["count"] for row in lines.groupBy("kind").count().collect()}
+    assert per_kind.get("mean", 0) == g.global_mean(spark, sf_dir).count()
+    assert per_kind.get("histogram", 0) == g.global_histogram(spark, sf_dir).count() // 10
+    assert per_kind.get("particle", 0) == p.step_displacement(spark, sf_dir).count()
+    assert per_kind.get("preview", 0) > 0
     per_run = lines.filter("kind = 'preview'").groupBy("run_id").count().collect()
     assert all(row["count"] <= r.REPORT_PREVIEW_ROWS for row in per_run)
 
