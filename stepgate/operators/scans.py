@@ -49,26 +49,30 @@ def prefix_scan(
         if op not in OPS:
             raise ValueError(f"unknown scan {op!r} for {name}")
     b = df.withColumn("_bucket", bucket)
-    ordkey = F.struct(*[F.col(c) for c in order])
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     local, summary = [], []
+    rn = F.col("_rn")
     for name, (op, value) in ops.items():
+        lv = F.col(f"_l_{name}")
         if op == "sum":
             local.append(F.sum(value).over(upto).alias(f"_l_{name}"))
-            summary.append(F.sum(value).alias(f"_s_{name}"))
+            summary.append(F.max_by(lv, rn).alias(f"_s_{name}"))
         elif op == "max":
             local.append(F.max(value).over(upto).alias(f"_l_{name}"))
-            summary.append(F.max(value).alias(f"_s_{name}"))
+            summary.append(F.max_by(lv, rn).alias(f"_s_{name}"))
         elif op == "last":
             local.append(F.last(value, ignorenulls=True).over(upto).alias(f"_l_{name}"))
-            summary.append(F.max_by(value, F.when(value.isNotNull(), ordkey)).alias(f"_s_{name}"))
+            summary.append(F.max_by(lv, rn).alias(f"_s_{name}"))
         elif op == "lag":
             local.append(F.lag(value).over(w).alias(f"_l_{name}"))
-            summary.append(F.max_by(value, ordkey).alias(f"_s_{name}"))
+            summary.append(F.max_by(value, rn).alias(f"_s_{name}"))
     scanned = b.select("*", F.row_number().over(w).alias("_rn"), *local)
-    sums = b.groupBy(*keys, "_bucket").agg(F.count("*").alias("_s_rows"), *summary)
+    # The chunk summary is the last local value of each chunk: it reads the
+    # window's outputs, so both branches share the window's exchange and the
+    # input is computed once.
+    sums = scanned.groupBy(*keys, "_bucket").agg(F.max("_rn").alias("_s_rows"), *summary)
 
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     before = wb.rowsBetween(Window.unboundedPreceding, -1)

@@ -8,14 +8,14 @@ the same results for DuckDB over the raw line tables.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepgate.functions.columns import gate_sizes
 from stepgate.operators import telemetry as tm
-from stepgate.session import table_path
+from stepgate.session import materialize, table_path
 from stepgate.sources import logs
 from stepgate.sources.tables import read_log_lines, read_runs
 
@@ -32,19 +32,47 @@ def send_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.read_send_log(_lines(spark, data_dir, "broker_log_lines"))
 
 
-@dataclass
 class Chain:
-    runs: DataFrame
-    gates: DataFrame
-    send: DataFrame
-    batches: DataFrame
-    fleet: DataFrame
-    align: DataFrame
-    throughput: DataFrame
-    loss: DataFrame
-    backlog: DataFrame
-    limits: DataFrame
-    rewards: DataFrame
+    """The derived telemetry tables of all runs, each built on first use.
+
+    The as-of alignment is written out and read back when first needed: every
+    later series is an ordered scan over it, and without the cut each scan
+    would re-plan and re-derive the parse and the alignment.
+    """
+
+    def __init__(self, runs: DataFrame, batch_lines: DataFrame, broker_lines: DataFrame):
+        self.runs = runs
+        self.gates = gate_sizes(runs)
+        self.send = logs.read_send_log(broker_lines)
+        self.batches = logs.read_batch_log(batch_lines)
+
+    @cached_property
+    def fleet(self) -> DataFrame:
+        return tm.fleet_sent(self.send, self.runs)
+
+    @cached_property
+    def align(self) -> DataFrame:
+        return materialize(tm.align_progress(self.fleet, self.batches, self.runs), "align-progress")
+
+    @cached_property
+    def throughput(self) -> DataFrame:
+        return tm.running_throughput(self.align, self.gates)
+
+    @cached_property
+    def loss(self) -> DataFrame:
+        return tm.throughput_loss(self.throughput)
+
+    @cached_property
+    def backlog(self) -> DataFrame:
+        return tm.backlog(self.align, self.runs, self.gates)
+
+    @cached_property
+    def limits(self) -> DataFrame:
+        return tm.logged_limits(self.send)
+
+    @cached_property
+    def rewards(self) -> DataFrame:
+        return tm.score_rewards(self.throughput, self.limits)
 
 
 def chain(spark: SparkSession, data_dir: str) -> Chain:
@@ -58,17 +86,7 @@ def chain(spark: SparkSession, data_dir: str) -> Chain:
 
 def chain_of(runs: DataFrame, batch_lines: DataFrame, broker_lines: DataFrame) -> Chain:
     """The derived telemetry tables from any batch-log and broker-log lines."""
-    gates = gate_sizes(runs)
-    send = logs.read_send_log(broker_lines)
-    batches = logs.read_batch_log(batch_lines)
-    fleet = tm.fleet_sent(send, runs)
-    align = tm.align_progress(fleet, batches, runs)
-    throughput = tm.running_throughput(align, gates)
-    loss = tm.throughput_loss(throughput)
-    back = tm.backlog(align, runs, gates)
-    limits = tm.logged_limits(send)
-    rewards = tm.score_rewards(throughput, limits)
-    return Chain(runs, gates, send, batches, fleet, align, throughput, loss, back, limits, rewards)
+    return Chain(runs, batch_lines, broker_lines)
 
 
 # ---------------------------------------------------------------------------

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,7 +41,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
-        return root.rstrip("/")
+        root = root.rstrip("/")
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(f"{root}/rdd")
+        return root
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
@@ -61,3 +64,14 @@ def job_folder(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of one input table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` as Parquet to a new folder below the checkpoint folder and
+    returns it read back, with its lineage cut: later plans start from these
+    rows instead of re-deriving them, the rows are computed once, and a lost
+    executor costs a re-read, not a recomputation."""
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
