@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepgate.functions.columns import gate_sizes, sum_arrays
+from stepgate.functions.columns import gate_sizes, le_int32, sum_arrays
 from stepgate.operators import atoms as at
 from stepgate.operators import grid
 from stepgate.operators import telemetry as tm
-from stepgate.plans import grid_jobs, particle_jobs, quality_jobs, telemetry_jobs
+from stepgate.plans import grid_jobs, telemetry_jobs
 from stepgate.session import job_folder, table_path
 from stepgate.sinks import results as sinks
 from stepgate.sources import frames as fr
@@ -83,39 +83,80 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per run: frames, rejects, complete and incomplete steps,
-    batches, final average throughput and score."""
-    runs = read_runs(spark, data_dir).select("run_id")
-
-    def count_by_run(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("run_id").agg(F.count("*").alias(name))
-
-    grid_frames = fr.read_frames(spark, table_path(data_dir, "grid_frames")).select("run_id")
-    particle_frames = fr.read_frames(spark, table_path(data_dir, "particle_frames")).select("run_id")
-    frames = count_by_run(grid_frames.unionByName(particle_frames), "frames")
-    rejected = count_by_run(quality_jobs.frame_rejects(spark, data_dir), "rejected")
-    complete = count_by_run(
-        grid_jobs.global_mean(spark, data_dir).select("run_id").unionByName(
-            particle_jobs.atom_global_mean(spark, data_dir).select("run_id")
-        ),
-        "complete_steps",
+    batches, final average throughput and score.
+
+    Frame counts need headers only: each frame table is scanned once and
+    reduced per (run, step) to its frames, rejects and cells (grid:
+    (length - 8) / 4 per valid frame) or atoms (particle: n_local per valid
+    frame), then per run; nothing is decoded.
+    """
+    runs = read_runs(spark, data_dir)
+    gates = gate_sizes(runs).select("run_id", "per_step")
+
+    grid = fr.read_frames(spark, table_path(data_dir, "grid_frames")).select("run_id", "frame")
+    glen = fr.frame_length()
+    gvalid = fr.is_valid_grid()
+    grid_steps = grid.select(
+        "run_id",
+        F.when(gvalid, le_int32("frame", 4)).alias("step"),
+        gvalid.alias("valid"),
+        ((glen > 8) & ~gvalid).alias("reject"),
+        F.when(gvalid, ((glen - 8) / 4).cast("bigint")).alias("cells"),
+    ).groupBy("run_id", "step").agg(
+        F.count("*").alias("frames"),
+        F.count_if("reject").alias("rejected"),
+        F.count_if("valid").alias("valid_frames"),
+        F.sum("cells").alias("n"),
+    ).join(gates, "run_id", "left")
+    grid_runs = grid_steps.groupBy("run_id").agg(
+        F.sum("frames").alias("frames"),
+        F.sum("rejected").alias("rejected"),
+        F.count_if((F.col("valid_frames") > 0) & (F.col("n") == F.col("per_step"))).alias("complete"),
+        F.count_if((F.col("valid_frames") > 0) & (F.col("n") != F.col("per_step"))).alias("incomplete"),
     )
-    incomplete = count_by_run(
-        grid_jobs.incomplete_grid_groups(spark, data_dir).filter(F.col("level") == "step").select("run_id").unionByName(
-            particle_jobs.incomplete_particle_steps(spark, data_dir).select("run_id")
-        ),
-        "incomplete_steps",
+
+    particles = fr.read_frames(spark, table_path(data_dir, "particle_frames")).select("run_id", "frame")
+    plen = fr.frame_length()
+    pvalid = fr.is_valid_particle()
+    particle_runs = particles.select(
+        "run_id",
+        F.when(pvalid, le_int32("frame", 0)).alias("step"),
+        F.when(pvalid, le_int32("frame", 12)).alias("n_global"),
+        pvalid.alias("valid"),
+        ((plen > 2) & ~pvalid).alias("reject"),
+        F.when(pvalid, le_int32("frame", 8).cast("bigint")).alias("atoms"),
+    ).groupBy("run_id", "step", "n_global").agg(
+        F.count("*").alias("frames"),
+        F.count_if("reject").alias("rejected"),
+        F.sum("atoms").alias("n"),
+    ).groupBy("run_id").agg(
+        F.sum("frames").alias("frames"),
+        F.sum("rejected").alias("rejected"),
+        F.count_if(F.col("step").isNotNull() & (F.col("n") > 0) & (F.col("n") == F.col("n_global"))).alias("complete"),
+        F.count_if(F.col("step").isNotNull() & (F.col("n") > 0) & (F.col("n") != F.col("n_global"))).alias("incomplete"),
     )
+
     c = telemetry_jobs.chain(spark, data_dir)
-    batches = count_by_run(c.batches, "batches")
+    batches = c.batches.groupBy("run_id").agg(F.count("*").alias("batches"))
     final = c.throughput.groupBy("run_id").agg(F.max_by("avg_mib_s", "second").alias("final_avg_mib_s"))
     scores = tm.run_scores(c.rewards).select("run_id", "score")
-    out = runs
-    for part in (frames, rejected, complete, incomplete, batches, final, scores):
+
+    g = grid_runs.select("run_id", *[F.col(x).alias(f"g_{x}") for x in ("frames", "rejected", "complete", "incomplete")])
+    p = particle_runs.select("run_id", *[F.col(x).alias(f"p_{x}") for x in ("frames", "rejected", "complete", "incomplete")])
+    out = runs.select("run_id")
+    for part in (g, p, batches, final, scores):
         out = out.join(part, "run_id", "left")
-    counts = ["frames", "rejected", "complete_steps", "incomplete_steps", "batches"]
+
+    def total(x):
+        return (F.coalesce(F.col(f"g_{x}"), F.lit(0)) + F.coalesce(F.col(f"p_{x}"), F.lit(0))).cast("bigint")
+
     return out.select(
         "run_id",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+        total("frames").alias("frames"),
+        total("rejected").alias("rejected"),
+        total("complete").alias("complete_steps"),
+        total("incomplete").alias("incomplete_steps"),
+        F.coalesce("batches", F.lit(0)).cast("bigint").alias("batches"),
         "final_avg_mib_s",
         "score",
     )

@@ -63,15 +63,34 @@ def test_report_lines_render_every_result(spark, sf_dir):
 
 
 def test_run_overview_adds_up_the_other_jobs(spark, sf_dir):
+    from stepgate.plans import particle_jobs as p
+    from stepgate.plans import quality_jobs as q
+
     over = {row.run_id: row for row in r.run_overview(spark, sf_dir).collect()}
     runs = {row.run_id for row in spark.read.parquet(f"{sf_dir}/runs.parquet").select("run_id").collect()}
     assert set(over) == runs
-    batches = {row.run_id: row["count"] for row in t.read_batch_log(spark, sf_dir).groupBy("run_id").count().collect()}
-    complete = {row.run_id: row["count"] for row in g.global_mean(spark, sf_dir).groupBy("run_id").count().collect()}
+
+    def per_run(df):
+        return {row.run_id: row["count"] for row in df.groupBy("run_id").count().collect()}
+
+    grid = spark.read.parquet(f"{sf_dir}/grid_frames.parquet").select("run_id")
+    parts = spark.read.parquet(f"{sf_dir}/particle_frames.parquet").select("run_id")
+    frames = per_run(grid.unionByName(parts))
+    rejected = per_run(q.frame_rejects(spark, sf_dir))
+    complete = per_run(g.global_mean(spark, sf_dir).select("run_id").unionByName(
+        p.atom_global_mean(spark, sf_dir).select("run_id")))
+    incomplete = per_run(g.incomplete_grid_groups(spark, sf_dir).filter("level = 'step'").select("run_id").unionByName(
+        p.incomplete_particle_steps(spark, sf_dir).select("run_id")))
+    batches = per_run(t.read_batch_log(spark, sf_dir))
+    scores = {row.run_id: row.score for row in t.run_scores(spark, sf_dir).collect()}
     for run_id, row in over.items():
+        assert row.frames == frames.get(run_id, 0)
+        assert row.rejected == rejected.get(run_id, 0)
+        assert row.complete_steps == complete.get(run_id, 0)
+        assert row.incomplete_steps == incomplete.get(run_id, 0)
         assert row.batches == batches.get(run_id, 0)
-        assert row.complete_steps >= complete.get(run_id, 0)
-        assert row.frames >= row.rejected
+        want = scores.get(run_id)
+        assert (want is None and row.score is None) or math.isclose(row.score, want, rel_tol=1e-9)
 
 
 def test_limit_policy_fit_scores_every_visited_state(spark, sf_dir):
