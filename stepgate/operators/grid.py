@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepgate.functions.columns import NUM_BINS, le_int32, sum_arrays
+from stepgate.functions.columns import le_int32, sum_arrays
 from stepgate.operators.complete import aggregate_when_complete, complete_groups, incomplete_groups
 
 RANK_KEYS = ["run_id", "rank", "step"]
@@ -249,7 +249,6 @@ def smooth_tiles(tiles: DataFrame, runs: DataFrame, gates: DataFrame) -> DataFra
 
 
 __all__ = [
-    "NUM_BINS",
     "frame_mean",
     "frame_histogram",
     "rank_totals",

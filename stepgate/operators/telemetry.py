@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from stepgate.operators.scans import SECONDS_PER_CHUNK, prefix_scan, second_chunks
+from stepgate.session import materialize
 
 MIB = 1048576.0
 GIB = 1073741824.0
@@ -350,7 +351,7 @@ def fit_limit_policy(transitions: DataFrame, gamma: float = 0.9, iterations: int
     Reward is the throughput reward plus the cost reward of the next tick.
     Each iteration joins the transitions with the current state values of
     their next states and averages ``reward + gamma x value`` per (state,
-    action); the value table is checkpointed between iterations so lineage
+    action); the value table is written out between iterations so lineage
     stays short. Returns every visited (state, action) with its value, its
     visit count and whether it is the state's best action.
     """
@@ -367,7 +368,7 @@ def fit_limit_policy(transitions: DataFrame, gamma: float = 0.9, iterations: int
         target = t.join(v, "s_next", "left").select(
             "s", "a", (F.col("r") + F.when(F.col("done"), 0.0).otherwise(gamma * F.coalesce("v", F.lit(0.0)))).alias("y")
         )
-        q = target.groupBy("s", "a").agg(F.avg("y").alias("q"), F.count("*").alias("visits")).checkpoint(eager=True)
+        q = materialize(target.groupBy("s", "a").agg(F.avg("y").alias("q"), F.count("*").alias("visits")), "policy-q")
     best = Window.partitionBy("s").orderBy(F.desc("q"), F.asc("a"))
     return q.select(
         F.col("s").alias("state_key"),

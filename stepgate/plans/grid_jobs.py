@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from stepgate.functions.columns import gate_sizes, le_int32
 from stepgate.operators import grid

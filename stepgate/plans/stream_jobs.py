@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepgate.functions.columns import NUM_BINS, gate_sizes
 from stepgate.plans.grid_jobs import _FRAME_SUMS_SQL
 from stepgate.plans.particle_jobs import ATOMS_SQL
 from stepgate.session import job_folder, table_path
@@ -333,8 +332,6 @@ def particle_displacement_stream(spark: SparkSession, data_dir: str) -> DataFram
     return run.read("steps").select("run_id", "step", "n", "lag_product_r1", "lag_product_r2", "lag_product_r3", "msd")
 
 
-__all__ = ["NUM_BINS", "gate_sizes"]
-
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for one pass over the whole table in received_at order.

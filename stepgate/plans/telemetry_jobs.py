@@ -219,9 +219,6 @@ POLICY_ITERATIONS = 10
 
 def limit_policy_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Action values of the backlog-limit controller, fitted from all runs' transitions."""
-    from stepgate.session import checkpoint_root
-
-    checkpoint_root(spark)
     return tm.fit_limit_policy(build_transitions(spark, data_dir), POLICY_DISCOUNT, POLICY_ITERATIONS)
 
 

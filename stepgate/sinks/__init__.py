@@ -1 +1 @@
-"""sinks"""
+"""Result frames, CSV results and text reports."""

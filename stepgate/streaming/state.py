@@ -23,7 +23,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
-from stepgate.functions.codec import NUM_BINS
 
 GAP_SECONDS = 20
 
@@ -217,4 +216,4 @@ class GatedAttempts:
         return pd.DataFrame(rows, columns=cols)
 
 
-__all__ = ["GatedAttempts", "STATE_SCHEMA", "output_schema", "GAP_SECONDS", "NUM_BINS"]
+__all__ = ["GatedAttempts", "STATE_SCHEMA", "output_schema", "GAP_SECONDS"]

@@ -7,7 +7,7 @@ of a group split into attempts at gaps of more than 20 s.
 
 import pytest
 
-from compare import assert_same_rows, duck_rows
+from compare import assert_same_rows, close, duck_rows
 from stepgate.plans import grid_jobs as g
 from stepgate.plans import particle_jobs as p
 from stepgate.plans import stream_jobs as s
@@ -40,3 +40,28 @@ def test_backlog_stream_matches_batch_backlog(spark, duck, sf_dir):
     from stepgate.plans import telemetry_jobs as t
 
     assert_same_rows(s.backlog_stream(spark, sf_dir), duck_rows(duck, t.BACKLOG_SQL), rel=1e-9, abs_=1e-9)
+
+
+def test_stream_over_several_micro_batches_equals_one_pass(spark, duck, sf_dir, tmp_path):
+    # The test splits the table by arrival time into four files, one per micro-batch.
+    from pyspark.sql import functions as F
+
+    frames = spark.read.parquet(f"{sf_dir}/grid_frames.parquet")
+    t = F.unix_micros("received_at").cast("double")
+    cuts = frames.select(t.alias("t")).approxQuantile("t", [0.25, 0.5, 0.75], 0.0)
+    bounds = [float("-inf"), *cuts, float("inf")]
+    source = str(tmp_path / "frames")
+    for lo, hi in zip(bounds, bounds[1:]):
+        frames.filter((t > lo) & (t <= hi)).coalesce(1).write.mode("append").parquet(source)
+    run = s.run_gated(spark, sf_dir, "split", levels=("step",), source=source, max_files_per_trigger=1,
+                      folder=str(tmp_path / "job"))
+    got = {(r.run_id, r.step): (r.n, r.total) for r in run.read("groups").filter("kind = 'result'").collect()}
+    _, one_pass = duck_rows(duck, s.STEP_MEAN_STREAM_SQL)
+    want = {(r[0], r[1]): (r[2], r[3]) for r in one_pass}
+    _, overfull = duck_rows(duck, s._GRID_ATTEMPTS_SQL + "SELECT run_id, step FROM step_attempts WHERE n > expected")
+    # Every attempt released by one pass is released with the same values; a
+    # stream may also release an attempt that turns over-full later.
+    for key, (n, total) in want.items():
+        assert key in got and got[key][0] == n
+        assert close(got[key][1], total, rel=1e-6, abs_=1e-6)
+    assert set(got) - set(want) <= {(r[0], r[1]) for r in overfull}
