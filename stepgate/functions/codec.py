@@ -61,6 +61,11 @@ def gather_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, skip
     keep = lengths - skip
     if len(starts) == 0 or int(keep.sum()) == 0:
         return np.zeros(0, dtype=np.uint8)
+    width = int(lengths[0])
+    if width > skip and np.all(lengths == width) and np.all(np.diff(starts) == width):
+        # Frames of one size laid end to end: a reshape and a column slice.
+        block = data[int(starts[0]) : int(starts[0]) + width * len(starts)].reshape(len(starts), width)
+        return np.ascontiguousarray(block[:, skip:]).reshape(-1)
     lo = int(starts.min())
     hi = int((starts + lengths).max())
     span = hi - lo
@@ -78,11 +83,23 @@ def modulo_bins(values: np.ndarray, bins: int = NUM_BINS) -> np.ndarray:
 
     So -0.5 -> 0, -1.5 -> 9, -10.2 -> 0, 9.99 -> 9, 23.7 -> 3, 3e10 -> 0.
     """
-    v = values.astype(np.float64, copy=False)
+    if values.dtype == np.float32:
+        # For |v| < 2**31 the truncated remainder equals the remainder of the
+        # truncated integer: trunc(fmod(v, b)) == trunc(v) rem b. One integer
+        # cast and one integer modulo; huge, NaN and infinite values take fmod.
+        ok = np.abs(values) < 2.0**31
+        out = np.mod(np.where(ok, values, np.float32(0)).astype(np.int32), bins)
+        if not ok.all():
+            out[~ok] = _fmod_bins(values[~ok].astype(np.float64), bins)
+        return out
+    return _fmod_bins(values.astype(np.float64, copy=False), bins)
+
+
+def _fmod_bins(v: np.ndarray, bins: int) -> np.ndarray:
     with np.errstate(invalid="ignore"):
         t = np.trunc(np.fmod(v, bins))
-    t = np.where(np.isfinite(t), t, 0.0)
-    return np.mod(t.astype(np.int64), bins).astype(np.int64)
+    t[~np.isfinite(t)] = 0.0
+    return np.mod(t.astype(np.int64), bins)
 
 
 def segment_starts(counts: np.ndarray) -> np.ndarray:

@@ -367,17 +367,6 @@ def paired_displacement(atoms: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "StreamRun",
-    "grid_partials",
-    "gated_grid",
-    "running_grid_totals",
-    "particle_partials",
-    "gated_particle_steps",
-    "paired_displacement",
-]
-
-
 class BatchLog:
     """Collects one row per finished micro-batch of running queries (batch
     time, records, processing and scheduling delay) through a streaming
@@ -462,3 +451,16 @@ def start_gated_grid_stream(
         run.start(fr.grid_rejects(raw), "rejects", available_now=False),
     ]
     return run, queries
+
+
+__all__ = [
+    "BatchLog",
+    "StreamRun",
+    "gated_grid",
+    "gated_particle_steps",
+    "grid_partials",
+    "paired_displacement",
+    "particle_partials",
+    "running_grid_totals",
+    "start_gated_grid_stream",
+]

@@ -213,3 +213,19 @@ def test_long_running_stream_with_fixed_gate_logs_batches(spark):
     assert run.read("rejects").count() == 1
     log.write(os.path.join(base, "job", "batch_log"))
     assert spark.read.parquet(os.path.join(base, "job", "batch_log")).filter("num_records > 0").count() >= 1
+
+
+def test_fast_bins_equal_fmod_bins_on_f32_edge_values():
+    rng = np.random.default_rng(3)
+    tens = (np.arange(-100000, 100000) * 10).astype(np.float32)
+    values = np.concatenate([
+        rng.standard_normal(100000).astype(np.float32) * 1000,
+        tens,
+        np.nextafter(tens, np.float32(0)),
+        np.array([-0.5, -1.5, -10.2, 9.99, 23.7, 3e10, 1e38, -1e38, np.nan, np.inf, -np.inf,
+                  2**31, -2**31, 2**31 - 128, 9.9999995, -9.9999995], dtype=np.float32),
+    ])
+    with np.errstate(invalid="ignore"):
+        reference = np.trunc(np.fmod(values.astype(np.float64), 10))
+    reference[~np.isfinite(reference)] = 0
+    assert np.array_equal(codec.modulo_bins(values), np.mod(reference.astype(np.int64), 10))
