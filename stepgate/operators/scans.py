@@ -32,6 +32,7 @@ def prefix_scan(
     order: Sequence[str],
     bucket: Column,
     ops: dict[str, tuple[str, Column | None]],
+    chunked: bool = True,
 ) -> DataFrame:
     """Adds one column per entry of ``ops`` (name -> (op, value)):
 
@@ -42,12 +43,16 @@ def prefix_scan(
     * ``count``: 1-based position of the row within its key.
 
     ``bucket`` must be non-decreasing along ``order`` within a key; rows tied
-    on ``order`` must fall in the same bucket.
+    on ``order`` must fall in the same bucket. With ``chunked=False`` the same
+    columns come from plain windows per key: one stage instead of four, for
+    inputs whose largest key is known to fit one task (see ``longest_key``).
     """
     keys, order = list(keys), list(order)
     for name, (op, _) in ops.items():
         if op not in OPS:
             raise ValueError(f"unknown scan {op!r} for {name}")
+    if not chunked:
+        return _plain_scan(df, keys, order, ops)
     b = df.withColumn("_bucket", bucket)
     w = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -108,6 +113,34 @@ def prefix_scan(
     return joined.select(*base_cols, *out)
 
 
+def _plain_scan(df: DataFrame, keys, order, ops) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cols = []
+    for name, (op, value) in ops.items():
+        if op == "sum":
+            cols.append(F.sum(value).over(upto).alias(name))
+        elif op == "max":
+            cols.append(F.max(value).over(upto).alias(name))
+        elif op == "last":
+            cols.append(F.last(value, ignorenulls=True).over(upto).alias(name))
+        elif op == "lag":
+            cols.append(F.lag(value).over(w).alias(name))
+        elif op == "count":
+            cols.append(F.row_number().over(w).cast("bigint").alias(name))
+    return df.select("*", *cols)
+
+
+ROWS_PER_SCAN_TASK = 2_000_000
+
+
+def longest_key(df: DataFrame, keys: Sequence[str]) -> int:
+    """Rows of the largest key: one small aggregation whose single number
+    decides whether ordered scans over ``keys`` need chunking."""
+    row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
+    return int(row["m"] or 0) if row is not None else 0
+
+
 SECONDS_PER_CHUNK = 3600
 
 

@@ -21,7 +21,7 @@ MIB = 1048576.0
 GIB = 1073741824.0
 
 
-def fleet_sent(send_log: DataFrame, runs: DataFrame) -> DataFrame:
+def fleet_sent(send_log: DataFrame, runs: DataFrame, chunked: bool = True) -> DataFrame:
     """Messages sent by all brokers of a run per logged second.
 
     ``reporting`` counts brokers that logged the second; the total is fresh
@@ -35,7 +35,7 @@ def fleet_sent(send_log: DataFrame, runs: DataFrame) -> DataFrame:
     joined = per_second.join(runs.select("run_id", "n_brokers"), "run_id")
     fresh = F.col("reporting") == F.col("n_brokers")
     marked = joined.withColumn("fresh", fresh).withColumn("fresh_total", F.when(fresh, F.col("total")))
-    held = prefix_scan(marked, ["run_id"], ["second"], second_chunks(), {"held": ("last", F.col("fresh_total"))})
+    held = prefix_scan(marked, ["run_id"], ["second"], second_chunks(), {"held": ("last", F.col("fresh_total"))}, chunked=chunked)
     return held.select(
         "run_id",
         "second",
@@ -45,7 +45,7 @@ def fleet_sent(send_log: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def align_progress(fleet: DataFrame, batch_log: DataFrame, runs: DataFrame) -> DataFrame:
+def align_progress(fleet: DataFrame, batch_log: DataFrame, runs: DataFrame, chunked: bool = True) -> DataFrame:
     """Backward as-of join: each logged broker second sees the consumer's
     progress at ``start_ms + 1000 x second``.
 
@@ -87,8 +87,7 @@ def align_progress(fleet: DataFrame, batch_log: DataFrame, runs: DataFrame) -> D
             "done": ("sum", F.col("num_records")),
             "last_processing": ("last", F.col("processing_ms")),
             "last_scheduling": ("last", F.col("scheduling_ms")),
-        },
-    ).select(
+        }, chunked=chunked).select(
         "run_id",
         "kind",
         "second",
@@ -109,13 +108,12 @@ def align_progress(fleet: DataFrame, batch_log: DataFrame, runs: DataFrame) -> D
     )
 
 
-def send_rates(send_log: DataFrame, gates: DataFrame) -> DataFrame:
+def send_rates(send_log: DataFrame, gates: DataFrame, chunked: bool = True) -> DataFrame:
     """Per-interval messages and MiB of each socket, from its cumulative counter."""
     df = prefix_scan(
         send_log.join(gates.select("run_id", "payload_bytes"), "run_id"),
         ["run_id", "broker", "socket"], ["second"], second_chunks(),
-        {"previous": ("lag", F.col("sent_total"))},
-    )
+        {"previous": ("lag", F.col("sent_total"))}, chunked=chunked)
     msgs = F.col("sent_total") - F.coalesce("previous", F.lit(0))
     return df.select(
         "run_id",
@@ -148,7 +146,7 @@ def broker_totals(send_log: DataFrame, gates: DataFrame) -> DataFrame:
     )
 
 
-def running_throughput(align: DataFrame, gates: DataFrame) -> DataFrame:
+def running_throughput(align: DataFrame, gates: DataFrame, chunked: bool = True) -> DataFrame:
     """Cumulative processed MiB over elapsed seconds, its change since the
     previous logged second, and total batch delay."""
     df = align.join(gates.select("run_id", "payload_bytes"), "run_id")
@@ -157,8 +155,7 @@ def running_throughput(align: DataFrame, gates: DataFrame) -> DataFrame:
     with_avg = df.select("*", processed.alias("processed_mib"), avg.alias("avg_mib_s"))
     with_avg = prefix_scan(
         with_avg, ["run_id"], ["second"], second_chunks(),
-        {"prev_avg": ("lag", F.col("avg_mib_s")), "tick": ("count", None)},
-    )
+        {"prev_avg": ("lag", F.col("avg_mib_s")), "tick": ("count", None)}, chunked=chunked)
     prev = F.col("prev_avg")
     first = F.col("tick") == 1
     return with_avg.select(
@@ -171,25 +168,24 @@ def running_throughput(align: DataFrame, gates: DataFrame) -> DataFrame:
     )
 
 
-def throughput_loss(throughput: DataFrame) -> DataFrame:
+def throughput_loss(throughput: DataFrame, chunked: bool = True) -> DataFrame:
     """Loss against the running peak, ``100 x (1 - avg / peak)``; when a new
     peak is reached the last positive loss is kept, 0 before any."""
     df = prefix_scan(
         throughput.select("run_id", "second", "avg_mib_s"), ["run_id"], ["second"], second_chunks(),
-        {"peak": ("max", F.col("avg_mib_s"))},
-    )
+        {"peak": ("max", F.col("avg_mib_s"))}, chunked=chunked)
     raw = F.when(
         F.col("peak").isNull() | (F.col("peak") == 0) | F.col("avg_mib_s").isNull(), F.lit(0.0)
     ).otherwise(F.lit(100.0) * (F.lit(1.0) - F.col("avg_mib_s") / F.col("peak")))
     df = df.withColumn("positive", F.when(raw > 0, raw))
-    df = prefix_scan(df, ["run_id"], ["second"], second_chunks(), {"sticky": ("last", F.col("positive"))})
+    df = prefix_scan(df, ["run_id"], ["second"], second_chunks(), {"sticky": ("last", F.col("positive"))}, chunked=chunked)
     return df.select("run_id", "second", "peak", F.coalesce("sticky", F.lit(0.0)).alias("loss_pct"))
 
 
 HOLDING_MODES = ("dynamic",)
 
 
-def backlog(align: DataFrame, runs: DataFrame, gates: DataFrame) -> DataFrame:
+def backlog(align: DataFrame, runs: DataFrame, gates: DataFrame, chunked: bool = True) -> DataFrame:
     """GiB sent but not yet processed, per run and second.
 
     A stale fleet total keeps the previous value; a negative difference
@@ -208,7 +204,7 @@ def backlog(align: DataFrame, runs: DataFrame, gates: DataFrame) -> DataFrame:
         .otherwise(F.lit(0.0))
     )
     df = prefix_scan(df.withColumn("defined", defined), ["run_id"], ["second"], second_chunks(),
-                     {"held": ("last", F.col("defined"))})
+                     {"held": ("last", F.col("defined"))}, chunked=chunked)
     return df.select("run_id", "second", F.coalesce("held", F.lit(0.0)).alias("backlog_gib"))
 
 
@@ -226,7 +222,12 @@ def limit_breaches(backlog_df: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def overload_alerts(
-    backlog_df: DataFrame, align: DataFrame, loss: DataFrame, limits: DataFrame, runs: DataFrame
+    backlog_df: DataFrame,
+    align: DataFrame,
+    loss: DataFrame,
+    limits: DataFrame,
+    runs: DataFrame,
+    chunked: bool = True,
 ) -> DataFrame:
     """Seconds in which the dynamic broker's overload conditions hold.
 
@@ -242,7 +243,7 @@ def overload_alerts(
         .join(limits, ["run_id", "second"], "left")
         .join(runs.select("run_id", "window_ms", "min_gib", "max_gib", "max_loss"), "run_id")
     )
-    df = prefix_scan(df, ["run_id"], ["second"], second_chunks(), {"lim": ("lag", F.col("limit"))})
+    df = prefix_scan(df, ["run_id"], ["second"], second_chunks(), {"lim": ("lag", F.col("limit"))}, chunked=chunked)
     b = F.col("backlog_gib")
     lim = F.col("lim")
     reason = (
@@ -278,14 +279,14 @@ def run_scores(rewards: DataFrame) -> DataFrame:
     return agg.select("run_id", "avg_perf", "avg_cost", (s * s).alias("score"))
 
 
-def rolling_rewards(rewards: DataFrame, k: int = 20) -> DataFrame:
+def rolling_rewards(rewards: DataFrame, k: int = 20, chunked: bool = True) -> DataFrame:
     """Statistics of the last ``k`` rewards at the first tick and every ``k``-th tick.
 
     The ticks reported are 1 and the multiples of ``k``, whose windows are
     exactly the blocks of ticks ``(t - k, t]``; each block is one ordinary
     aggregation, and tick 1 is its own block.
     """
-    ticks = prefix_scan(rewards, ["run_id"], ["second"], second_chunks(), {"tick": ("count", None)})
+    ticks = prefix_scan(rewards, ["run_id"], ["second"], second_chunks(), {"tick": ("count", None)}, chunked=chunked)
     block = F.floor((F.col("tick") - 1) / k).cast("bigint")
     blocks = ticks.withColumn("block", block).groupBy("run_id", "block").agg(
         F.max("tick").alias("last_tick"), *_reward_stats()
@@ -379,7 +380,7 @@ def fit_limit_policy(transitions: DataFrame, gamma: float = 0.9, iterations: int
     )
 
 
-def control_view(align: DataFrame, runs: DataFrame, gates: DataFrame, limits: DataFrame) -> DataFrame:
+def control_view(align: DataFrame, runs: DataFrame, gates: DataFrame, limits: DataFrame, chunked: bool = True) -> DataFrame:
     """The broker's control view of every logged second in one pass.
 
     Throughput, its change, the running peak and sticky loss, the backlog
@@ -403,8 +404,7 @@ def control_view(align: DataFrame, runs: DataFrame, gates: DataFrame, limits: Da
             "tick": ("count", None),
             "peak": ("max", F.col("avg_mib_s")),
             "prev_limit": ("lag", F.col("limit")),
-        },
-    )
+        }, chunked=chunked)
     df = df.withColumn(
         "delta", F.when(F.col("tick") == 1, F.lit(0.0)).otherwise(F.col("avg_mib_s") - F.col("prev_avg"))
     )
@@ -421,8 +421,7 @@ def control_view(align: DataFrame, runs: DataFrame, gates: DataFrame, limits: Da
     df = df.withColumn("positive_loss", F.when(raw_loss > 0, raw_loss)).withColumn("defined_backlog", defined)
     df = prefix_scan(
         df, ["run_id"], ["second"], second_chunks(),
-        {"sticky_loss": ("last", F.col("positive_loss")), "held_backlog": ("last", F.col("defined_backlog"))},
-    )
+        {"sticky_loss": ("last", F.col("positive_loss")), "held_backlog": ("last", F.col("defined_backlog"))}, chunked=chunked)
     df = df.withColumn("loss_pct", F.coalesce("sticky_loss", F.lit(0.0))).withColumn(
         "backlog_gib", F.coalesce("held_backlog", F.lit(0.0))
     )
@@ -436,7 +435,7 @@ def control_view(align: DataFrame, runs: DataFrame, gates: DataFrame, limits: Da
     return df.withColumn("reason", F.when(~skip, reason)).withColumn("reward_cost", cost_reward(F.col("limit")))
 
 
-def transitions_from_view(view: DataFrame) -> DataFrame:
+def transitions_from_view(view: DataFrame, chunked: bool = True) -> DataFrame:
     """Training table of state, action, reward and next state per run tick,
     from the control view (one row per logged second).
 
@@ -465,8 +464,7 @@ def transitions_from_view(view: DataFrame) -> DataFrame:
             "next_cost": ("lag", F.col("reward_cost")),
             "next_state": ("lag", F.col("state")),
             "from_end": ("count", None),
-        },
-    )
+        }, chunked=chunked)
     return nxt.filter(F.col("from_end") >= 2).select(
         "run_id",
         F.col("tick").cast("int").alias("tick"),
