@@ -92,28 +92,38 @@ def step_displacement(atoms: DataFrame) -> DataFrame:
     """Per step: mean lag products ``avg(r_k x prev_r_k)`` and the mean squared
     displacement over all atom pairs, kept when the pair count equals n_global.
 
-    Each side is first reduced to one row per atom key (count, sums and sums of
-    squares), so the join is one-to-one per key and copies of an atom never
-    expand into all their pairs: with ``k`` rows at t and ``m`` at t - 1 a key
+    Both sides are reduced to one row per atom key (count, sums and sums of
+    squares) in a single aggregation, so copies of an atom never expand into
+    all their pairs: with ``k`` rows at t and ``m`` at t - 1 a key
     contributes ``k x m`` pairs, ``sum(r) x sum(p)`` to each lag product and
     ``m x sum(r^2) - 2 sum(r) sum(p) + k x sum(p^2)`` to the squared
     displacement. A key with a single row on each side, the normal case, uses
     the exact difference instead.
     """
-    keys = ["run_id", "step", "gid", "n_global"]
     sq = sum(F.col(a) * F.col(a) for a in AXES)
-    per_key = atoms.select(*keys, *AXES, sq.alias("sq")).groupBy(*keys).agg(
-        F.count("*").alias("k"), *[F.sum(a).alias(a) for a in AXES], F.sum("sq").alias("sq")
+    # Each row feeds its own step as the current position and the next step
+    # as the previous one; one aggregation per atom key collects both sides,
+    # so the atoms are decoded once and shuffled once, with no join.
+    routed = atoms.select(
+        "run_id", "gid", "n_global", *AXES, sq.alias("sq"),
+        F.explode(
+            F.array(
+                F.struct(F.col("step").alias("key_step"), F.lit(True).alias("cur")),
+                F.struct((F.col("step") + 1).alias("key_step"), F.lit(False).alias("cur")),
+            )
+        ).alias("route"),
+    ).select("run_id", F.col("route.key_step").alias("step"), "gid", "n_global", *AXES, "sq", F.col("route.cur").alias("cur"))
+
+    def side(prefix: str, cond):
+        return [F.count_if(cond).alias(f"{prefix}k")] + [
+            F.sum(F.when(cond, F.col(c))).alias(f"{prefix}{c}") for c in (*AXES, "sq")
+        ]
+
+    paired = (
+        routed.groupBy("run_id", "step", "gid", "n_global")
+        .agg(*side("c_", F.col("cur")), *side("p_", ~F.col("cur")))
+        .filter((F.col("c_k") > 0) & (F.col("p_k") > 0))
     )
-
-    def side(prefix: str, shift: int) -> DataFrame:
-        return per_key.select(
-            "run_id", (F.col("step") + shift).alias("step"), "gid", "n_global",
-            *[F.col(c).alias(f"{prefix}{c}") for c in ("k", *AXES, "sq")],
-        )
-
-    # Both sides read the same per-key aggregate, so its exchange is reused.
-    paired = side("c_", 0).join(side("p_", 1), keys)
     k, m = F.col("c_k"), F.col("p_k")
     single = (k == 1) & (m == 1)
     exact_sq = sum((F.col(f"c_{a}") - F.col(f"p_{a}")) ** 2 for a in AXES)
