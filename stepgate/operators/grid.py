@@ -149,13 +149,16 @@ def smoothable_steps(frames: DataFrame, runs: DataFrame, gates: DataFrame) -> Da
         le_int32("frame", 4).alias("step"),
         ((n - 8) / 4).cast("bigint").alias("cells"),
     )
-    per_step = headers.groupBy("run_id", "step").agg(
-        F.count("*").alias("frames"),
-        F.countDistinct("rank").alias("ranks"),
+    per_rank = headers.groupBy("run_id", "step", "rank").agg(
+        F.count("*").alias("frames"), F.min("cells").alias("min_cells"), F.max("cells").alias("max_cells")
+    )
+    per_step = per_rank.groupBy("run_id", "step").agg(
+        F.sum("frames").alias("frames"),
+        F.count("*").alias("ranks"),
         F.min("rank").alias("min_rank"),
         F.max("rank").alias("max_rank"),
-        F.min("cells").alias("min_cells"),
-        F.max("cells").alias("max_cells"),
+        F.min("min_cells").alias("min_cells"),
+        F.max("max_cells").alias("max_cells"),
     )
     layout = runs.select("run_id", "n_ranks").join(gates.select("run_id", "per_rank"), "run_id")
     ok = per_step.join(layout, "run_id").filter(
