@@ -67,3 +67,12 @@ def test_log_ingest_counts_add_up(spark, duck, sf_dir):
     for run, n in data_lines.items():
         rows, rejected = counts[(run, "batch")]
         assert rows + rejected == n
+
+
+def test_standalone_alert_operator_equals_control_view(spark, sf_dir):
+    from stepgate.operators import telemetry as tm
+
+    c = t.chain(spark, sf_dir)
+    standalone = tm.overload_alerts(c.backlog, c.align, c.loss, c.limits, c.runs, chunked=c.chunked)
+    fused = t.overload_alerts(spark, sf_dir)
+    assert sorted(map(tuple, standalone.collect())) == sorted(map(tuple, fused.collect()))
