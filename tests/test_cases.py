@@ -229,3 +229,25 @@ def test_fast_bins_equal_fmod_bins_on_f32_edge_values():
         reference = np.trunc(np.fmod(values.astype(np.float64), 10))
     reference[~np.isfinite(reference)] = 0
     assert np.array_equal(codec.modulo_bins(values), np.mod(reference.astype(np.int64), 10))
+
+
+def test_array_helpers_agree_with_the_arrow_summary(spark):
+    from stepgate.functions.columns import bin_counts_of_array, with_array_totals
+
+    rows = [(0, grid_frame(0, 1, [1.0, -1.5, 23.7, float("nan")])), (1, grid_frame(1, 1, [9.99, -10.2, 0.0])),
+            (2, grid_frame(0, 2, [float("inf"), 3e10, -0.5]))]
+    df = frames_df(spark, rows).select("run_id", "received_at", "frame")
+    arrays = with_array_totals(fr.decode_grid(df)).withColumn("counts", bin_counts_of_array("values"))
+    by_arrays = {(r.rank, r.step): (r.n, r.total, r.counts) for r in arrays.collect()}
+    by_arrow = {(r.rank, r.step): (r.n, r.total, r.counts) for r in fr.summarize_grid(df).collect()}
+    assert by_arrays.keys() == by_arrow.keys()
+    for key, (n, total, counts) in by_arrow.items():
+        a_n, a_total, a_counts = by_arrays[key]
+        assert (a_n, a_counts) == (n, counts)
+        assert (math.isnan(a_total) and math.isnan(total)) or a_total == total
+
+
+def test_histogram_percent_is_share_of_its_histogram(spark):
+    hist = spark.createDataFrame([("a", 0, 3), ("a", 1, 1), ("b", 0, 0), ("b", 1, 2)], "k string, bin int, n long")
+    got = {(r.k, r.bin): r.percent for r in grid.histogram_percent(hist, ["k"]).collect()}
+    assert got == {("a", 0): 75.0, ("a", 1): 25.0, ("b", 0): 0.0, ("b", 1): 100.0}
