@@ -5,6 +5,8 @@ wrote; the SQL states the result of one pass in arrival order, with frames
 of a group split into attempts at gaps of more than 20 s.
 """
 
+import os
+
 import pytest
 
 from compare import assert_same_rows, close, duck_rows
@@ -65,3 +67,31 @@ def test_stream_over_several_micro_batches_equals_one_pass(spark, duck, sf_dir,
         assert key in got and got[key][0] == n
         assert close(got[key][1], total, rel=1e-6, abs_=1e-6)
     assert set(got) - set(want) <= {(r[0], r[1]) for r in overfull}
+
+
+def test_stream_histogram_result_frames_hold_the_released_histograms(spark, sf_dir):
+    import glob
+    import struct
+
+    # A tile may be released by more than one attempt, so compare, per
+    # (run, rank, step, bin), the sorted percentages of all its releases.
+    hist = s.rank_histogram_stream(spark, sf_dir)
+    released = {}
+    for r in hist.collect():
+        released.setdefault((r.run_id, r.rank, r.step, r.bin), []).append(r.percent)
+    root = spark.conf.get("spark.checkpoint.dir")
+    folder = sorted(glob.glob(f"{root}/rank-histogram-stream-*/result_frames"), key=os.path.getmtime)[-1]
+    packed = {}
+    for r in spark.read.parquet(folder).collect():
+        frame = bytes(r.frame)
+        assert len(frame) == 88
+        rank, step = struct.unpack("<ii", frame[:8])
+        slots = struct.unpack("<20f", frame[8:])
+        for b in range(10):
+            assert slots[2 * b] == float(b)
+            packed.setdefault((r.run_id, rank, step, b), []).append(slots[2 * b + 1])
+    assert set(packed) == set(released)
+    for key, values in released.items():
+        got = sorted(packed[key])
+        assert len(got) == len(values)
+        assert all(abs(a - b) <= 1e-4 for a, b in zip(got, sorted(values)))
