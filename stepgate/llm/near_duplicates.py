@@ -13,7 +13,7 @@ linked documents form groups. The steps:
    shingle sets, and confirmed links are merged by large-star and small-star
    steps. Work per round is one row per bucket member however large a bucket is.
 4. Buckets that still hold several groups are searched pair by pair between
-   different groups only, in blocks, first on the minima and then on the sets.
+   different groups only, in blocks: first on the minima, then on the full sets.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ HASHES, BAND_ROWS = 128, 4
 #: Estimates this far below the threshold (four standard errors of 128 minima)
 #: still go to the exact comparison.
 MARGIN = 0.14
+#: Rounds of stars before the search between groups. They only make that search
+#: short; the groups found do not depend on their number.
+ROUNDS = 4
 #: Members of one bucket that meet as one side of a block.
 BLOCK = 256
 
@@ -106,9 +109,10 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _proposals(members: DataFrame) -> DataFrame:
-    """For each group, its link to the bucket centre it shares most buckets with."""
-    order = F.xxhash64("doc", "bucket")
+def _proposals(members: DataFrame, turn: int) -> DataFrame:
+    """For each group, its link to the bucket centre it shares most buckets with.
+    Every turn draws other centres."""
+    order = F.xxhash64("doc", "bucket", F.lit(turn))
     centres = (
         members.groupBy("bucket")
         .agg(F.min_by(F.struct("doc", "label"), order).alias("c"), F.min("label").alias("lo"), F.max("label").alias("hi"))
@@ -126,26 +130,31 @@ def _proposals(members: DataFrame) -> DataFrame:
     )
 
 
-def _plausible(rows: pd.DataFrame, starts: np.ndarray | list, threshold: float) -> pd.DataFrame:
-    """Pairs of a query row and a member row of one block, from different groups,
-    whose share of equal minima reaches ``threshold``; ``starts`` cuts the blocks."""
+def _linked(rows: pd.DataFrame, starts: np.ndarray | list, percent: int) -> pd.DataFrame:
+    """Links between a query row and a member row of one block, from different
+    groups, one for each two groups; ``starts`` cuts the blocks. Only pairs whose
+    minima come near the threshold have their full sets compared."""
     minima = np.frombuffer(b"".join(rows["minima"]), "<u4").reshape(len(rows), -1)
-    doc, label, band, query = (rows[c].to_numpy() for c in ("doc", "label", "band", "query"))
-    out = []
+    label, band, query, sets = (rows[c].to_numpy() for c in ("label", "band", "query", "shingles"))
+    out = set()
     for lo, hi in pairwise([0, *starts, len(rows)]):
         members = lo + np.flatnonzero(~query[lo:hi])
         for ask in lo + np.flatnonzero(query[lo:hi]):
             others = members[label[members] != label[ask]]
             same = minima[others] == minima[ask]
-            near = same.mean(axis=1) >= threshold
-            if near.any():  # a pair is told by the first band that it shares
+            near = same.mean(axis=1) >= percent / 100 - MARGIN
+            if near.any():  # a pair is judged in the first band that it shares
                 before = same[near, : band[lo] * BAND_ROWS].reshape(near.sum(), -1, BAND_ROWS).all(axis=2).any(axis=1)
-                out += [(doc[ask], doc[k], label[ask], label[k]) for k in others[near][~before]]
-    return pd.DataFrame(out, columns=["a", "b", "label_a", "label_b"])
+                for k in others[near][~before]:
+                    if (label[ask], label[k]) not in out:
+                        both = len(np.intersect1d(sets[ask], sets[k], assume_unique=True))
+                        if 100 * both >= percent * (len(sets[ask]) + len(sets[k]) - both):
+                            out.add((label[ask], label[k]))
+    return pd.DataFrame(list(out), columns=["label_a", "label_b"])
 
 
-def _across(members: DataFrame, minima: DataFrame, threshold: float) -> DataFrame:
-    """Pairs from different groups of one bucket whose minima agree enough.
+def _across(members: DataFrame, features: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups that meet in a bucket, found pair by pair.
 
     A bucket's most common group is never compared with itself: the rows of the
     other groups are dealt in chunks, each chunk against every block of members.
@@ -162,17 +171,17 @@ def _across(members: DataFrame, minima: DataFrame, threshold: float) -> DataFram
             F.ceil((F.col("n") - F.col("top.n")) / BLOCK).cast("long").alias("chunks"),
         )
     )
-    rows = members.join(buckets, "bucket").join(minima, "doc")
+    rows = members.join(buckets, "bucket").join(features, "doc")
     spread = F.xxhash64("doc")
     every = rows.select(
-        "bucket", "band", "doc", "label", "minima", F.lit(False).alias("query"),
+        "bucket", "band", "label", "minima", "shingles", F.lit(False).alias("query"),
         F.pmod(spread, "blocks").alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"),
     )
     queries = rows.where("label != top").select(
-        "bucket", "band", "doc", "label", "minima", F.lit(True).alias("query"),
+        "bucket", "band", "label", "minima", "shingles", F.lit(True).alias("query"),
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), F.pmod(spread, "chunks").alias("chunk"),
     )
-    doc_type, label_type = (members.schema[c].dataType.simpleString() for c in ("doc", "label"))
+    label_type = members.schema["label"].dataType.simpleString()
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest: list[pd.DataFrame] = []
@@ -180,20 +189,20 @@ def _across(members: DataFrame, minima: DataFrame, threshold: float) -> DataFram
             key = frame[["bucket", "block", "chunk"]].to_numpy()
             starts = np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1
             if rest and (key[0] != rest[-1][["bucket", "block", "chunk"]].to_numpy()[-1]).any():
-                yield _plausible(pd.concat(rest), [], threshold)
+                yield _linked(pd.concat(rest), [], percent)
                 rest = []
             if len(starts):
-                yield _plausible(pd.concat([*rest, frame[: starts[-1]]]), starts[:-1] + sum(map(len, rest)), threshold)
+                yield _linked(pd.concat([*rest, frame[: starts[-1]]]), starts[:-1] + sum(map(len, rest)), percent)
                 rest = []
             rest.append(frame[starts[-1] if len(starts) else 0 :])
         if rest:
-            yield _plausible(pd.concat(rest), [], threshold)
+            yield _linked(pd.concat(rest), [], percent)
 
     return (
         every.union(queries)
         .repartition("bucket", "block", "chunk")
         .sortWithinPartitions("bucket", "block", "chunk")
-        .mapInPandas(compare, f"a {doc_type}, b {doc_type}, label_a {label_type}, label_b {label_type}")
+        .mapInPandas(compare, f"label_a {label_type}, label_b {label_type}")
         .distinct()
     )
 
@@ -227,20 +236,14 @@ def near_duplicate_groups(
     sets = materialize(shingle_sets(plain.join(involved, "doc", "left_semi"), shingle_words), "sets")
 
     labels = materialize(involved.withColumn("label", F.col("doc")), "labels")
-    exhaustive = False
-    while True:
+    for turn in range(ROUNDS + 1):
         members = shared.join(labels, "doc")
-        pairs = _across(members, unique.select("doc", "minima"), percent / 100 - MARGIN) if exhaustive else _proposals(members)
-        links = materialize(_confirm(pairs, sets, percent).select("label_a", "label_b").distinct(), "confirmed")
-        if links.isEmpty():
-            if exhaustive:
-                break
-            exhaustive = True
-            continue
+        if turn < ROUNDS:
+            links = _confirm(_proposals(members, turn), sets, percent).select("label_a", "label_b")
+        else:
+            links = _across(members, sets.join(unique.select("doc", "minima"), "doc"), percent)
         moved = connected_components(links).select(F.col("node").alias("label"), "component")
         labels = materialize(labels.join(moved, "label", "left").select("doc", F.coalesce("component", "label").alias("label")), "labels")
-        if exhaustive:
-            break
 
     own = unique.select("set_key", F.col("doc").alias("first")).join(labels.withColumnRenamed("doc", "first"), "first", "left")
     component = F.coalesce("label", "first", "doc")
