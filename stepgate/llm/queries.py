@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepgate.llm.decontamination import benchmark_overlap
 from stepgate.llm.near_duplicates import near_duplicate_groups
 from stepgate.session import table_path
 
@@ -20,3 +21,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(
         F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), (F.col("doc") == F.col("component")).alias("kept")
     )
+
+
+#: A document is contaminated if one in so many of its words is hit.
+CONTAMINATED_SHARE = 20
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a 13-word run of a benchmark item."""
+    docs, benchmark = (spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "benchmark"))
+    found = benchmark_overlap(docs, benchmark)
+    return found.select(
+        F.col("doc").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        F.expr(f"n_hit > 0 and {CONTAMINATED_SHARE} * n_hit >= n_words").alias("contaminated"),
+    )
