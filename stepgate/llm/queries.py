@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stepgate.llm.decontamination import benchmark_overlap
 from stepgate.llm.near_duplicates import near_duplicate_groups
+from stepgate.llm.personal_data import KINDS, personal_spans, row_key, span_lists
 from stepgate.session import table_path
 
 
@@ -36,3 +37,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         F.expr(f"n_hit > 0 and {CONTAMINATED_SHARE} * n_hit >= n_words").alias("contaminated"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document; counts and digest are of the base spans."""
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
+    found = span_lists(personal_spans(docs))
+    return (
+        docs.select("doc_id", row_key().alias("key"))
+        .join(found, "key", "left")
+        .select(
+            "doc_id", *[F.coalesce(f"n_{k}", F.lit(0).cast("long")).alias(f"n_{k}") for k in KINDS],
+            F.sha2(F.coalesce(F.concat_ws(",", "base_spans"), F.lit("")), 256).alias("base_sha256"),
+            F.coalesce(F.concat_ws(",", "spans"), F.lit("")).alias("spans"),
+        )
+    )
