@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepgate.llm.rows import row_key
 from stepgate.session import materialize
 
 #: Separators of words once A-Z are lower-cased: all of ASCII but digits and a-z.
@@ -81,14 +82,14 @@ def benchmark_overlap(
 
     A document word is hit if it stands in a run of ``span`` words that an item
     also holds; an item of fewer words counts as one run. Returns one row per row
-    of ``docs``: ``doc``, ``n_words``, ``n_hit`` and ``items``, the sorted ids (as
+    of ``docs``: ``doc``, its ``key`` (see ``row_key``), ``n_words``, ``n_hit`` and ``items``, the sorted ids (as
     strings) of the items met.
 
     Null and empty texts have no words and no hits. Items without words or without
     an id are skipped; rows that repeat an item id are one item. Repeated rows of
     ``docs`` each get their row. Other columns of both tables are ignored.
     """
-    plain = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).withColumn("key", F.xxhash64("doc", "text"))
+    plain = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("key"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), words(F.col(item_text_col)).alias("words"))
     items = items.where("item is not null and size(words) > 0")
     short = [r.n for r in items.select(F.size("words").alias("n")).where(f"n < {span}").distinct().collect()]  # under `span` values
@@ -102,5 +103,5 @@ def benchmark_overlap(
     return (
         plain.select("doc", "key", F.size(words(F.col("text"))).cast("long").alias("n_words"))
         .join(hit.join(met, "key"), "key", "left")
-        .select("doc", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+        .select("doc", "key", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     )

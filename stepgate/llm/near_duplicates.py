@@ -220,7 +220,8 @@ def near_duplicate_groups(
 
     Null and empty texts have no shingles and are linked with nothing. Rows with
     a null id are left out. Rows that repeat an id are one document: the smallest
-    component and largest set of its rows are reported. Other columns are ignored.
+    component and largest set of its rows are reported, and ``n_rows`` counts them.
+    Other columns are ignored.
     """
     plain = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
     signed = materialize(shingle_signatures(plain, shingle_words), "signatures")
@@ -251,5 +252,5 @@ def near_duplicate_groups(
         signed.select("doc", "n_shingles", "set_key")
         .join(own, "set_key", "left")
         .groupBy("doc")
-        .agg(F.max("n_shingles").alias("n_shingles"), F.min(component).alias("component"))
+        .agg(F.max("n_shingles").alias("n_shingles"), F.min(component).alias("component"), F.count("*").alias("n_rows"))
     )

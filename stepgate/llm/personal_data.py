@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stepgate.llm.rows import row_key
 from stepgate.session import materialize
 
 #: Order of kinds in reports.
@@ -163,7 +164,7 @@ def _reliabilities(votes: DataFrame, names: list[str]) -> DataFrame:
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """Finds e-mail and IP addresses, card and phone numbers in whole texts.
 
-    Returns one row per span: ``key`` (a hash of id and text, see ``row_key``),
+    Returns one row per span: ``key`` (see ``row_key``),
     ``kind``, ``start`` and ``end`` in code points (end exclusive), ``value``,
     ``base`` and ``probability``. Base spans are always returned; a wide span is
     returned if the classifier gives it at least ``threshold`` and no base span
@@ -196,11 +197,6 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return scored.where("base").union(wide)
 
 
-def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
-    """Identifies a row by its id and text, so repeated rows share results."""
-    return F.xxhash64(id_col, text_col)
-
-
 def span_lists(spans: DataFrame) -> DataFrame:
     """Per key: spans as ``kind:start:end`` in order of kind and place, and counts of base spans."""
     rank = F.expr("case kind " + " ".join(f"when '{k}' then {n}" for n, k in enumerate(KINDS)) + " end")

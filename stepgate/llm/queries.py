@@ -6,12 +6,17 @@ its table and derives the columns that a report or a comparison needs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepgate.llm.decontamination import benchmark_overlap
+from stepgate.llm.language import fit_tagger, language_of
 from stepgate.llm.near_duplicates import near_duplicate_groups
-from stepgate.llm.personal_data import KINDS, personal_spans, row_key, span_lists
+from stepgate.llm.packing import pack_documents
+from stepgate.llm.personal_data import KINDS, personal_spans, span_lists
+from stepgate.llm.rows import row_key
 from stepgate.session import table_path
 
 
@@ -52,3 +57,22 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.concat_ws(",", "spans"), F.lit("")).alias("spans"),
         )
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the ids is held out of the fit."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), language_of(F.col("text"), fit_tagger(docs.where(~held_out))).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.runs")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens.
+
+    ``tokenizer`` is a tokenizer file, by default the byte-level one in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    pieces = pack_documents(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)
+    return pieces.select(F.col("doc").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
