@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from stepgate.llm.decontamination import benchmark_overlap
 from stepgate.llm.language import fit_tagger, language_of
 from stepgate.llm.near_duplicates import near_duplicate_groups
+from stepgate.llm.nearest import highest_products, whole_vectors
 from stepgate.llm.packing import pack_documents
+from stepgate.llm.page_text import extract_pages
 from stepgate.llm.personal_data import KINDS, personal_spans, span_lists
 from stepgate.llm.rows import row_key
 from stepgate.session import table_path
@@ -76,3 +78,17 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     pieces = pack_documents(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)
     return pieces.select(F.col("doc").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    table = spark.read.parquet(table_path(data_dir, "embeddings"))
+    vectors = table.select("vec_id", whole_vectors(F.col("embedding")).alias("vector"))
+    found = highest_products(vectors, F.col("id") % 50 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("item").alias("vec_id"), "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = extract_pages(spark.read.parquet(table_path(data_dir, "pages")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
