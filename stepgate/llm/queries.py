@@ -18,6 +18,7 @@ from stepgate.llm.nearest import highest_products, whole_vectors
 from stepgate.llm.packing import pack_documents
 from stepgate.llm.page_text import extract_pages
 from stepgate.llm.personal_data import KINDS, personal_spans, span_lists
+from stepgate.llm.repeated_text import remove_repeats
 from stepgate.llm.rows import row_key
 from stepgate.session import table_path
 
@@ -92,3 +93,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = extract_pages(spark.read.parquet(table_path(data_dir, "pages")))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 200-byte strings that occur more than once."""
+    found = remove_repeats(spark.read.parquet(table_path(data_dir, "documents")), length=200)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda a, r: a + r["end"] - r["start"])
+    return found.select(
+        F.col("doc").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
