@@ -45,4 +45,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before, state = state, _state(edges)
         if state == before:
             break
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = edges.select("b", "b").distinct()
+    return edges.union(roots).toDF("node", "component")
