@@ -77,7 +77,7 @@ def pair_steps(atoms: DataFrame) -> DataFrame:
     cur = atoms.select("run_id", "step", "gid", "n_global", "rank", *AXES)
     prev = atoms.select(
         "run_id",
-        (F.col("step") + 1).alias("step"),
+        F.try_add("step", F.lit(1)).alias("step"),
         "gid",
         "n_global",
         F.col("rank").alias("prev_rank"),
@@ -109,7 +109,7 @@ def step_displacement(atoms: DataFrame) -> DataFrame:
         F.explode(
             F.array(
                 F.struct(F.col("step").alias("key_step"), F.lit(True).alias("cur")),
-                F.struct((F.col("step") + 1).alias("key_step"), F.lit(False).alias("cur")),
+                F.struct(F.try_add("step", F.lit(1)).alias("key_step"), F.lit(False).alias("cur")),
             )
         ).alias("route"),
     ).select("run_id", F.col("route.key_step").alias("step"), "gid", "n_global", *AXES, "sq", F.col("route.cur").alias("cur"))

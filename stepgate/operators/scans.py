@@ -131,16 +131,6 @@ def _plain_scan(df: DataFrame, keys, order, ops) -> DataFrame:
     return df.select("*", *cols)
 
 
-ROWS_PER_SCAN_TASK = 2_000_000
-
-
-def longest_key(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the largest key: one small aggregation whose single number
-    decides whether ordered scans over ``keys`` need chunking."""
-    row = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0) if row is not None else 0
-
-
 SECONDS_PER_CHUNK = 3600
 
 

@@ -26,7 +26,7 @@ def encode_mean_results(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = sinks.encode_means(grid_jobs.rank_mean(spark, data_dir))
     path = f"{job_folder(spark, 'mean-result-frames')}/frames"
     packed.write.mode("error").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).select("run_id", "frame")
+    return spark.read.schema(packed.schema).parquet(path).select("run_id", "frame")
 
 
 def encode_histogram_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def encode_histogram_results(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = sinks.encode_histograms(grid_jobs.rank_histogram(spark, data_dir))
     path = f"{job_folder(spark, 'histogram-result-frames')}/frames"
     packed.write.mode("error").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).select("run_id", "frame")
+    return spark.read.schema(packed.schema).parquet(path).select("run_id", "frame")
 
 
 def mean_results_csv(spark: SparkSession, data_dir: str) -> DataFrame:

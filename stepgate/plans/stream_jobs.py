@@ -186,7 +186,7 @@ def running_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     run = StreamRun(spark, job_folder(spark, "running-totals-stream"))
     runs = read_runs(spark, data_dir)
-    partials = sj.grid_partials(_grid_source(run, data_dir), runs)
+    partials = sj.grid_partials(_grid_source(run, data_dir), runs, gated=False)
     updates = sj.running_grid_totals(partials).filter(F.col("kind") == "update")
     target = run.output("totals")
 

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from stepgate.functions.columns import gate_sizes
 from stepgate.operators import telemetry as tm
-from stepgate.operators.scans import ROWS_PER_SCAN_TASK, longest_key
-
-MAX_SOCKETS = 8  # sending sockets per broker line, at most
 from stepgate.session import materialize, table_path
 from stepgate.sources import logs
 from stepgate.sources.tables import read_log_lines, read_runs
@@ -48,38 +45,27 @@ class Chain:
         self.gates = gate_sizes(runs)
         self.send = logs.read_send_log(broker_lines)
         self.batches = logs.read_batch_log(batch_lines)
-        self._lines = (batch_lines, broker_lines)
-
-    @cached_property
-    def chunked(self) -> bool:
-        """Whether ordered scans need chunking, measured once: the broker log
-        lines of the longest run (each yields at most ``MAX_SOCKETS`` socket
-        rows) against what one task scans comfortably. Below it the series
-        are plain per-run windows; above it, two-phase chunked scans."""
-        _, broker_lines = self._lines
-        longest = longest_key(broker_lines.select(logs.run_of().alias("run_id")), ["run_id"])
-        return longest * MAX_SOCKETS > ROWS_PER_SCAN_TASK
 
     @cached_property
     def fleet(self) -> DataFrame:
-        return tm.fleet_sent(self.send, self.runs, chunked=self.chunked)
+        return tm.fleet_sent(self.send, self.runs)
 
     @cached_property
     def align(self) -> DataFrame:
-        aligned = tm.align_progress(self.fleet, self.batches, self.runs, chunked=self.chunked)
+        aligned = tm.align_progress(self.fleet, self.batches, self.runs)
         return materialize(aligned, "align-progress")
 
     @cached_property
     def throughput(self) -> DataFrame:
-        return tm.running_throughput(self.align, self.gates, chunked=self.chunked)
+        return tm.running_throughput(self.align, self.gates)
 
     @cached_property
     def loss(self) -> DataFrame:
-        return tm.throughput_loss(self.throughput, chunked=self.chunked)
+        return tm.throughput_loss(self.throughput)
 
     @cached_property
     def backlog(self) -> DataFrame:
-        return tm.backlog(self.align, self.runs, self.gates, chunked=self.chunked)
+        return tm.backlog(self.align, self.runs, self.gates)
 
     @cached_property
     def limits(self) -> DataFrame:
@@ -140,7 +126,7 @@ def align_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def send_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-interval messages and MiB of each broker socket."""
     c = chain(spark, data_dir)
-    return tm.send_rates(c.send, c.gates, chunked=c.chunked)
+    return tm.send_rates(c.send, c.gates)
 
 
 def broker_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +159,7 @@ def limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged second with throughput, loss, backlog, limit and alert reason."""
     c = chain(spark, data_dir)
-    return tm.control_view(c.align, c.runs, c.gates, c.limits, chunked=c.chunked)
+    return tm.control_view(c.align, c.runs, c.gates, c.limits)
 
 
 def overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,8 +176,8 @@ def score_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """State, action, reward and next state per run tick."""
     c = chain(spark, data_dir)
-    view = tm.control_view(c.align, c.runs, c.gates, c.limits, chunked=c.chunked)
-    return tm.transitions_from_view(view, chunked=c.chunked)
+    view = tm.control_view(c.align, c.runs, c.gates, c.limits)
+    return tm.transitions_from_view(view)
 
 
 def run_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +191,7 @@ ROLLING_WINDOW_TICKS = 20
 def rolling_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of the last 20 rewards at the first and every 20th tick."""
     c = chain(spark, data_dir)
-    return tm.rolling_rewards(c.rewards, ROLLING_WINDOW_TICKS, chunked=c.chunked)
+    return tm.rolling_rewards(c.rewards, ROLLING_WINDOW_TICKS)
 
 
 def host_resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def _num(c: Column) -> Column:
 
 
 def _int(c: Column, t: str = "bigint") -> Column:
-    return c.cast("double").cast(t)
+    return c.try_cast("double").try_cast(t)
 
 
 # ---------------------------------------------------------------------------
@@ -125,7 +125,7 @@ def _broker_lines(lines: DataFrame) -> DataFrame:
         & (((F.col("nf") - 12) % 6) == 0)
         & F.forall("f", lambda x: F.trim(x).rlike(NUMBER))
     )
-    return parsed.filter(ok).withColumn("second", _int(F.col("f")[0], "int"))
+    return parsed.filter(ok).withColumn("second", _int(F.col("f")[0], "int")).filter(F.col("second").isNotNull())
 
 
 def parse_send_log(lines: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ from stepgate.sources import frames as fr
 from stepgate.streaming.state import STATE_SCHEMA, GatedAttempts, output_schema
 
 END_OF_INPUT = datetime.datetime(2200, 1, 1)
-NO_LATENESS = "0 seconds"
+#: How far a frame may arrive behind the newest one and still count.
+LATENESS = "120 seconds"
 
 
 class StreamRun:
@@ -58,8 +59,8 @@ class StreamRun:
     def frames(self, path: str, max_files_per_trigger: int | None = None, with_control: bool = True) -> DataFrame:
         """Arriving frames, with the event-time watermark on ``received_at``.
 
-        The stream is taken to arrive in ``received_at`` order, so no lateness
-        is allowed beyond what each job's gap already tolerates.
+        Files may be picked up out of ``received_at`` order by up to ``LATENESS``;
+        groups stay open that much longer.
         """
         data = fr.read_frames(self.spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
         if with_control:
@@ -67,7 +68,7 @@ class StreamRun:
                 self.spark.readStream.schema(fr.FRAME_SCHEMA).option("maxFilesPerTrigger", "1").parquet(self.control)
             )
             data = data.unionByName(control)
-        return data.withWatermark("received_at", NO_LATENESS)
+        return data.withWatermark("received_at", LATENESS)
 
     def end_input(self) -> None:
         """Writes the end-of-stream markers that close every open group.
@@ -107,9 +108,12 @@ class StreamRun:
     def run(self, queries: Sequence[StreamingQuery]) -> None:
         """Waits for queries started with ``available_now`` and keeps their progress."""
         for q in queries:
-            q.awaitTermination()
-            for p in q.recentProgress:
-                self.progress.append(_batch_metrics(q.name, p))
+            batches: dict[int, dict] = {}
+            ended = False
+            while not ended:  # only the latest progress entries are kept by the query
+                ended = q.awaitTermination(1)
+                batches.update({p["batchId"]: _batch_metrics(q.name, p) for p in q.recentProgress})
+            self.progress += batches.values()
             exc = q.exception()
             if exc is not None:
                 raise RuntimeError(f"streaming query {q.name} failed: {exc}")
@@ -161,9 +165,10 @@ def _gated(df: DataFrame, keys: Sequence[str], **kwargs) -> DataFrame:
     )
 
 
-def grid_partials(frames: DataFrame, runs: DataFrame, path: str = "frames") -> DataFrame:
+def grid_partials(frames: DataFrame, runs: DataFrame, path: str = "frames", gated: bool = True) -> DataFrame:
     """Per valid frame ``run_id, received_at, rank, step, n, total, counts`` plus
-    the run's gate sizes; runs absent from ``runs`` are dropped.
+    the run's gate sizes; runs absent from ``runs`` are dropped if ``gated``,
+    as no group of theirs can be complete, and have null sizes otherwise.
 
     ``path`` chooses how a frame is reduced: ``frames`` sums the packed payload
     in an Arrow task, ``arrays`` decodes a float array and sums it with JVM
@@ -197,7 +202,7 @@ def grid_partials(frames: DataFrame, runs: DataFrame, path: str = "frames") -> D
     else:
         raise ValueError(f"unknown reduction path {path!r}")
     gates = gate_sizes(runs).select("run_id", "per_rank", "per_step")
-    return parts.join(gates, "run_id")
+    return parts.join(gates, "run_id", "inner" if gated else "left")
 
 
 def gated_grid(partials: DataFrame, levels: Sequence[str] = ("rank", "step"), with_counts: bool = False) -> DataFrame:
@@ -241,7 +246,8 @@ def particle_partials(frames: DataFrame) -> DataFrame:
 def gated_particle_steps(partials: DataFrame, with_counts: bool = False) -> DataFrame:
     """Count-gated attempts per (run, step, n_global), gate n_global."""
     cols = ["received_at", "n", F.lit(0.0).alias("total"), "sums"] + (["counts"] if with_counts else [])
-    df = partials.select("run_id", "step", "n_global", *cols, F.col("n_global").cast("bigint").alias("gate"))
+    held = partials.filter("n > 0")  # an empty frame adds no atom row
+    df = held.select("run_id", "step", "n_global", *cols, F.col("n_global").cast("bigint").alias("gate"))
     return _gated(df, ["run_id", "step", "n_global"], with_counts=with_counts, with_sums=True)
 
 

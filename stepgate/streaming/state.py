@@ -197,7 +197,7 @@ class GatedAttempts:
                     current.counts = current.counts + counts[lo:hi].sum(axis=0)
                 if sums is not None:
                     current.sums = current.sums + sums[lo:hi].sum(axis=0)
-                current.last_us = int(t[hi - 1])
+                current.last_us = max(int(current.last_us), int(t[hi - 1]))  # files can come out of order
                 touched.append(current)
             if self.emit_updates:
                 for a in touched:

@@ -26,17 +26,8 @@ CASES = [
 ]
 
 
-@pytest.fixture(params=["plain", "chunked"])
-def scan_mode(request, monkeypatch):
-    """Runs each telemetry job with plain per-run windows and, forcing the
-    size threshold to zero, with two-phase chunked scans."""
-    if request.param == "chunked":
-        monkeypatch.setattr(t, "ROWS_PER_SCAN_TASK", 0)
-    return request.param
-
-
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_telemetry_job_matches_reference_sql(spark, duck, sf_dir, scan_mode, name, job, sql):
+def test_telemetry_job_matches_reference_sql(spark, duck, sf_dir, name, job, sql):
     assert_same_rows(job(spark, sf_dir), duck_rows(duck, sql), rel=1e-9, abs_=1e-9)
 
 
@@ -73,6 +64,6 @@ def test_standalone_alert_operator_equals_control_view(spark, sf_dir):
     from stepgate.operators import telemetry as tm
 
     c = t.chain(spark, sf_dir)
-    standalone = tm.overload_alerts(c.backlog, c.align, c.loss, c.limits, c.runs, chunked=c.chunked)
+    standalone = tm.overload_alerts(c.backlog, c.align, c.loss, c.limits, c.runs)
     fused = t.overload_alerts(spark, sf_dir)
     assert sorted(map(tuple, standalone.collect())) == sorted(map(tuple, fused.collect()))
