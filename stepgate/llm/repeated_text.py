@@ -56,18 +56,19 @@ def undecided_neighbours(strings: list[bytes], length: int) -> tuple[np.ndarray,
     text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + len(strings)
     text[np.cumsum(sizes) - 1] = np.arange(len(strings))  # every end is a symbol of its own
     n, rank, reach = len(text), text, 1
-    order = np.argsort(rank, kind="stable")
+    order = np.argsort(rank)
     while reach < length:
         key = rank * (n + len(strings) + 256)
         key[: max(n - reach, 0)] += rank[reach:] + 1
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
         reach *= 2
 
     before = text[order - 1]  # the Burrows-Wheeler transform
     back = np.empty(n, np.int64)  # where the suffix that starts one symbol earlier stands
-    back[np.argsort(before, kind="stable")] = np.arange(n)
+    small = before.astype(np.uint16) if before.max() < 1 << 16 else before  # sorted much faster
+    back[np.argsort(small, kind="stable")] = np.arange(n)
     open_ = np.ones(n + 1, bool)
     open_[[0, n]] = False
     lows, highs = np.array([0]), np.array([n])
