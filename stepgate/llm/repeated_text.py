@@ -10,15 +10,21 @@ There each block of text gets a Burrows-Wheeler transform. Breadth-first backwar
 extension of its intervals finds the common prefixes of neighbouring suffixes by
 increasing length and stops at the given length: the neighbours that are still
 undecided then share that many bytes, so these strings repeat.
+
+Strings of an anchor that is too common for one block are dealt over all partitions
+instead. Each block there reduces its windows to distinct digests, and windows of
+different blocks meet by digest, so no anchor and no window has to fit one task.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepgate.llm.hashing import prefix_hash, range_hash
@@ -27,7 +33,7 @@ from stepgate.session import materialize
 
 #: Bytes of the short runs whose hashes pick the anchors.
 SEED = 20
-#: Bytes of text that share one transform; strings of one anchor stay together.
+#: Bytes of text that are judged together. Anchors whose strings may exceed it are crowded.
 BLOCK_BYTES = 1 << 20
 
 
@@ -158,36 +164,67 @@ def _candidates(texts: DataFrame, size: int, length: int) -> DataFrame:
     return texts.mapInArrow(cut, "anchor long, key long, start long, string binary")
 
 
-def _repeats(candidates: DataFrame, length: int) -> DataFrame:
-    """Byte ranges covered by strings that repeat, from candidates sorted by anchor."""
+def _dealt(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Brings the strings of each anchor together, but spreads those of crowded anchors."""
+    marked = candidates.join(F.broadcast(crowded.select("anchor", F.lit(True).alias("spread"))), "anchor", "left")
+    marked = marked.select(F.col("spread").isNotNull().alias("spread"), "anchor", "key", "start", "string")
+    deal = F.when(F.col("spread"), F.xxhash64("key", "start")).otherwise(0)
+    return marked.repartition("anchor", deal).sortWithinPartitions("spread", "anchor")
+
+
+def _window_rows(rows: list[tuple], length: int) -> list[tuple]:
+    """Ranges of the windows that repeat among ``rows``, without a digest; then each
+    distinct window by its digest, with its range if it occurs once here."""
+    copies = Counter(r[4] for r in rows)
+    windows = {s: [blake2b(s[k : k + length], digest_size=16).digest() for k in range(len(s) - length + 1)] for s in copies}
+    counts: Counter[bytes] = Counter()
+    for s, n in copies.items():
+        for w in windows[s]:
+            counts[w] += n
+    hits = {s: np.flatnonzero([counts[w] > 1 for w in own]) for s, own in windows.items()}
+    out: list[tuple] = [(None, None, None, w) for w, n in counts.items() if n > 1]
+    for _, _, key, start, s in rows:
+        if len(hits[s]):
+            out += [(key, start + int(a), start + int(b) + length, None) for a, b in zip(*_runs(hits[s]), strict=True)]
+        if len(hits[s]) < len(windows[s]):
+            out += [(key, start + k, start + k + length, w) for k, w in enumerate(windows[s]) if counts[w] == 1]
+    return out
+
+
+def _repeats(dealt: DataFrame, length: int, block_bytes: int) -> DataFrame:
+    """Byte ranges covered by strings that repeat, from dealt candidates."""
 
     def judge(rows: list[tuple]) -> pa.RecordBatch:
-        keys, lows, highs = [], [], []
-        for (_, key, start, _), hits in zip(rows, repeated_starts([r[3] for r in rows], length), strict=True):
-            if len(hits):
-                first, last = _runs(hits)
-                keys += [key] * len(first)
-                lows += (first + start).tolist()
-                highs += (last + start + length).tolist()
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lows, pa.int64()), pa.array(highs, pa.int64())], ["key", "low", "high"])
+        if rows[0][0]:
+            found = _window_rows(rows, length)
+        else:
+            found = []
+            for (_, _, key, start, _), hits in zip(rows, repeated_starts([r[4] for r in rows], length), strict=True):
+                if len(hits):
+                    found += [(key, start + int(a), start + int(b) + length, None) for a, b in zip(*_runs(hits), strict=True)]
+        columns = zip(*found, strict=True) if found else [[]] * 4
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["key", "low", "high", "digest"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         held = 0
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held >= BLOCK_BYTES and row[0] != rows[-1][0]:
+                if rows and (row[0] != rows[-1][0] or held >= block_bytes and (row[0] or row[1] != rows[-1][1])):
                     yield judge(rows)
                     rows, held = [], 0
                 rows.append(row)
-                held += len(row[3])
+                held += len(row[4])
         if rows:
             yield judge(rows)
 
-    return candidates.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "key long, low long, high long")
+    found = materialize(dealt.mapInArrow(run, "key long, low long, high long, digest binary"), "repeats")
+    met = found.where("digest is not null").withColumn("n", F.count("*").over(Window.partitionBy("digest")))  # a block has a digest once
+    return found.where("digest is null").select("key", "low", "high").union(met.where("n > 1 and key is not null").select("key", "low", "high"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Removes every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     Texts are UTF-8 bytes, matches stay inside one document and are judged on the
@@ -195,7 +232,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     ``n_bytes``, ``removed`` (maximal byte ranges) and ``kept``, the remaining bytes.
 
     A null text is empty. Rows that repeat id and text are copies of each other
-    like any other equal texts. Other columns are ignored.
+    like any other equal texts. Other columns are ignored. ``block_bytes`` bounds
+    the text that a task judges at once and does not change the result.
     """
     size = (length + SEED + 1) // 2  # so that each string holds an anchor
     plain = docs.select(F.col(id_col).alias("doc"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("key", row_key("doc", "text"))
@@ -206,10 +244,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
 
     found = _anchor_table(plain.where(F.octet_length("text") >= length).select("key", "text"), size).join(others, "key", "left_anti")
     found = materialize(found, "anchors")
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    places = found.join(often, "anchor").groupBy("key").agg(F.collect_set("place").alias("places"))
+    often = materialize(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "often")
+    crowded = often.where(F.col("n") * (2 * length - size) > block_bytes).select("anchor")  # no place adds more bytes
+    rest = found.join(F.broadcast(crowded), "anchor", "left_anti").join(often.select("anchor"), "anchor")
+    places = found.join(F.broadcast(crowded), "anchor").union(rest).groupBy("key").agg(F.collect_set("place").alias("places"))
     suspects = plain.select("key", "text").join(places, "key")
-    ranges = _repeats(_candidates(suspects, size, length), length)
+    ranges = _repeats(_dealt(_candidates(suspects, size, length), crowded), length, block_bytes)
     ranges = ranges.union(equal.select("key", F.lit(0).cast("long"), "n"))
     ranges = materialize(ranges.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("low", "high"))).alias("ranges")), "ranges")
 

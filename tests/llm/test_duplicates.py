@@ -4,10 +4,11 @@ import collections
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from stepgate.llm.components import connected_components
 from stepgate.llm.near_duplicates import near_duplicate_groups
-from stepgate.llm.repeated_text import remove_repeats, repeated_starts
+from stepgate.llm.repeated_text import _dealt, remove_repeats, repeated_starts
 
 
 def _set(text, size):
@@ -67,18 +68,32 @@ def test_repeated_starts_equal_brute_force(length):
         assert [s.tolist() for s in repeated_starts(strings, length)] == expected
 
 
-def test_removed_bytes_equal_brute_force(texts):
+def test_strings_of_a_crowded_anchor_spread(spark):
+    rows = spark.createDataFrame([(a, k, 0, b"s") for a in (1, 2) for k in range(200)], "anchor long, key long, start long, string binary")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        dealt = _dealt(rows, spark.createDataFrame([(1,)], "anchor long")).select("anchor", F.spark_partition_id().alias("task")).distinct()
+        found = {r.anchor: r["count"] for r in dealt.groupBy("anchor").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found[1] > 1 and found[2] == 1
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 3000, 1])
+def test_removed_bytes_equal_brute_force(texts, block_bytes):
     random.seed(5)
     word = lambda n: "".join(random.choices("abcdé ", k=n))
     shared = [word(260), word(199), word(400)]
     rows = [(1, None), (2, ""), (3, "z" * 900), (4, word(150) + shared[0] + word(90)), (5, shared[0] + word(30) + shared[1]), (6, shared[1] + word(300)),
             (7, shared[2]), (8, shared[2]), (8, shared[2]), (9, word(50) + shared[2][100:] + word(5000)), (None, shared[0][:240])]
+    rows += [(k, word(150) + shared[1][:150] + word(k)) for k in range(100, 140)]  # one passage, other surroundings
+    rows += [(k + 100, rows[k - 89][1][60:290] + word(50)) for k in range(100, 110)]
     data = [(i, (t or "").encode()) for i, t in rows]
     counts = collections.Counter(t[k : k + 200] for _, t in data for k in range(len(t) - 199))
     expected = []
     for i, t in data:
         gone = {b for k in range(len(t) - 199) if counts[t[k : k + 200]] > 1 for b in range(k, k + 200)}
         expected.append((str(i), len(t), bytes(b for k, b in enumerate(t) if k not in gone)))
-    found = [(str(r.doc), r.n_bytes, bytes(r.kept)) for r in remove_repeats(texts(rows)).collect()]
+    found = [(str(r.doc), r.n_bytes, bytes(r.kept)) for r in remove_repeats(texts(rows), block_bytes=block_bytes).collect()]
     assert sorted(found) == sorted(expected)
     assert remove_repeats(texts([])).collect() == []
