@@ -29,8 +29,14 @@ CONTAMINATED_SHARE = 20
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents with a main language; those without letters go."""
-    found = language_of(F.col("text"), fit_tagger(docs))
+    """Keeps documents with a main language; those without letters go.
+
+    If no document is labelled, no language is known and all texts with letters stay.
+    """
+    tagger = fit_tagger(docs)
+    if tagger is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_of(F.col("text"), tagger)
     kept = docs.withColumn("__language", found).where(F.col("__language.lang") != UNDETERMINED)
     return kept.where(F.col("__language.score") >= LEAST_LANGUAGE_SHARE).drop("__language")
 
