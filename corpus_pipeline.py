@@ -22,14 +22,13 @@ from stepgate.llm.personal_data import personal_spans, redact
 from stepgate.llm.rows import row_key
 from stepgate.session import materialize, table_path
 
-#: Share of a document's words that its main language must have.
-LEAST_LANGUAGE_SHARE = 0.4
 #: A document is contaminated if one in so many of its words repeats a benchmark item.
 CONTAMINATED_SHARE = 20
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps documents with a main language; those without letters go.
+    """Keeps documents with a main language, however small its share: texts that
+    switch evenly between languages stay, those without letters go.
 
     If no document is labelled, no language is known and all texts with letters stay.
     """
@@ -37,8 +36,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     if tagger is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_of(F.col("text"), tagger)
-    kept = docs.withColumn("__language", found).where(F.col("__language.lang") != UNDETERMINED)
-    return kept.where(F.col("__language.score") >= LEAST_LANGUAGE_SHARE).drop("__language")
+    return docs.withColumn("__language", found).where(F.col("__language.lang") != UNDETERMINED).drop("__language")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
