@@ -35,9 +35,10 @@ from stepgate.session import materialize
 #: Minima per document, and how many of them make a band. At a similarity of
 #: 0.8 two documents miss each other in all 32 bands once in 20 million pairs.
 HASHES, BAND_ROWS = 128, 4
-#: Estimates this far below the threshold (four standard errors of 128 minima)
-#: still go to the exact comparison.
-MARGIN = 0.14
+#: Estimates this far below the threshold (over five standard errors of 128 minima)
+#: still go to the exact comparison. At a similarity of 0.8 that misses one in 13
+#: million pairs; bands and estimates together miss about one in 8 million.
+MARGIN = 0.2
 #: Rounds of stars before the search between groups. They only make that search
 #: short; the groups found do not depend on their number.
 ROUNDS = 4

@@ -3,11 +3,13 @@
 import collections
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from stepgate.llm.components import connected_components
-from stepgate.llm.near_duplicates import near_duplicate_groups
+from stepgate.llm.near_duplicates import _linked, near_duplicate_groups
 from stepgate.llm.repeated_text import _dealt, remove_repeats, repeated_starts
 
 
@@ -52,6 +54,14 @@ def test_groups_equal_brute_force_on_chains_of_edits(texts):
     assert found == _groups(rows, 4)
 
 
+def test_pairs_with_a_low_estimate_are_compared_in_full():
+    minima = np.zeros((2, 128), "<u4")
+    minima[1, 80:] = 1  # 80 of 128 agree, though the sets share 8 of 10 members
+    sets = [np.arange(9, dtype=np.int64), np.arange(1, 10, dtype=np.int64)]
+    rows = pd.DataFrame({"minima": [m.tobytes() for m in minima], "label": [1, 2], "band": 0, "query": [True, False], "shingles": sets})
+    assert _linked(rows, [], 80).to_numpy().tolist() == [[1, 2]]
+
+
 def test_repeated_and_missing_rows(texts):
     assert near_duplicate_groups(texts([])).collect() == []
     rows = near_duplicate_groups(texts([(1, "a b"), (1, "a b"), (2, "c")])).collect()
