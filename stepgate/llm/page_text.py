@@ -39,23 +39,35 @@ ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 WINDOW, SURGE = 3, 80
 
 
-def _beside(tag: str, attributes: str) -> bool:
-    if tag in BESIDE:
-        return True
-    for name, value in ATTRIBUTE.findall(attributes):
-        parts = re.split(r"[^a-z]+", value.lower())
-        if tag not in ("body", "html", "article", "main") and not (ROLES if name.lower() == "role" else LABELS).isdisjoint(parts):
-            return True
-    return False
-
-
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """One entry per block: its text (empty beside the main text), the characters
-    of it in links, and whether the page marks it as main text."""
+#: How firmly an element stands beside the main text: main text may start inside a
+#: labelled wrapper or a form, but not inside a menu or footer.
+WRAPPED, BESIDE_ALL = 1, 2
+
+
+def _beside(tag: str, attributes: str, forms: bool) -> int:
+    if tag in BESIDE and tag != "form":
+        return BESIDE_ALL
+    found = WRAPPED if tag == "form" and not forms else 0
+    if tag not in ("body", "html"):
+        for name, value in ATTRIBUTE.findall(attributes):
+            names = set(value.strip("\"'").lower().split())
+            if name.lower() != "role":
+                found = max(found, WRAPPED * (not LABELS.isdisjoint(names)))
+            elif not (ROLES - {"form"}).isdisjoint(names):
+                found = BESIDE_ALL
+            elif "form" in names and not forms:
+                found = max(found, WRAPPED)
+    return found
+
+
+def page_lines(page: str, forms: bool = False) -> list[tuple[str, int, bool]]:
+    """One entry per block that is not beside the main text: its text, the characters
+    of it in links, and whether the page marks it as main text.
+    ``forms`` says that forms are not beside the main text."""
     lines: list[tuple[str, int, bool]] = []
     words: list[str] = []
     linked, at = 0, 0
-    open_tags: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, beside, main
+    open_tags: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, beside, main
 
     def end_line() -> None:
         nonlocal linked
@@ -97,8 +109,15 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
                 at = stop.end() if stop else len(page)
             elif tag not in VOID:
                 attributes = found[3] or found[6] or ""
-                beside = open_tags[-1][1] or _beside(tag, attributes)
-                open_tags.append((tag, beside, open_tags[-1][2] or tag in ("article", "main")))
+                _, around, main = open_tags[-1]
+                beside = _beside(tag, attributes, forms)
+                if tag not in ("article", "main"):
+                    beside = max(beside, around)
+                elif around == BESIDE_ALL or around and (main or beside):  # such as a comment
+                    beside = around
+                elif beside == WRAPPED:
+                    beside = 0
+                open_tags.append((tag, beside, main or tag in ("article", "main") and not beside))
     end_line()
     return lines
 
@@ -106,6 +125,10 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The main text of a page, one line per block."""
     lines = page_lines(page or "")
+    if re.search(r"<form|role\s*=\s*.?form", page or "", re.I):
+        whole = page_lines(page, forms=True)
+        if 2 * sum(len(t) for t, _, _ in lines) < sum(len(t) for t, _, _ in whole):  # the form is around the page
+            lines = whole
     marked = any(main for _, _, main in lines)
     sizes = np.array([len(t) if (main or not marked) and 2 * linked <= len(t) + marked * len(t) * 9 else 0 for t, linked, main in lines])
     if not sizes.any():

@@ -108,3 +108,12 @@ def test_main_text_of_pages(spark):
     assert main_text("<nav>a</nav><article><h1>T</h1>x <b>y</b>\n z<script>'<p>'</script><aside>no</aside><p>end</article>out") == "T\nx y z\nend"
     table = spark.createDataFrame([(1, None, "old"), (2, "", "old"), (3, "<p>a<br>b", "old"), (3, "<p>a<br>b", "old")], "page_id int, html string, text string")
     assert [r.text for r in extract_pages(table).orderBy("page_id").collect()] == ["", "", "a b", "a b"]
+
+
+@pytest.mark.parametrize("wrapper", ["div class='content-sidebar-wrap'", "div class='has-sidebar no-comments'", "div class='sidebar'", "form id=f"])
+def test_wrappers_do_not_empty_a_page(wrapper):
+    tag = wrapper.split()[0]
+    page = f"<{wrapper}><nav>n</nav><article><p>Main text.</p><div class=comments><article>c</article></div></article></{tag}>"
+    assert main_text(page) == "Main text."
+    if wrapper != "div class='sidebar'":
+        assert main_text(page.replace("article", "div")) == "Main text."
