@@ -1,9 +1,10 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block of a page is one line. Lines in menus,
-headers, footers, forms and the like have no text. Text lengths are summed over a
-sliding window of lines: the main text starts where the sum surges and ends where
-it dives, and all lines between are kept, short ones too.
+headers, footers, forms and the like are left out. Text lengths are summed over a
+sliding window of lines: the main text starts where the sum first surges and ends
+where it last dives, and all lines between are kept, short and linked ones too.
+Where a page marks its main text, only marked lines add to the sums.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ LABELS = frozenset(
 #: Elements that end when one of the same kind starts.
 CLOSES = frozenset("p li dt dd tr td th option".split())
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-#: Lines in a window, and characters in it that make a surge on pages that do not
-#: mark their main text.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Lines in a window, and characters in it that make a surge.
 WINDOW, SURGE = 3, 80
 
 
@@ -62,7 +63,7 @@ def _beside(tag: str, attributes: str, forms: bool) -> int:
 
 def page_lines(page: str, forms: bool = False) -> list[tuple[str, int, bool]]:
     """One entry per block that is not beside the main text: its text, the characters
-    of it in links, and whether the page marks it as main text.
+    of it in links (none in headings), and whether the page marks it as main text.
     ``forms`` says that forms are not beside the main text."""
     lines: list[tuple[str, int, bool]] = []
     words: list[str] = []
@@ -83,15 +84,15 @@ def page_lines(page: str, forms: bool = False) -> list[tuple[str, int, bool]]:
         if not tag:
             if found[0][:2] not in ("<!", "<?") and not open_tags[-1][1]:
                 words.append(found[0])
-                linked += len(found[0]) * any(t[0] == "a" for t in open_tags[-3:])
+                near = {t[0] for t in open_tags[-4:]}
+                linked += len(found[0]) * ("a" in near and HEADINGS.isdisjoint(near))
         elif found[1] or found[4]:
             if any(t[0] == tag for t in open_tags):
                 if tag not in INLINE:
                     end_line()
                 while open_tags[-1][0] != tag:
                     open_tags.pop()
-                if open_tags.pop()[1] and not open_tags[-1][1]:
-                    lines += [("", 0, False)] * WINDOW
+                open_tags.pop()
         else:
             if tag == "br":
                 words.append(" ")
@@ -130,20 +131,15 @@ def main_text(page: str | None) -> str:
         if 2 * sum(len(t) for t, _, _ in lines) < sum(len(t) for t, _, _ in whole):  # the form is around the page
             lines = whole
     marked = any(main for _, _, main in lines)
-    sizes = np.array([len(t) if (main or not marked) and 2 * linked <= len(t) + marked * len(t) * 9 else 0 for t, linked, main in lines])
+    sizes = np.array([SURGE * main if marked else max(len(t) - linked, 0) for t, linked, main in lines])
     if not sizes.any():
         return ""
     sums = np.convolve(sizes, np.ones(WINDOW, int))  # sums[i] ends at line i
-    surge = 1 if marked else min(SURGE, int(sums.max()))
-    kept, run = [], []
-    for k, (text, _, _) in enumerate([*lines, ("", 0, False)]):
-        if text and sizes[k]:
-            run.append(k)
-        elif run and not sums[k : k + WINDOW + 1].all() or k == len(lines):  # the sum dives to nothing
-            if run and max(sums[run[0] : run[-1] + WINDOW]) >= surge:
-                kept += run
-            run = []
-    return "\n".join(lines[k][0] for k in kept)
+    surges = np.flatnonzero(sums >= min(SURGE, sums.max()))
+    filled = np.flatnonzero(sizes)
+    start = filled[filled > surges[0] - WINDOW][0]
+    end = filled[filled <= surges[-1]][-1]
+    return "\n".join(text for text, _, _ in lines[start : end + 1])
 
 
 def extract_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -117,3 +117,10 @@ def test_wrappers_do_not_empty_a_page(wrapper):
     assert main_text(page) == "Main text."
     if wrapper != "div class='sidebar'":
         assert main_text(page.replace("article", "div")) == "Main text."
+
+
+def test_short_and_linked_blocks_between_start_and_end_stay():
+    body = "Real words of a paragraph. " * 5
+    advert = "<div class=ad>Buy</div>"
+    page = f"<h1><a href=x>Title</a></h1>{advert}<p>{body}</p>{advert}<p><a href=y>A linked paragraph</a></p><p>Short.</p><p>{body}</p>{advert}<p>The end.</p>"
+    assert main_text(page) == f"Title\n{body.strip()}\nA linked paragraph\nShort.\n{body.strip()}\nThe end."
