@@ -11,13 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepgate.llm.conversation_repair import AUDIT_COUNTS, repair_conversations
 from stepgate.llm.decontamination import benchmark_overlap
 from stepgate.llm.language import fit_tagger, language_of
 from stepgate.llm.near_duplicates import near_duplicate_groups
 from stepgate.llm.nearest import highest_products, whole_vectors
+from stepgate.llm.ordered import in_order, joined_digests
 from stepgate.llm.packing import pack_documents
 from stepgate.llm.page_text import extract_pages
 from stepgate.llm.personal_data import KINDS, personal_spans, span_lists
+from stepgate.llm.prefix_trie import PIECE, conversation_trie
 from stepgate.llm.repeated_text import remove_repeats
 from stepgate.llm.rows import row_key
 from stepgate.session import table_path
@@ -102,3 +105,31 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("doc").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def prefix_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix trie of conversations, with a digest of the ids that end at each node.
+
+    Ids of large groups are joined in pieces first, so the digest reads few rows.
+    """
+    nodes, ends = conversation_trie(turns, conversations)
+    ids = F.transform(F.sort_array(F.collect_list("ended")), lambda c: c.cast("string"))
+    pieces = ends.groupBy("conv", "depth", F.expr(f"ended div {PIECE}").alias("piece")).agg(F.concat_ws(",", ids).alias("ids"))
+    digests = joined_digests(in_order(pieces, ["conv", "depth"], ["piece"]), ["conv", "depth"], "ids", ",")
+    own = F.sha2(F.when(F.col("n_ends") == 1, F.col("conv").cast("string")).otherwise(""), 256)
+    shared = nodes.where("n_convs > 1").join(digests, ["conv", "depth"], "left").select(*nodes.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+    return nodes.where("n_convs = 1").withColumn("ends_sha256", own).union(shared).select(
+        F.col("conv").alias("conv_id"), "depth", F.col("parent_conv").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), "ends_sha256",
+    )
+
+
+def conversation_audits(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns of every listed conversation."""
+    audits, repaired = repair_conversations(turns)
+    lines = repaired.select("conv", F.concat_ws(":", "role", "text").alias("line"))
+    found = audits.join(joined_digests(lines, ["conv"], "line", "\n"), "conv", "left")
+    return conversations.join(found.withColumnRenamed("conv", "conv_id"), "conv_id", "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in AUDIT_COUNTS],
+        F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
