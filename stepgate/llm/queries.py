@@ -23,6 +23,7 @@ from stepgate.llm.personal_data import KINDS, personal_spans, span_lists
 from stepgate.llm.prefix_trie import PIECE, conversation_trie
 from stepgate.llm.repeated_text import remove_repeats
 from stepgate.llm.rows import row_key
+from stepgate.llm.toxicity import fit_scorer, toxicity_of
 from stepgate.session import table_path
 
 
@@ -133,3 +134,12 @@ def conversation_audits(turns: DataFrame, conversations: DataFrame) -> DataFrame
         "conv_id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in AUDIT_COUNTS],
         F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
     )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is held out of the fit."""
+    docs, labels = (spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scorer = fit_scorer(docs.where(~held_out).select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(F.col("text"), scorer).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
