@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stepgate.session import materialize
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def written_links(edges: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+    """Writes an edge list out; also its size and a checksum, taken while writing."""
+    seen = Observation()
+    mark = F.bit_xor(F.xxhash64(*edges.columns))
+    written = materialize(edges.observe(seen, F.count("*").alias("n"), F.coalesce(mark, F.lit(0)).alias("mark")), "links")
+    return written, (seen.get["n"], seen.get["mark"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,14 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A large star links each node's larger neighbours to its smallest one, a
     small star links a node and its smaller neighbours to the smallest of them.
-    Each step moves one row per edge, so a node with very many links never
-    meets them all in one task, and the edge list shrinks towards one star per
-    component. Every round is written out, which cuts the lineage.
+    Each step moves one row per edge and the edge list shrinks towards one star
+    per component. The smallest neighbour is found by partial aggregates; the
+    join that hands it out meets all links of a node in one task. Every round is written out, which cuts the lineage.
     """
     a, b = edges.columns
     edges = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), (F.col(a) != F.col(b)).alias("link"))
-    edges = materialize(edges.where("link").select("a", "b").distinct(), "links")
-    state = _state(edges)
+    edges, state = written_links(edges.where("link").select("a", "b").distinct())
     while state[0]:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
@@ -41,8 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("a != b")
             .distinct()
         )
-        edges = materialize(small, "links")
-        before, state = state, _state(edges)
+        before = state
+        edges, state = written_links(small)
         if state == before:
             break
     roots = edges.select("b", "b").distinct()

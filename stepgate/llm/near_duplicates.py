@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepgate.llm.components import connected_components
+from stepgate.llm.components import connected_components, written_links
 from stepgate.llm.hashing import shingles
 from stepgate.session import materialize
 
@@ -41,7 +41,7 @@ HASHES, BAND_ROWS = 128, 4
 MARGIN = 0.2
 #: Rounds of stars before the search between groups. They only make that search
 #: short; the groups found do not depend on their number.
-ROUNDS = 4
+ROUNDS = 2
 #: Members of one bucket that meet as one side of a block.
 BLOCK = 256
 
@@ -244,6 +244,9 @@ def near_duplicate_groups(
             links = _confirm(_proposals(members, turn), sets, percent).select("label_a", "label_b")
         else:
             links = _across(members, sets.join(unique.select("doc", "minima"), "doc"), percent)
+        links, (found, _) = written_links(links)
+        if not found:
+            continue
         moved = connected_components(links).select(F.col("node").alias("label"), "component")
         labels = materialize(labels.join(moved, "label", "left").select("doc", F.coalesce("component", "label").alias("label")), "labels")
 

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from stepgate.session import materialize
+
 #: Letters of one triple lie within so many characters; a gap costs this factor.
 SPAN, DECAY = 5, 0.6
 #: Characters with a code of their own; all others only widen gaps.
@@ -193,8 +195,9 @@ def fit_scorer(labelled: DataFrame, text_col: str = "text", label_col: str = "to
     counts = rows.select("toxic", F.explode(distinct_strings("text")).alias("string")).groupBy("string").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
     )
-    common = [counts.orderBy(F.desc(c), F.desc(d), "string").limit(words // 2) for c, d in (("toxic", "clean"), ("clean", "toxic"))]
-    seen = common[0].union(common[1]).distinct().toPandas().sort_values("string")
+    counts = materialize(counts, "words")
+    frequent = [F.col(side) >= _least_count(counts, side, words // 2) for side in ("toxic", "clean")]
+    seen = counts.where(frequent[0] | frequent[1]).toPandas().sort_values("string")
     scorer = _fit_strings(seen, n[1], n[0], landmarks)
 
     share = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, texts / sum(n.values())))
@@ -202,6 +205,18 @@ def fit_scorer(labelled: DataFrame, text_col: str = "text", label_col: str = "to
     return scorer._replace(text_weights=_logistic(np.stack(sample["f"]), sample["toxic"].to_numpy()))
 
 
+def _least_count(counts: DataFrame, side: str, most: int) -> int:
+    """The smallest count that no more than ``most`` words reach on one side."""
+    reached, least = 0, 10_001
+    levels = counts.groupBy(F.least(side, F.lit(10_000)).alias("level")).agg(F.count("*").alias("n"))
+    for level, n in levels.orderBy(F.desc("level")).collect():
+        reached += n
+        if reached > most:
+            break
+        least = level
+    return least
+
+
 def _features(scorer: Scorer) -> Callable[[Column], Column]:
     @pandas_udf("array<double>")
     def features(text: pd.Series) -> pd.Series:
