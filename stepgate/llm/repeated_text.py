@@ -61,29 +61,41 @@ def undecided_neighbours(strings: list[bytes], length: int) -> tuple[np.ndarray,
     sizes = np.array([len(s) + 1 for s in strings])
     text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + len(strings)
     text[np.cumsum(sizes) - 1] = np.arange(len(strings))  # every end is a symbol of its own
-    n, rank, reach = len(text), text, 1
-    order = np.argsort(rank)
+    n, symbols = len(text), len(strings) + 257
+    reach = int(62 / np.log2(symbols))  # so many symbols fit one number
+    key = np.zeros(n, np.int64)
+    for k in range(reach):
+        key *= symbols
+        key[: max(n - k, 0)] += text[k:] + 1
+    order = np.argsort(key)
     while reach < length:
-        key = rank * (n + len(strings) + 256)
-        key[: max(n - reach, 0)] += rank[reach:] + 1
-        order = np.argsort(key)
         rank = np.empty(n, np.int64)
         rank[order] = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
+        key = rank * (n + 1)
+        key[: max(n - reach, 0)] += rank[reach:] + 1
+        order = np.argsort(key)
         reach *= 2
 
     before = text[order - 1]  # the Burrows-Wheeler transform
     back = np.empty(n, np.int64)  # where the suffix that starts one symbol earlier stands
     small = before.astype(np.uint16) if before.max() < 1 << 16 else before  # sorted much faster
     back[np.argsort(small, kind="stable")] = np.arange(n)
+    first, owner, marked = text[order], np.empty(n, np.int32), np.zeros(n, bool)
     open_ = np.ones(n + 1, bool)
     open_[[0, n]] = False
     lows, highs = np.array([0]), np.array([n])
     for _ in range(length):
         widths = highs - lows
-        interval = np.repeat(np.arange(len(lows)), widths)
-        rows = np.arange(widths.sum()) + np.repeat(lows - np.cumsum(widths) + widths, widths)
-        earlier = np.argsort(back[rows])
-        interval, symbol, place = interval[earlier], before[rows[earlier]], back[rows[earlier]]
+        interval = np.repeat(np.arange(len(lows), dtype=np.int32), widths)
+        place = back[np.arange(len(interval)) + np.repeat(lows - np.cumsum(widths) + widths, widths)]
+        if len(place) > n // 16:  # places are distinct: marking them sorts them
+            owner[place], marked[place] = interval, True
+            place = np.flatnonzero(marked)
+            interval, marked[place] = owner[place], False
+        else:
+            earlier = np.argsort(place)
+            interval, place = interval[earlier], place[earlier]
+        symbol = first[place]
         cut = np.flatnonzero((np.diff(interval) != 0) | (np.diff(symbol) != 0)) + 1
         lows, highs = place[np.concatenate([[0], cut])], place[np.append(cut, len(place)) - 1] + 1
         new = open_[highs]
@@ -166,7 +178,7 @@ def _candidates(texts: DataFrame, size: int, length: int) -> DataFrame:
 
 def _dealt(candidates: DataFrame, crowded: DataFrame) -> DataFrame:
     """Brings the strings of each anchor together, but spreads those of crowded anchors."""
-    marked = candidates.join(F.broadcast(crowded.select("anchor", F.lit(True).alias("spread"))), "anchor", "left")
+    marked = candidates.join(crowded.select("anchor", F.lit(True).alias("spread")), "anchor", "left")
     marked = marked.select(F.col("spread").isNotNull().alias("spread"), "anchor", "key", "start", "string")
     deal = F.when(F.col("spread"), F.xxhash64("key", "start")).otherwise(0)
     return marked.repartition("anchor", deal).sortWithinPartitions("spread", "anchor")
@@ -246,8 +258,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     found = materialize(found, "anchors")
     often = materialize(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "often")
     crowded = often.where(F.col("n") * (2 * length - size) > block_bytes).select("anchor")  # no place adds more bytes
-    rest = found.join(F.broadcast(crowded), "anchor", "left_anti").join(often.select("anchor"), "anchor")
-    places = found.join(F.broadcast(crowded), "anchor").union(rest).groupBy("key").agg(F.collect_set("place").alias("places"))
+    rest = found.join(crowded, "anchor", "left_anti").join(often.select("anchor"), "anchor")
+    places = found.join(crowded, "anchor").union(rest).groupBy("key").agg(F.collect_set("place").alias("places"))
     suspects = plain.select("key", "text").join(places, "key")
     ranges = _repeats(_dealt(_candidates(suspects, size, length), crowded), length, block_bytes)
     ranges = ranges.union(equal.select("key", F.lit(0).cast("long"), "n"))
