@@ -17,50 +17,25 @@ from stepgate.session import job_folder, table_path
 from stepgate.sinks import results as sinks
 from stepgate.sources import frames as fr
 from stepgate.sources.tables import read_runs
-from stepgate.streaming import jobs as sj
 from stepgate.streaming.jobs import StreamRun
+from stepgate.streaming.start import JOBS, run_stream
 
 
-def _grid_source(run: StreamRun, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return run.frames(table_path(data_dir, "grid_frames"), max_files_per_trigger)
-
-
-def _quarantine(run: StreamRun, data_dir: str, kind: str = "grid", source: str | None = None):
-    raw = fr.read_frames(run.spark, source or table_path(data_dir, f"{kind}_frames"), streaming=True)
-    rejects = fr.grid_rejects(raw) if kind == "grid" else fr.particle_rejects(raw)
-    return run.start(rejects, "rejects")
-
-
-def run_gated(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    levels=("rank", "step"),
-    with_counts: bool = False,
-    path: str = "frames",
-    max_files_per_trigger: int | None = None,
-    folder: str | None = None,
-    source: str | None = None,
-    end_input: bool = True,
-) -> StreamRun:
+def run_gated(spark: SparkSession, data_dir: str, name: str, source: str | None = None, folder: str | None = None, **options) -> StreamRun:
     """Runs the count-gated grid stream over what its source holds.
 
     ``source`` defaults to the data folder's ``grid_frames`` table; a folder
     that keeps receiving files works too. With the same ``folder`` a later
-    call resumes from the checkpoints; ``end_input`` closes every open group
-    once the input is final.
+    call resumes from the checkpoints. ``options`` go to ``run_stream``.
     """
-    run = StreamRun(spark, folder or job_folder(spark, name))
-    runs = read_runs(spark, data_dir)
-    frames_path = source or table_path(data_dir, "grid_frames")
-    partials = sj.grid_partials(run.frames(frames_path, max_files_per_trigger), runs, path)
-    gated = sj.gated_grid(partials, levels, with_counts)
-    run.run([run.start(gated, "groups"), _quarantine(run, data_dir, source=frames_path)])
-    if end_input:
-        run.end_input()
-        run.run([run.start(gated, "groups")])
-    run.write_metrics()
-    return run
+    source = source or table_path(data_dir, "grid_frames")
+    return run_stream(spark, "groups", [source], folder or job_folder(spark, name), read_runs(spark, data_dir), **options)
+
+
+def _run(spark: SparkSession, data_dir: str, job: str, name: str, **options) -> StreamRun:
+    """Runs another job over the table of its frames."""
+    table = table_path(data_dir, f"{JOBS[job][0]}_frames")
+    return run_stream(spark, job, [table], job_folder(spark, name), read_runs(spark, data_dir), **options)
 
 
 def _results(run: StreamRun) -> DataFrame:
@@ -83,15 +58,7 @@ def _bins(df: DataFrame, *keys: str) -> DataFrame:
 
 def frame_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-frame cell mean of every valid grid frame as it arrives."""
-    run = StreamRun(spark, job_folder(spark, "frame-mean-stream"))
-    frames = fr.read_frames(spark, table_path(data_dir, "grid_frames"), streaming=True)
-    summ = fr.summarize_grid(frames.select("run_id", "received_at", "frame"))
-    means = summ.select(
-        "run_id", "rank", "step", "received_at", "n", "total", (F.col("total") / F.col("n")).alias("mean")
-    )
-    run.run([run.start(means, "means"), _quarantine(run, data_dir)])
-    run.write_metrics()
-    return run.read("means").select("run_id", "rank", "step", "received_at", "n", "total", "mean")
+    return _run(spark, data_dir, "frame means", "frame-mean-stream").read("means").select("run_id", "rank", "step", "received_at", "n", "total", "mean")
 
 
 def frame_mean_result_frames_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +73,7 @@ def frame_mean_result_frames_stream(spark: SparkSession, data_dir: str) -> DataF
 
 def grid_frames_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously decodes grid frames into a typed tile table, with a quarantine."""
-    run = StreamRun(spark, job_folder(spark, "grid-ingest"))
-    frames = fr.read_frames(spark, table_path(data_dir, "grid_frames"), streaming=True)
-    run.run([run.start(fr.decode_grid(frames), "tiles"), _quarantine(run, data_dir)])
-    run.write_metrics()
-    return run.read("tiles").select("run_id", "source", "received_at", "rank", "step", "values")
+    return _run(spark, data_dir, "tiles", "grid-ingest").read("tiles").select("run_id", "source", "received_at", "rank", "step", "values")
 
 
 # ---------------------------------------------------------------------------
@@ -177,28 +140,18 @@ def expired_groups_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def current_totals(run: StreamRun) -> DataFrame:
+    """The latest totals of each tile attempt that a running-totals job wrote."""
+    return latest_by_key(run.read("totals"), ["run_id", "rank", "step", "first_at"]).where("n > 0")
+
+
 def running_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count, sum and bin counts per tile attempt, upserted by key.
 
-    Each micro-batch writes the new totals of the attempts it touched under
-    its batch id (rewriting that batch on replay); the table's current value
-    of a key is its row from the latest batch.
+    Each micro-batch writes the new totals of the attempts it touched; the current
+    value of a key is its row from the latest batch, none if another attempt took it in.
     """
-    run = StreamRun(spark, job_folder(spark, "running-totals-stream"))
-    runs = read_runs(spark, data_dir)
-    partials = sj.grid_partials(_grid_source(run, data_dir), runs, gated=False)
-    updates = sj.running_grid_totals(partials).filter(F.col("kind") == "update")
-    target = run.output("totals")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.select("run_id", "rank", "step", "first_at", "n", "total", "counts").write.mode("overwrite").parquet(
-            f"{target}/batch_id={batch_id}"
-        )
-
-    run.run([run.start(updates, "totals", foreach_batch=upsert)])
-    run.end_input()
-    run.run([run.start(updates, "totals", foreach_batch=upsert)])
-    return latest_by_key(spark.read.parquet(target), ["run_id", "rank", "step", "first_at"])
+    return current_totals(_run(spark, data_dir, "running totals", "running-totals-stream"))
 
 
 def latest_by_key(versions: DataFrame, keys) -> DataFrame:
@@ -214,7 +167,13 @@ def latest_by_key(versions: DataFrame, keys) -> DataFrame:
 
 
 def backlog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backlog per run and second while batch and broker log lines arrive.
+    """Backlog per run and second while batch and broker log lines arrive."""
+    lines = [table_path(data_dir, f"{log}_log_lines") for log in ("batch", "broker")]
+    return run_backlog(spark, *lines, read_runs(spark, data_dir), job_folder(spark, "backlog-stream"))
+
+
+def run_backlog(spark: SparkSession, batch_lines: str, broker_lines: str, runs: DataFrame, folder: str) -> DataFrame:
+    """Takes in what two sources of log lines hold; the same folder resumes the job.
 
     Each micro-batch stages its new lines (rewritten on replay), recomputes
     the backlog of the runs those lines belong to from all their staged
@@ -225,13 +184,12 @@ def backlog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from stepgate.sources.logs import run_of
     from stepgate.sources.tables import read_log_lines
 
-    run = StreamRun(spark, job_folder(spark, "backlog-stream"))
-    runs = read_runs(spark, data_dir)
+    run = StreamRun(spark, folder)
     lines = (
-        read_log_lines(spark, table_path(data_dir, "batch_log_lines"), streaming=True)
+        read_log_lines(spark, batch_lines, streaming=True)
         .withColumn("log", F.lit("batch"))
         .unionByName(
-            read_log_lines(spark, table_path(data_dir, "broker_log_lines"), streaming=True).withColumn(
+            read_log_lines(spark, broker_lines, streaming=True).withColumn(
                 "log", F.lit("broker")
             )
         )
@@ -254,42 +212,20 @@ def backlog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # Particle streams
 
 
-def _particle_source(run: StreamRun, data_dir: str) -> DataFrame:
-    return run.frames(table_path(data_dir, "particle_frames"))
-
-
 def particle_frames_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decodes particle frames of all brokers into one typed atom table; also
     emits one (rank, step, species) result frame per atom."""
-    run = StreamRun(spark, job_folder(spark, "particle-frames-stream"))
-    frames = fr.read_frames(spark, table_path(data_dir, "particle_frames"), streaming=True)
-    atoms = fr.decode_atoms(frames.select("run_id", "received_at", "frame"))
-    species = sinks.encode_means(atoms, value="species")
-    run.run([run.start(atoms, "atoms"), run.start(species, "result_frames"), _quarantine(run, data_dir, "particle")])
-    run.write_metrics()
+    run = _run(spark, data_dir, "atoms", "particle-frames-stream")
+    sinks.encode_means(run.read("atoms"), value="species").write.mode("error").parquet(run.output("result_frames"))
     return run.read("atoms").select(
         "run_id", "received_at", "step", "gid", "rank", "n_local", "n_global", "species",
         "r1", "r2", "r3", "p1", "p2", "p3", "f1", "f2", "f3", "u",
     )
 
 
-def _run_particle_steps(spark, data_dir, name, with_counts):
-    run = StreamRun(spark, job_folder(spark, name))
-    partials = sj.particle_partials(_particle_source(run, data_dir))
-    per_frame = partials.filter(F.col("n_local") > 0).select(
-        "run_id", "step", "rank", "n", "sums", "counts"
-    )
-    steps = sj.gated_particle_steps(partials, with_counts)
-    run.run([run.start(per_frame, "frames"), run.start(steps, "steps"), _quarantine(run, data_dir, "particle")])
-    run.end_input()
-    run.run([run.start(steps, "steps")])
-    run.write_metrics()
-    return run
-
-
 def particle_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-frame mean positions, and each step's centroid once all n_global atoms are in."""
-    run = _run_particle_steps(spark, data_dir, "particle-mean-stream", with_counts=False)
+    run = _run(spark, data_dir, "particle steps", "particle-mean-stream")
 
     def means(df):
         return [(F.col("sums")[i] / F.col("n")).alias(f"mean_r{i + 1}") for i in range(3)]
@@ -303,7 +239,7 @@ def particle_mean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def particle_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bins of r1 per frame, and per step once all n_global atoms are in."""
-    run = _run_particle_steps(spark, data_dir, "particle-histogram-stream", with_counts=True)
+    run = _run(spark, data_dir, "particle steps", "particle-histogram-stream", with_counts=True)
     frames = run.read("frames").withColumn("expected", F.col("n"))
     steps = run.read("steps").filter(F.col("kind") == "result")
 
@@ -321,15 +257,8 @@ def particle_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def particle_displacement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-step displacement statistics, released once every atom is paired."""
-    run = StreamRun(spark, job_folder(spark, "particle-displacement-stream"))
-    frames = _particle_source(run, data_dir)
-    atoms = fr.decode_atoms(frames.select("run_id", "received_at", "frame"))
-    paired = sj.paired_displacement(atoms)
-    run.run([run.start(paired, "steps"), _quarantine(run, data_dir, "particle")])
-    run.end_input()
-    run.run([run.start(paired, "steps")])
-    run.write_metrics()
-    return run.read("steps").select("run_id", "step", "n", "lag_product_r1", "lag_product_r2", "lag_product_r3", "msd")
+    steps = _run(spark, data_dir, "displacement", "particle-displacement-stream").read("steps")
+    return steps.select("run_id", "step", "n", "lag_product_r1", "lag_product_r2", "lag_product_r3", "msd")
 
 
 

@@ -18,22 +18,20 @@ from __future__ import annotations
 
 import datetime
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from stepgate.functions.columns import array_count, array_total, bin_counts_of_array, gate_sizes
 from stepgate.sources import frames as fr
-from stepgate.streaming.state import STATE_SCHEMA, GatedAttempts, output_schema
+from stepgate.streaming.state import SEEN_SECONDS, STATE_SCHEMA, GatedAttempts, output_schema
 
 END_OF_INPUT = datetime.datetime(2200, 1, 1)
-#: How far a frame may arrive behind the newest one and still count.
-LATENESS = "120 seconds"
 
 
 class StreamRun:
@@ -44,7 +42,6 @@ class StreamRun:
         self.folder = folder.rstrip("/")
         self.trigger_seconds = trigger_seconds
         self.control = f"{self.folder}/control"
-        self.progress: list[dict] = []
         empty = spark.createDataFrame([], fr.FRAME_SCHEMA)
         empty.write.mode("ignore").parquet(self.control)
 
@@ -54,21 +51,31 @@ class StreamRun:
     def checkpoint(self, name: str) -> str:
         return f"{self.folder}/checkpoints/{name}"
 
+    def query_name(self, name: str) -> str:
+        return f"{os.path.basename(self.folder)}-{name}".replace("-", "_")
+
     # -- sources -------------------------------------------------------------
 
-    def frames(self, path: str, max_files_per_trigger: int | None = None, with_control: bool = True) -> DataFrame:
-        """Arriving frames, with the event-time watermark on ``received_at``.
+    def frames(self, paths: str | Sequence[str], max_files_per_trigger: int | None = None, with_control: bool = True) -> DataFrame:
+        """Arriving frames of one or more sources, with the event-time watermark on ``received_at``.
 
-        Files may be picked up out of ``received_at`` order by up to ``LATENESS``;
-        groups stay open that much longer.
+        Files may be picked up out of ``received_at`` order; see ``streaming.state``
+        for how far behind a frame may be.
         """
-        data = fr.read_frames(self.spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+        paths = [paths] if isinstance(paths, str) else paths
+        data = fr.merge_sources(fr.read_frames(self.spark, p, streaming=True, max_files_per_trigger=max_files_per_trigger) for p in paths)
         if with_control:
             control = (
                 self.spark.readStream.schema(fr.FRAME_SCHEMA).option("maxFilesPerTrigger", "1").parquet(self.control)
             )
             data = data.unionByName(control)
-        return data.withWatermark("received_at", LATENESS)
+        return data.withWatermark("received_at", f"{SEEN_SECONDS} seconds")
+
+    def follow(self, name: str, schema: T.StructType) -> DataFrame:
+        """The rows that another query of this run appends to its table, as a stream."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.output(name))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).mkdirs(path)
+        return self.spark.readStream.schema(schema).parquet(self.output(name))
 
     def end_input(self) -> None:
         """Writes the end-of-stream markers that close every open group.
@@ -87,63 +94,94 @@ class StreamRun:
         self,
         df: DataFrame,
         name: str,
-        partition_by: Sequence[str] = (),
         available_now: bool = True,
+        replace: bool = False,
         foreach_batch: Callable | None = None,
     ) -> StreamingQuery:
-        writer = df.writeStream.option("checkpointLocation", self.checkpoint(name)).queryName(
-            f"{os.path.basename(self.folder)}-{name}".replace("-", "_")
-        )
+        """Starts a query that appends to the table ``name``.
+
+        With ``replace`` rows are new versions of earlier ones: each micro-batch is
+        written under its batch id, and again under the same one on replay.
+        """
+        writer = df.writeStream.option("checkpointLocation", self.checkpoint(name)).queryName(self.query_name(name))
         if available_now:
             writer = writer.trigger(availableNow=True)
         elif self.trigger_seconds:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
+        if replace:
+            target = self.output(name)
+
+            def foreach_batch(batch: DataFrame, batch_id: int) -> None:
+                batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
         if foreach_batch is not None:
             return writer.foreachBatch(foreach_batch).start()
-        writer = writer.format("parquet").outputMode("append").option("path", self.output(name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        return writer.start()
+        return writer.format("parquet").outputMode("append").option("path", self.output(name)).start()
 
     def run(self, queries: Sequence[StreamingQuery]) -> None:
-        """Waits for queries started with ``available_now`` and keeps their progress."""
+        """Waits for queries started with ``available_now``."""
         for q in queries:
-            batches: dict[int, dict] = {}
-            ended = False
-            while not ended:  # only the latest progress entries are kept by the query
-                ended = q.awaitTermination(1)
-                batches.update({p["batchId"]: _batch_metrics(q.name, p) for p in q.recentProgress})
-            self.progress += batches.values()
+            q.awaitTermination()
             exc = q.exception()
             if exc is not None:
                 raise RuntimeError(f"streaming query {q.name} failed: {exc}")
 
-    def write_metrics(self) -> str:
-        """Writes one row per finished micro-batch: batch time, records,
-        processing and scheduling delay (as in the consumer's batch log)."""
-        path = f"{self.folder}/metrics"
-        schema = "query string, batch_id bigint, batch_time_ms bigint, num_records bigint, processing_ms bigint, scheduling_ms bigint"
-        self.spark.createDataFrame(self.progress, schema).write.mode("append").parquet(path)
-        return path
-
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.output(name))
 
 
-def _batch_metrics(query: str, p) -> dict:
-    d = p if isinstance(p, dict) else p.asDict() if hasattr(p, "asDict") else dict(p)
-    durations = d.get("durationMs") or {}
-    total = int(durations.get("triggerExecution", 0))
-    processing = int(durations.get("addBatch", 0))
-    ts = pd.Timestamp(d.get("timestamp")).value // 1_000_000 if d.get("timestamp") else None
-    return {
-        "query": query,
-        "batch_id": int(d.get("batchId", -1)),
-        "batch_time_ms": ts,
-        "num_records": int(d.get("numInputRows", 0)),
-        "processing_ms": processing,
-        "scheduling_ms": max(total - processing, 0),
-    }
+class BatchLog(StreamingQueryListener):
+    """Writes a text log line for each finished micro-batch of one query.
+
+    The format is that of the consumers' batch logs: a header, then batch time in
+    epoch ms, records, processing and scheduling delay. A file is written anew with
+    each line until it holds ``LINES``; files are named by their first batch.
+    """
+
+    HEADER = "batchTime;numRecords;processingDelay;schedulingDelay;"
+    LINES = 500
+
+    def __init__(self, spark: SparkSession, folder: str, query: str):
+        self.spark, self.folder, self.query = spark, folder, query
+        self.lines: list[str] = []
+        self.file, self.last = "", -1
+        spark.streams.addListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        if p.name != self.query or p.batchId == self.last or "addBatch" not in p.durationMs:
+            return
+        if not self.file or len(self.lines) > self.LINES:
+            self.lines, self.file = [self.HEADER], f"{self.folder}/batches-{p.batchId:010d}.csv"
+        started = pd.Timestamp(p.timestamp).value // 1_000_000
+        processing = int(p.durationMs["addBatch"])
+        scheduling = max(int(p.durationMs.get("triggerExecution", processing)) - processing, 0)
+        self.lines.append(f"{started};{p.numInputRows};{processing};{scheduling}")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.file)
+        out = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).create(path, True)
+        out.write(bytearray("\n".join(self.lines) + "\n", "ascii"))
+        out.close()
+        self.last = p.batchId
+
+    def close(self) -> None:
+        """Stops logging, after the events that are still on their way."""
+        self.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(600_000)
+        self.spark.streams.removeListener(self)
+
+
+def read_batch_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of a ``BatchLog`` as ``path, line_no, line``, as log readers take them."""
+    lines = spark.read.text(f"{folder}/log", wholetext=True).select(F.col("_metadata.file_path").alias("path"), F.split("value", "\n").alias("lines"))
+    return lines.select("path", F.posexplode("lines").alias("at", "line")).where("line != ''").select("path", (F.col("at") + 1).alias("line_no"), "line")
 
 
 # ---------------------------------------------------------------------------
@@ -165,10 +203,22 @@ def _gated(df: DataFrame, keys: Sequence[str], **kwargs) -> DataFrame:
     )
 
 
-def grid_partials(frames: DataFrame, runs: DataFrame, path: str = "frames", gated: bool = True) -> DataFrame:
+def _frame_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Adds up the cells of one frame that stand together, so that few rows leave the task."""
+    keys = ["run_id", "received_at", "rank", "step"]
+    for cells in frames:
+        if len(cells):
+            cells["counts"] = cells["counts"].map(np.asarray)
+            yield cells.groupby(keys, dropna=False, sort=False).agg({"n": "sum", "total": "sum", "counts": "sum"}).reset_index()
+
+
+def grid_partials(
+    frames: DataFrame, runs: DataFrame | None, path: str = "frames", gated: bool = True, fixed: tuple[int | None, int | None] = (None, None)
+) -> DataFrame:
     """Per valid frame ``run_id, received_at, rank, step, n, total, counts`` plus
     the run's gate sizes; runs absent from ``runs`` are dropped if ``gated``,
-    as no group of theirs can be complete, and have null sizes otherwise.
+    as no group of theirs can be complete, and have null sizes otherwise. Without
+    ``runs`` all have the gates of a ``fixed`` tile size and number of ranks.
 
     ``path`` chooses how a frame is reduced: ``frames`` sums the packed payload
     in an Arrow task, ``arrays`` decodes a float array and sums it with JVM
@@ -199,13 +249,17 @@ def grid_partials(frames: DataFrame, runs: DataFrame, path: str = "frames", gate
             F.col("value").cast("double").alias("total"),
             bin_counts_of_array(F.array("value")).alias("counts"),
         )
+        parts = parts.mapInPandas(_frame_sums, parts.schema)
     else:
         raise ValueError(f"unknown reduction path {path!r}")
+    if runs is None:
+        gate, n_ranks = fixed
+        return parts.withColumns({"per_rank": F.lit(gate).cast("bigint"), "per_step": F.lit(gate * n_ranks).cast("bigint")})
     gates = gate_sizes(runs).select("run_id", "per_rank", "per_step")
     return parts.join(gates, "run_id", "inner" if gated else "left")
 
 
-def gated_grid(partials: DataFrame, levels: Sequence[str] = ("rank", "step"), with_counts: bool = False) -> DataFrame:
+def gated_grid(partials: DataFrame, levels: Sequence[str] = ("rank", "step"), with_counts: bool = False, when_closed: bool = False) -> DataFrame:
     """Count-gated attempts per rank tile and/or per step, in one stateful operator.
 
     Each frame's partials are routed to one group per level (the step level
@@ -222,7 +276,7 @@ def gated_grid(partials: DataFrame, levels: Sequence[str] = ("rank", "step"), wi
         F.col("r.level").alias("level"), "run_id", F.col("r.rk").cast("int").alias("rank"), "step", *cols,
         F.col("r.gate").alias("gate"),
     )
-    out = _gated(routed, ["level", "run_id", "rank", "step"], with_counts=with_counts)
+    out = _gated(routed, ["level", "run_id", "rank", "step"], with_counts=with_counts, when_closed=when_closed)
     return out.withColumn("rank", F.when(F.col("level") == "rank", F.col("rank")))
 
 
@@ -249,224 +303,3 @@ def gated_particle_steps(partials: DataFrame, with_counts: bool = False) -> Data
     held = partials.filter("n > 0")  # an empty frame adds no atom row
     df = held.select("run_id", "step", "n_global", *cols, F.col("n_global").cast("bigint").alias("gate"))
     return _gated(df, ["run_id", "step", "n_global"], with_counts=with_counts, with_sums=True)
-
-
-PAIR_STATE = T.StructType(
-    [
-        T.StructField("last_us", T.LongType()),
-        T.StructField("released", T.BooleanType()),
-        T.StructField("gid", T.ArrayType(T.IntegerType())),
-        T.StructField("cur", T.ArrayType(T.DoubleType())),
-        T.StructField("prev", T.ArrayType(T.DoubleType())),
-    ]
-)
-PAIR_OUTPUT = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("step", T.IntegerType()),
-        T.StructField("n_global", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("lag_product_r1", T.DoubleType()),
-        T.StructField("lag_product_r2", T.DoubleType()),
-        T.StructField("lag_product_r3", T.DoubleType()),
-        T.StructField("msd", T.DoubleType()),
-    ]
-)
-PAIR_WAIT_SECONDS = 151
-_PAIR_WIDTH = 5  # per atom key and side: rows, sum r1, sum r2, sum r3, sum of squares
-
-
-def _pair_stats(cur: np.ndarray, prev: np.ndarray):
-    """Pair count, lag-product sums and squared-displacement sum of paired keys."""
-    k, m = cur[:, 0], prev[:, 0]
-    both = (k > 0) & (m > 0)
-    k, m, c, p = k[both], m[both], cur[both], prev[both]
-    n = float(np.sum(k * m))
-    lag = [float(np.sum(c[:, i] * p[:, i])) for i in (1, 2, 3)]
-    single = (k == 1) & (m == 1)
-    exact = np.sum((c[:, 1:4] - p[:, 1:4]) ** 2, axis=1)
-    expanded = m * c[:, 4] - 2 * np.sum(c[:, 1:4] * p[:, 1:4], axis=1) + k * p[:, 4]
-    sqd = float(np.sum(np.where(single, exact, expanded)))
-    return int(n), lag, sqd
-
-
-def _pair_function(key, pdfs, state):
-    """Holds the atoms of one (run, step, n_global) and of the step before,
-    per atom id, until every atom is paired; then emits once and frees them."""
-    run_id, step, n_global = (k.item() if hasattr(k, "item") else k for k in key)
-    if state.hasTimedOut:
-        state.remove()
-        yield pd.DataFrame(columns=[f.name for f in PAIR_OUTPUT.fields])
-        return
-    if state.exists:
-        last_us, released, gids, cur, prev = state.get
-        gids = np.asarray(gids if gids is not None else [], np.int64)
-        cur = np.asarray(cur if cur is not None else [], np.float64).reshape(-1, _PAIR_WIDTH)
-        prev = np.asarray(prev if prev is not None else [], np.float64).reshape(-1, _PAIR_WIDTH)
-    else:
-        last_us, released = 0, False
-        gids = np.zeros(0, np.int64)
-        cur = np.zeros((0, _PAIR_WIDTH))
-        prev = np.zeros((0, _PAIR_WIDTH))
-    frames = [p for p in pdfs if len(p)]
-    rows = []
-    if frames:
-        pdf = pd.concat(frames, ignore_index=True)
-        t = pd.to_datetime(pdf["received_at"], utc=True).dt.tz_localize(None).to_numpy("datetime64[us]").astype(np.int64)
-        last_us = max(int(last_us), int(t.max()))
-        if not released:
-            r = pdf[["r1", "r2", "r3"]].to_numpy(np.float64)
-            vals = np.column_stack([np.ones(len(pdf)), r, np.sum(r * r, axis=1)])
-            all_gids = np.concatenate([gids, pdf["gid"].to_numpy(np.int64)])
-            uniq, inv = np.unique(all_gids, return_inverse=True)
-            new_cur = np.zeros((len(uniq), _PAIR_WIDTH))
-            new_prev = np.zeros((len(uniq), _PAIR_WIDTH))
-            old = inv[: len(gids)]
-            np.add.at(new_cur, old, cur)
-            np.add.at(new_prev, old, prev)
-            inc = inv[len(gids):]
-            is_prev = pdf["role"].to_numpy() == "prev"
-            np.add.at(new_cur, inc[~is_prev], vals[~is_prev])
-            np.add.at(new_prev, inc[is_prev], vals[is_prev])
-            gids, cur, prev = uniq, new_cur, new_prev
-            n, lag, sqd = _pair_stats(cur, prev)
-            if n == int(n_global):
-                rows.append([run_id, step, n_global, n, lag[0] / n, lag[1] / n, lag[2] / n, sqd / n])
-                released = True
-                gids, cur, prev = np.zeros(0, np.int64), np.zeros((0, _PAIR_WIDTH)), np.zeros((0, _PAIR_WIDTH))
-    state.update(
-        (
-            int(last_us),
-            bool(released),
-            [int(g) for g in gids],
-            [float(x) for x in cur.reshape(-1)],
-            [float(x) for x in prev.reshape(-1)],
-        )
-    )
-    state.setTimeoutTimestamp(int(np.ceil(last_us / 1000)) + PAIR_WAIT_SECONDS * 1000)
-    yield pd.DataFrame(rows, columns=[f.name for f in PAIR_OUTPUT.fields])
-
-
-def paired_displacement(atoms: DataFrame) -> DataFrame:
-    """Per (run, step, n_global), lag products and mean squared displacement,
-    released once every atom is paired with itself one step earlier.
-
-    Each atom row feeds two groups: its own step (as the current position) and
-    the next step (as the previous position); the state of a group holds one
-    entry per atom id and is freed once the group is released and its wait
-    is over.
-    """
-    routed = atoms.select(
-        "run_id", "received_at", "gid", "n_global", "r1", "r2", "r3",
-        F.explode(
-            F.array(
-                F.struct(F.col("step").alias("key_step"), F.lit("cur").alias("role")),
-                F.struct((F.col("step") + 1).alias("key_step"), F.lit("prev").alias("role")),
-            )
-        ).alias("k"),
-    ).select(
-        "run_id", F.col("k.key_step").cast("int").alias("step"), "n_global", "received_at", "gid", "r1", "r2", "r3",
-        F.col("k.role").alias("role"),
-    )
-    return routed.groupBy("run_id", "step", "n_global").applyInPandasWithState(
-        _pair_function, PAIR_OUTPUT, PAIR_STATE, "append", "EventTimeTimeout"
-    )
-
-
-class BatchLog:
-    """Collects one row per finished micro-batch of running queries (batch
-    time, records, processing and scheduling delay) through a streaming
-    query listener, and writes them out on demand."""
-
-    def __init__(self, spark: SparkSession):
-        from pyspark.sql.streaming import StreamingQueryListener
-
-        rows = self.rows = []
-
-        class _Listener(StreamingQueryListener):
-            def onQueryStarted(self, event):
-                pass
-
-            def onQueryProgress(self, event):
-                p = event.progress
-                rows.append(
-                    _batch_metrics(
-                        p.name or str(p.id),
-                        {
-                            "batchId": p.batchId,
-                            "timestamp": p.timestamp,
-                            "numInputRows": p.numInputRows,
-                            "durationMs": dict(p.durationMs),
-                        },
-                    )
-                )
-
-            def onQueryIdle(self, event):
-                pass
-
-            def onQueryTerminated(self, event):
-                pass
-
-        self.spark = spark
-        self.listener = _Listener()
-        spark.streams.addListener(self.listener)
-
-    def write(self, path: str) -> None:
-        schema = "query string, batch_id bigint, batch_time_ms bigint, num_records bigint, processing_ms bigint, scheduling_ms bigint"
-        self.spark.createDataFrame(list(self.rows), schema).write.mode("append").parquet(path)
-
-    def close(self) -> None:
-        self.spark.streams.removeListener(self.listener)
-
-
-def start_gated_grid_stream(
-    spark: SparkSession,
-    source: str,
-    folder: str,
-    trigger_seconds: float = 2.0,
-    runs: DataFrame | None = None,
-    gate: int | None = None,
-    n_ranks: int | None = None,
-    levels: Sequence[str] = ("rank", "step"),
-    with_counts: bool = False,
-    max_files_per_trigger: int | None = None,
-) -> tuple[StreamRun, list[StreamingQuery]]:
-    """Starts the count-gated grid stream as a long-running job.
-
-    Gates come from ``runs`` (per run) or, for every run, from a fixed tile
-    size ``gate`` in cells and ``n_ranks``. Results and expiries go to
-    ``<folder>/out/groups``, rejected frames to ``<folder>/out/rejects``;
-    checkpoints live in ``<folder>/checkpoints``. Returns the run and its
-    queries, triggered every ``trigger_seconds``.
-    """
-    run = StreamRun(spark, folder, trigger_seconds)
-    frames = run.frames(source, max_files_per_trigger)
-    if runs is None:
-        if gate is None or n_ranks is None:
-            raise ValueError("give either runs or both gate and n_ranks")
-        base = frames.select("run_id", "received_at", "frame")
-        parts = fr.summarize_grid(base).withColumn("per_rank", F.lit(int(gate)).cast("bigint")).withColumn(
-            "per_step", F.lit(int(gate) * int(n_ranks)).cast("bigint")
-        )
-    else:
-        parts = grid_partials(frames, runs)
-    gated = gated_grid(parts, levels, with_counts)
-    raw = fr.read_frames(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    queries = [
-        run.start(gated, "groups", available_now=False),
-        run.start(fr.grid_rejects(raw), "rejects", available_now=False),
-    ]
-    return run, queries
-
-
-__all__ = [
-    "BatchLog",
-    "StreamRun",
-    "gated_grid",
-    "gated_particle_steps",
-    "grid_partials",
-    "paired_displacement",
-    "particle_partials",
-    "running_grid_totals",
-    "start_gated_grid_stream",
-]

@@ -3,15 +3,21 @@
 A group (a rank tile, a step, a particle step) collects per-frame partials:
 a count ``n``, a double ``total``, optional bin ``counts`` and optional
 position sums. Frames of one group arriving more than ``gap`` apart in event
-time belong to separate *attempts*. An attempt whose count reaches exactly
-its gate is released once, at the end of the micro-batch that completed it;
-short attempts and over-full attempts that were never released are reported
-when they end. An attempt ends when a later frame of its group opens a new
-one, or when the watermark passes its last frame plus ``gap`` (event-time
-timeout), which also frees its state.
-
-The state of a group is one small row (counts, sums, first and last event
-time, a released flag), so state grows with open groups, never with frames.
+time belong to separate *attempts*, whatever order they are read in: a group
+keeps all its open attempts, and a frame between two of them joins them.
+
+An attempt whose count reaches exactly its gate is released once, at the end of
+the micro-batch that completed it or, with ``when_closed``, once no frame can
+join it any more. Short attempts and over-full ones that were never released are
+reported when they close. An attempt closes when the newest arrival is more than
+``gap`` and the allowed lateness ahead of its last frame; that frees its state.
+
+Frames that come later than allowed are reported too, as rows of kind ``late``.
+For that the stream's watermark trails the newest arrival by ``SEEN_SECONDS``, so
+Spark hands late frames on, and timers are set back by as much.
+
+The state of a group is one small row per open attempt (counts, sums, first and
+last event time, a released flag), so it grows with open groups, never with frames.
 """
 
 from __future__ import annotations
@@ -25,8 +31,12 @@ from pyspark.sql import types as T
 
 
 GAP_SECONDS = 20
+#: How far a frame may arrive behind the newest one and still count.
+LATE_SECONDS = 120
+#: How far behind the newest one a frame is still seen, and reported as late.
+SEEN_SECONDS = 365 * 24 * 3600
 
-STATE_SCHEMA = T.StructType(
+ATTEMPT = T.StructType(
     [
         T.StructField("first_us", T.LongType()),
         T.StructField("last_us", T.LongType()),
@@ -38,9 +48,11 @@ STATE_SCHEMA = T.StructType(
         T.StructField("released", T.BooleanType()),
     ]
 )
+STATE_SCHEMA = T.StructType([T.StructField("attempts", T.ArrayType(ATTEMPT))])
 
-# kind: 'result' (released once), 'expiry' (ended without release) or
-# 'update' (running totals of an attempt touched in this micro-batch).
+# kind: 'result' (released once), 'expiry' (closed without release), 'late' (frames
+# that came too late, with status 'late') or 'update' (running totals of an attempt
+# touched in this micro-batch; n is 0 where an attempt became part of another).
 OUTPUT_FIELDS = [
     T.StructField("kind", T.StringType()),
     T.StructField("first_at", T.TimestampType()),
@@ -65,7 +77,7 @@ def _to_us(ts: pd.Series) -> np.ndarray:
 class _Attempt:
     __slots__ = ("first_us", "last_us", "n", "total", "counts", "sums", "gate", "released")
 
-    def __init__(self, first_us, last_us, n, total, counts, sums, gate, released):
+    def __init__(self, first_us, last_us, n, total, counts, sums, gate, released=False):
         self.first_us = int(first_us)
         self.last_us = int(last_us)
         self.n = int(n)
@@ -76,25 +88,35 @@ class _Attempt:
         self.released = bool(released)
 
     def as_state(self):
+        counts, sums = self.lists()
+        return (self.first_us, self.last_us, self.n, self.total, counts, sums, self.gate, self.released)
+
+    def lists(self):
         return (
-            self.first_us,
-            self.last_us,
-            self.n,
-            self.total,
             None if self.counts is None else [int(x) for x in self.counts],
             None if self.sums is None else [float(x) for x in self.sums],
-            self.gate,
-            self.released,
         )
 
+    def join(self, other: _Attempt) -> None:
+        """Takes in an attempt that starts no earlier than this one."""
+        self.last_us = max(self.last_us, other.last_us)
+        self.n += other.n
+        self.total += other.total
+        if self.counts is not None:
+            self.counts = self.counts + other.counts
+        if self.sums is not None:
+            self.sums = self.sums + other.sums
+        self.released = self.released or other.released
+
 
 class GatedAttempts:
     """The state function for ``applyInPandasWithState``.
 
     Input rows carry ``received_at``, ``n``, ``total``, ``gate`` and, when
-    asked for, ``counts`` (bin counts) and ``sums`` (further additive values).
-    ``emit_updates`` adds an 'update' row per attempt touched in a batch, for
-    running totals; ``gap_seconds`` sets the attempt gap and the timeout.
+    asked for, ``counts`` (bin counts) and ``sums`` (further additive values);
+    their watermark must trail by ``SEEN_SECONDS``. ``emit_updates`` adds an
+    'update' row per attempt touched in a batch, for running totals;
+    ``gap_seconds`` sets the attempt gap.
     """
 
     def __init__(
@@ -103,112 +125,89 @@ class GatedAttempts:
         with_counts: bool = False,
         with_sums: bool = False,
         emit_updates: bool = False,
+        when_closed: bool = False,
         gap_seconds: float = GAP_SECONDS,
     ):
         self.key_names = list(key_names)
         self.with_counts = with_counts
         self.with_sums = with_sums
         self.emit_updates = emit_updates
+        self.when_closed = when_closed
         self.gap_us = int(gap_seconds * 1_000_000)
 
-    # -- output rows ---------------------------------------------------------
-
-    def _row(self, key, kind, a: _Attempt, status=None):
-        return list(key) + [
-            kind,
-            pd.Timestamp(a.first_us, unit="us"),
-            a.n,
-            a.total,
-            None if a.counts is None else [int(x) for x in a.counts],
-            None if a.sums is None else [float(x) for x in a.sums],
-            a.gate,
-            status,
-        ]
-
-    def _close(self, key, a: _Attempt, out: list):
-        """An attempt ends: release it if complete and not yet released, else
-        report it as short ('expired') or over-full when never released."""
+    def _row(self, key, kind, a: _Attempt, status=None, n=None):
+        counts, sums = a.lists()
+        return [*key, kind, pd.Timestamp(a.first_us, unit="us"), a.n if n is None else n, a.total, counts, sums, a.gate, status]
+
+    def _close(self, key, a: _Attempt, out: list) -> None:
         if a.released:
             return
         if a.n == a.gate:
             out.append(self._row(key, "result", a))
-        elif a.n < a.gate:
-            out.append(self._row(key, "expiry", a, "expired"))
         else:
-            out.append(self._row(key, "expiry", a, "overfull"))
-
-    # -- state function ------------------------------------------------------
+            out.append(self._row(key, "expiry", a, "expired" if a.n < a.gate else "overfull"))
+
+    def _pieces(self, frames: list[pd.DataFrame], bar_us: int) -> tuple[list[_Attempt], list[_Attempt]]:
+        """The attempts that the frames of one micro-batch form by themselves, and the frames older than ``bar_us``."""
+        pdf = pd.concat(frames, ignore_index=True)
+        t = _to_us(pdf["received_at"])
+        order = np.argsort(t, kind="stable")
+        t = t[order]
+        n, total, gate = (pdf[c].to_numpy()[order] for c in ("n", "total", "gate"))
+        counts = np.stack(pdf["counts"].to_numpy())[order].astype(np.int64) if self.with_counts else None
+        sums = np.stack(pdf["sums"].to_numpy())[order].astype(np.float64) if self.with_sums else None
+
+        def piece(lo: int, hi: int) -> _Attempt:
+            return _Attempt(
+                t[lo], t[hi - 1], n[lo:hi].sum(), float(np.sum(total[lo:hi])),
+                None if counts is None else counts[lo:hi].sum(axis=0), None if sums is None else sums[lo:hi].sum(axis=0), gate[lo],
+            )
+
+        late = int(np.searchsorted(t, bar_us))
+        starts = late + np.flatnonzero(np.r_[True, np.diff(t[late:]) > self.gap_us]) if late < len(t) else []
+        return [piece(lo, hi) for lo, hi in zip(starts, [*starts[1:], len(t)])], [piece(k, k + 1) for k in range(late)]
 
     def __call__(self, key, pdfs: Iterator[pd.DataFrame], state):
         key = tuple(k.item() if hasattr(k, "item") else k for k in key)
         out: list = []
-        if state.hasTimedOut:
-            if state.exists:
-                self._close(key, _Attempt(*state.get), out)
-            state.remove()
-            yield self._frame(out)
-            return
-
-        current = _Attempt(*state.get) if state.exists else None
-        frames = [p for p in pdfs if len(p)]
+        known = [_Attempt(*a) for a in state.get[0]] if state.exists else []
+        bar_us = (state.getCurrentWatermarkMs() + (SEEN_SECONDS - LATE_SECONDS) * 1000) * 1000
+        frames = [] if state.hasTimedOut else [p for p in pdfs if len(p)]
         if frames:
-            pdf = pd.concat(frames, ignore_index=True)
-            t = _to_us(pdf["received_at"])
-            order = np.argsort(t, kind="stable")
-            t = t[order]
-            n = pdf["n"].to_numpy(dtype=np.int64)[order]
-            total = pdf["total"].to_numpy(dtype=np.float64)[order]
-            gate = pdf["gate"].to_numpy(dtype=np.int64)[order]
-            counts = np.stack(pdf["counts"].to_numpy())[order].astype(np.int64) if self.with_counts else None
-            sums = np.stack(pdf["sums"].to_numpy())[order].astype(np.float64) if self.with_sums else None
-
-            prev = np.empty_like(t)
-            prev[1:] = t[:-1]
-            prev[0] = current.last_us if current is not None else t[0]
-            starts = (t - prev) > self.gap_us
-            if current is None:
-                starts[0] = True
-            bounds = np.flatnonzero(np.r_[starts, True])
-            # Rows before the first new attempt continue the stored one.
-            segments = []
-            if current is not None and (len(bounds) == 1 or bounds[0] > 0):
-                segments.append((None, 0, bounds[0] if len(bounds) > 1 else len(t)))
-            for i in range(len(bounds) - 1):
-                segments.append(("new", bounds[i], bounds[i + 1]))
-
-            touched = []
-            for kind, lo, hi in segments:
-                if kind == "new":
-                    if current is not None:
-                        self._close(key, current, out)
-                    current = _Attempt(
-                        t[lo],
-                        t[lo],
-                        0,
-                        0.0,
-                        np.zeros(counts.shape[1], np.int64) if counts is not None else None,
-                        np.zeros(sums.shape[1], np.float64) if sums is not None else None,
-                        gate[lo],
-                        False,
-                    )
-                current.n += int(n[lo:hi].sum())
-                current.total = float(current.total + float(np.sum(total[lo:hi])))
-                if counts is not None:
-                    current.counts = current.counts + counts[lo:hi].sum(axis=0)
-                if sums is not None:
-                    current.sums = current.sums + sums[lo:hi].sum(axis=0)
-                current.last_us = max(int(current.last_us), int(t[hi - 1]))  # files can come out of order
-                touched.append(current)
+            fresh, late = self._pieces(frames, bar_us)
+            out += [self._row(key, "late", a, "late") for a in late]
+            before = {a.first_us for a in known}
+            merged: list[_Attempt] = []
+            touched: list[_Attempt] = []
+            for a in sorted([*known, *fresh], key=lambda a: a.first_us):
+                if merged and a.first_us - merged[-1].last_us <= self.gap_us:
+                    merged[-1].join(a)
+                    touched.append(merged[-1])
+                else:
+                    merged.append(a)
+                    if any(a is f for f in fresh):
+                        touched.append(a)
             if self.emit_updates:
-                for a in touched:
-                    out.append(self._row(key, "update", a))
-
-        if current is not None:
-            if not current.released and current.n == current.gate:
-                out.append(self._row(key, "result", current))
-                current.released = True
-            state.update(current.as_state())
-            state.setTimeoutTimestamp(int(math.ceil(current.last_us / 1000)) + self.gap_us // 1000)
+                out += [self._row(key, "update", a) for a in {id(a): a for a in touched}.values()]
+                gone = before - {a.first_us for a in merged}
+                out += [self._row(key, "update", a, n=0) for a in known if a.first_us in gone]
+            known = merged
+
+        still = []
+        for a in known:
+            if a.last_us + self.gap_us < bar_us:
+                self._close(key, a, out)
+                continue
+            if not self.when_closed and not a.released and a.n == a.gate:
+                out.append(self._row(key, "result", a))
+                a.released = True
+            still.append(a)
+        if still:
+            state.update(([a.as_state() for a in still],))
+            first_ends = math.ceil((min(a.last_us for a in still) + self.gap_us) / 1000) + 1
+            state.setTimeoutTimestamp(first_ends + (LATE_SECONDS - SEEN_SECONDS) * 1000)
+        elif state.exists:
+            state.remove()
         yield self._frame(out)
 
     def _frame(self, rows: list) -> pd.DataFrame:
@@ -216,4 +215,4 @@ class GatedAttempts:
         return pd.DataFrame(rows, columns=cols)
 
 
-__all__ = ["GatedAttempts", "STATE_SCHEMA", "output_schema", "GAP_SECONDS"]
+__all__ = ["GatedAttempts", "STATE_SCHEMA", "SEEN_SECONDS", "output_schema", "GAP_SECONDS"]

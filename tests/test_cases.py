@@ -18,6 +18,8 @@ from stepgate.operators import telemetry as tm
 from stepgate.sinks import results as sinks
 from stepgate.sources import frames as fr
 from stepgate.sources.tables import RUNS_SCHEMA
+from stepgate.streaming.jobs import read_batch_lines
+from stepgate.streaming.start import start_stream
 
 T0 = datetime.datetime(2026, 1, 1, 12, 0, 0)
 
@@ -188,31 +190,26 @@ def test_stream_releases_split_tile_once_and_reports_short_and_overfull(spark):
     expiries = sorted((r.step, r.n, r.status) for r in groups if r.kind == "expiry")
     assert results == [(1, 4, 2.5)]
     assert expiries == [(2, 3, "expired"), (3, 5, "overfull")]
-    metrics = spark.read.parquet(os.path.join(base, "job", "metrics"))
-    assert metrics.filter("num_records > 0").count() >= 2
+    assert read_batch_lines(spark, os.path.join(base, "job")).where("line not like 'batch%'").count() >= 2
 
 
 def test_long_running_stream_with_fixed_gate_logs_batches(spark):
-    from stepgate.streaming.jobs import BatchLog, start_gated_grid_stream
-
     base = tempfile.mkdtemp(prefix="stepgate-run-")
-    source = os.path.join(base, "frames")
+    source, job = os.path.join(base, "frames"), os.path.join(base, "job")
     rows = [(0, grid_frame(0, 1, [1.0, 2.0])), (1, grid_frame(1, 1, [3.0, 5.0])), (2, b"\0" * 13)]
     frames_df(spark, rows).coalesce(1).write.parquet(source)
-    log = BatchLog(spark)
-    run, queries = start_gated_grid_stream(spark, source, os.path.join(base, "job"), 0.5, gate=2, n_ranks=2)
+    run, queries = start_stream(spark, "groups", [source], job, trigger_seconds=0.5, gate=2, n_ranks=2)
     try:
         for q in queries:
             q.processAllAvailable()
     finally:
         for q in queries:
             q.stop()
-        log.close()
+        run.log.close()
     results = {(r.level, r.rank, r.step): r.total / r.n for r in run.read("groups").collect() if r.kind == "result"}
     assert results == {("rank", 0, 1): 1.5, ("rank", 1, 1): 4.0, ("step", None, 1): 2.75}
     assert run.read("rejects").count() == 1
-    log.write(os.path.join(base, "job", "batch_log"))
-    assert spark.read.parquet(os.path.join(base, "job", "batch_log")).filter("num_records > 0").count() >= 1
+    assert read_batch_lines(spark, job).count() >= 2
 
 
 def test_fast_bins_equal_fmod_bins_on_f32_edge_values():

@@ -3,12 +3,15 @@
 import datetime
 import struct
 
+import pytest
 from pyspark.sql import functions as F
 
 from stepgate.operators.atoms import pair_steps, step_displacement
 from stepgate.sources import frames as fr
 from stepgate.sources.logs import read_send_log
+from stepgate.streaming import displacement
 from stepgate.streaming import jobs as sj
+from stepgate.streaming.start import run_stream
 
 
 def _atoms(spark, steps):
@@ -46,4 +49,41 @@ def test_a_frame_behind_newer_ones_still_completes_its_step(spark, tmp_path):
     run.run([run.start(out, "steps")])
     done = run.read("steps").where("kind = 'result'").select("step", F.col("n")).collect()
     assert {(r.step, r.n) for r in done} == {(1, 2), (2, 2)}
-    assert len(run.progress) >= len(frames)
+
+
+def _steps(spark, folder, frames, **options):
+    """Groups that the step stream writes when it reads one made-up frame a file."""
+    for frame in frames:
+        spark.createDataFrame([frame], fr.FRAME_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/frames")
+    runs = spark.createDataFrame([("r", 12, 2)], "run_id string, message_bytes int, n_ranks int")
+    run = run_stream(spark, "groups", [f"{folder}/frames"], f"{folder}/job", runs, max_files_per_trigger=1, levels=("step",), **options)
+    return {(r.kind, r.step, r.n, r.status) for r in run.read("groups").collect()}
+
+
+def test_a_frame_that_comes_too_late_is_reported(spark, tmp_path):
+    frames = [_frame(0, 1, [1.0], 0), _frame(0, 2, [1.0], 200), _frame(0, 3, [1.0], 201), _frame(1, 1, [3.0], 2)]
+    found = _steps(spark, tmp_path, frames)
+    assert ("late", 1, 1, "late") in found and ("expiry", 1, 1, "expired") in found
+
+
+def test_attempts_do_not_depend_on_reading_order(spark, tmp_path):
+    """Two frames 30 s apart are two attempts until one between them joins them; two others stay apart."""
+    frames = [_frame(0, 1, [1.0], 0), _frame(1, 1, [2.0], 30), _frame(0, 2, [1.0], 0), _frame(1, 2, [2.0], 30), _frame(0, 1, [4.0], 15), _frame(1, 2, [2.0], 31)]
+    found = _steps(spark, tmp_path, frames, when_closed=True)
+    assert found == {("expiry", 1, 3, "overfull"), ("expiry", 2, 1, "expired"), ("result", 2, 2, None)}
+
+
+@pytest.mark.parametrize("size", [1024, 2])
+def test_displacement_over_buckets_and_batches(spark, tmp_path, monkeypatch, size):
+    """Atoms of a made-up step come in two frames, the earlier step's after it."""
+    monkeypatch.setattr(displacement, "BUCKET", size)
+
+    def atoms(step, ids, shift, second):
+        body = b"".join(struct.pack("<ii10d", i, 1, i + shift, 2.0, 3.0, *[0.0] * 7) for i in ids)
+        return ("r", "b:1", datetime.datetime(2024, 1, 1, 0, 0, second), bytearray(struct.pack("<5i", step, 0, len(ids), 5, 8) + body))
+
+    for frame in [atoms(2, [0, 1, 2], 0.5, 1), atoms(1, [4, 3, 2], 0.0, 2), atoms(2, [3, 4], 0.5, 3), atoms(1, [0, 1], 0.0, 9)]:
+        spark.createDataFrame([frame], fr.FRAME_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/frames")
+    run = run_stream(spark, "displacement", [f"{tmp_path}/frames"], f"{tmp_path}/job", max_files_per_trigger=1)
+    (row,) = run.read("steps").collect()
+    assert (row.step, row.n, row.msd, row.lag_product_r2) == (2, 5, 0.25, 4.0)
