@@ -314,6 +314,16 @@ def _reward_stats():
     ]
 
 
+def host_temperatures(resources: DataFrame, hot: float = 80.0) -> DataFrame:
+    """Per run, host and CPU temperature metric: samples, mean, maximum and how many lie above ``hot``."""
+    return resources.filter(F.col("metric").startswith("temp_")).groupBy("run_id", "host", "metric").agg(
+        F.count("value").alias("samples"),
+        F.avg("value").alias("mean_c"),
+        F.max("value").alias("max_c"),
+        F.count_if(F.col("value") > hot).alias("hot"),
+    )
+
+
 def host_resource_summary(resources: DataFrame) -> DataFrame:
     """Sample count, mean, minimum and maximum per run, host and metric."""
     return resources.groupBy("run_id", "host", "metric").agg(

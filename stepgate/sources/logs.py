@@ -16,7 +16,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
+
+from stepgate.operators.scans import prefix_scan
 
 NUMBER = r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?$"
 INTEGER_ROW = r"^-?[0-9]+;-?[0-9]+;-?[0-9]+;-?[0-9]+$"
@@ -184,6 +185,9 @@ def read_send_log(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Host monitor log
 
+#: Lines of one monitor file that are scanned together.
+LINES_PER_PIECE = 50_000
+
 
 def _unquote(c: Column) -> Column:
     return F.regexp_replace(F.trim(c), '^"|"$', "")
@@ -199,13 +203,13 @@ def _repeat_prefix(devices: Column, prefix: str, times: int) -> Column:
 
 
 def header_blocks(lines: DataFrame) -> DataFrame:
-    """Per monitor file, each 7-line header block: where it starts, where the
-    next one starts, and the metric name of every data column.
+    """Per monitor file, each 7-line header block: where it starts and the
+    metric name of every data column.
 
     Names: ``mem_<m>`` x4, ``swap_<m>`` x2, ``<m>`` x2, ``page_<m>`` x2, then
     ``cpu<c>_<m>`` x6 per cpu, ``net_<dev>_<m>`` x2 per interface,
-    ``disk_<dev>_<m>`` x2 and then ``io_<dev>_<m>`` x2 per disk, with devices
-    in the order of the ``-C``, ``-N`` and ``-D`` lists of the block's
+    ``disk_<dev>_<m>`` x2 and then ``io_<dev>_<m>`` x2 per disk, and, where the
+    monitor also read temperatures, ``temp_<m>`` for the rest, with devices in the order of the ``-C``, ``-N`` and ``-D`` lists of the block's
     ``Cmdline:`` line and ``<m>`` from its line 7.
     """
     cmd = lines.filter(F.trim("line").startswith('"Cmdline:"')).select(
@@ -224,16 +228,10 @@ def header_blocks(lines: DataFrame) -> DataFrame:
         _repeat_prefix(_device_list(c, "-N"), "net_", 2),
         _repeat_prefix(_device_list(c, "-D"), "disk_", 2),
         _repeat_prefix(_device_list(c, "-D"), "io_", 2),
+        F.array_repeat(F.lit("temp_"), F.size(_device_list(c, "-C"))),
     )
     metrics = F.zip_with(prefixes, F.slice(m, 2, F.size(m) - 1), lambda p, n: F.concat(p, n))
-    w = Window.partitionBy("path").orderBy("start")
-    return blocks.select(
-        "path",
-        "start",
-        F.lead("start").over(w).alias("next_start"),
-        F.size(m).alias("columns"),
-        metrics.alias("metrics"),
-    )
+    return blocks.select("path", "start", F.size(m).alias("columns"), metrics.alias("metrics"))
 
 
 def parse_resource_log(lines: DataFrame) -> DataFrame:
@@ -243,14 +241,16 @@ def parse_resource_log(lines: DataFrame) -> DataFrame:
     A data line has one numeric field per column of its block's line 7;
     others are rejected. Where a file repeats a second, the smaller line
     number wins. The epoch is truncated toward zero to whole seconds.
+
+    The block in force is carried down the file in pieces of ``LINES_PER_PIECE``
+    lines, so a line meets one block only, however often a monitor restarted.
     """
-    blocks = header_blocks(lines)
+    at = F.when(F.trim("line").startswith('"Cmdline:"'), F.col("line_no") - 3)
+    piece = F.floor(F.col("line_no") / LINES_PER_PIECE)
+    known = prefix_scan(lines.select("path", "line_no", "line"), ["path"], ["line_no"], piece, {"start": ("last", at)})
     fields = F.split(F.trim("line"), ",")
-    data = lines.filter(~is_header_line()).select("path", "line_no", fields.alias("f"))
-    placed = data.join(blocks, "path").filter(
-        (F.col("line_no") > F.col("start") + 6)
-        & (F.col("next_start").isNull() | (F.col("line_no") < F.col("next_start")))
-    )
+    data = known.filter(~is_header_line() & F.col("start").isNotNull()).select("path", "line_no", "start", fields.alias("f"))
+    placed = data.join(header_blocks(lines), ["path", "start"])
     good = placed.filter(
         (F.size("f") == F.col("columns")) & F.forall("f", lambda x: F.trim(x).rlike(NUMBER))
     ).select(

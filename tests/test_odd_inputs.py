@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepgate.operators.atoms import pair_steps, step_displacement
+from stepgate.operators.telemetry import host_temperatures
 from stepgate.sources import frames as fr
+from stepgate.sources import logs
 from stepgate.sources.logs import read_send_log
 from stepgate.streaming import displacement
 from stepgate.streaming import jobs as sj
@@ -87,3 +89,24 @@ def test_displacement_over_buckets_and_batches(spark, tmp_path, monkeypatch, siz
     run = run_stream(spark, "displacement", [f"{tmp_path}/frames"], f"{tmp_path}/job", max_files_per_trigger=1)
     (row,) = run.read("steps").collect()
     assert (row.step, row.n, row.msd, row.lag_product_r2) == (2, 5, 0.25, 4.0)
+
+
+def test_monitor_headers_and_temperatures(spark, monkeypatch):
+    """A made-up monitor log whose second header block lists other devices, scanned in small pieces."""
+    monkeypatch.setattr(logs, "LINES_PER_PIECE", 3)
+
+    def header(cpus, disks):
+        names = ["epoch", *"abcdefghij", *["usr"] * 6 * len(cpus), *["read", "writ"] * 2 * len(disks), *[f"cpu{c}" for c in cpus]]
+        cmd = f'"Cmdline:","sysmon -C {",".join(cpus)} -D {",".join(disks)} x"'
+        return ['"Monitor"', '"Tool:"', '"Host:"', cmd, "", '"epoch","memory usage"', ",".join(f'"{n}"' for n in names)]
+
+    def row(second, cpus, disks, temperature):
+        return ",".join([f"{second}.5", *["1"] * (10 + 6 * len(cpus) + 4 * len(disks)), *[str(temperature)] * len(cpus)])
+
+    text = ["7.5,1", *header(["0"], ["sda"]), *[row(k, ["0"], ["sda"], 60 + k * 10) for k in range(4)]]
+    text += [*header(["0", "total"], ["sdb"]), row(9, ["0", "total"], ["sdb"], 95), row(10, ["0"], ["sda"], 95)]
+    lines = spark.createDataFrame([("logs/r/dstat/h.csv", k + 1, x) for k, x in enumerate(text)], "path string, line_no int, line string")
+    resources = logs.read_resource_log(lines)
+    assert {r.ts for r in resources.select("ts").distinct().collect()} == {0, 1, 2, 3, 9}
+    found = {r.metric: (r.samples, r.mean_c, r.max_c, r.hot) for r in host_temperatures(resources).collect()}
+    assert found == {"temp_cpu0": (5, 79.0, 95.0, 2), "temp_cputotal": (1, 95.0, 95.0, 1)}
