@@ -3,8 +3,9 @@
 Every text becomes a sequence of word hashes. Of each sliding window of
 k-gram hashes the smallest is kept, so two texts that share ``window`` words in
 a row always keep at least one common fingerprint. Documents and benchmark items
-meet on fingerprints; each meeting is then extended word by word to the windows
-around it, which confirms or drops it. All of it is built-in column expressions.
+meet on fingerprints; each meeting is then extended to the windows that have this
+fingerprint, which hashes of all their words confirm or drop. The work grows with
+the length of texts. All of it is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -33,45 +34,34 @@ def _runs(array: str, size: int, combine: str) -> Column:
     return F.expr(f"transform(if(size({array}) >= {size}, sequence(0, size({array}) - {size}), array()), i -> {combine}({run}))")
 
 
-def _grams(texts: DataFrame, text_words: Column, size: int) -> DataFrame:
-    """Adds ``grams``, the hashes of all runs of ``size`` words."""
-    hashed = texts.withColumn("hashes", F.transform(text_words, lambda w: F.xxhash64(w)))
-    return hashed.withColumn("grams", _runs("hashes", size, "xxhash64")).drop("hashes")
+def _grams(texts: DataFrame, size: int) -> DataFrame:
+    """Adds ``hashes`` of the words of ``text`` and ``grams``, hashes of all runs of ``size`` words."""
+    hashed = texts.withColumn("hashes", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)))
+    return hashed.withColumn("grams", _runs("hashes", size, "xxhash64"))
 
 
 def _fingerprints(window: int) -> Column:
-    """The smallest hash of every ``window`` neighbouring grams, each once."""
-    return F.array_distinct(_runs("grams", window, "least") if window > 1 else F.col("grams"))
+    """The smallest of every ``window`` neighbouring grams."""
+    return _runs("grams", window, "least") if window > 1 else F.col("grams")
 
 
-def _places(grams: str, prints: str) -> Column:
-    """Positions (from 1) at which a gram equals the fingerprint."""
-    return F.expr(f"filter(sequence(1, size({grams})), i -> element_at({grams}, i) = {prints})")
+def _windows(texts: DataFrame, key: str, size: int, span: int) -> DataFrame:
+    """Every run of ``span`` words: its start, its fingerprint and two hashes of all its words."""
+    arrays = [_fingerprints(span - size + 1), _runs("hashes", span, "xxhash64"), _runs("hashes", span, "hash")]
+    cut = _grams(texts, size).select(key, *[a.alias(c) for a, c in zip(arrays, ("print", "whole", "again"), strict=True)])
+    return cut.select(key, F.posexplode(F.arrays_zip("print", "whole", "again")).alias("start", "run")).select(key, (F.col("start") + 1).alias("start"), "run.*")
 
 
 def _occurrences(docs: DataFrame, items: DataFrame, span: int) -> DataFrame:
     """Where a document repeats ``span`` words in a row of an item: key, item, start."""
     size = min(GRAM_WORDS, span)
-    window = span - size + 1
-    tests = _grams(items, F.col("words"), size).withColumn("print", F.explode(_fingerprints(window)))
-    tests = tests.select("item", F.col("words").alias("item_words"), "print", F.explode(_places("grams", "print")).alias("q"))
-    tests = materialize(tests, "fingerprints")
-    trained = _grams(docs, words(F.col("text")), size).select("key", F.explode(_fingerprints(window)).alias("print"))
-    met = materialize(trained.join(tests.select("print").distinct(), "print").distinct(), "hits")
-
-    suspects = docs.join(met.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
-    suspects = materialize(_grams(suspects.select("key", words(F.col("text")).alias("words")), F.col("words"), size), "suspects")
-    placed = suspects.join(met, "key").select("key", "words", "print", F.explode(_places("grams", "print")).alias("p"))
-    starts = F.explode(F.sequence(F.lit(0), F.lit(window - 1)))
-    return (
-        placed.join(tests, "print")
-        .select("key", "item", "words", "item_words", "p", "q", starts.alias("back"))
-        .select("key", "item", "words", "item_words", (F.col("p") - F.col("back")).alias("start"), (F.col("q") - F.col("back")).alias("at"))
-        .where(f"start > 0 and at > 0 and start + {span - 1} <= size(words) and at + {span - 1} <= size(item_words)")
-        .where(f"slice(words, start, {span}) = slice(item_words, at, {span})")
-        .select("key", "item", "start", F.lit(span).alias("span"))
-        .distinct()
-    )
+    tests = materialize(_windows(items, "item", size, span).drop("start").distinct(), "fingerprints")
+    prints = F.array_distinct(_fingerprints(span - size + 1))
+    trained = _grams(docs, size).select("key", F.explode(prints).alias("print"))
+    met = materialize(trained.join(tests.select("print").distinct(), "print").select("key").distinct(), "suspects")
+    suspects = docs.join(met, "key", "left_semi").dropDuplicates(["key"])
+    found = _windows(suspects, "key", size, span).join(tests, ["print", "whole", "again"])
+    return found.select("key", "item", "start", F.lit(span).alias("span")).distinct()
 
 
 def benchmark_overlap(
@@ -90,12 +80,12 @@ def benchmark_overlap(
     ``docs`` each get their row. Other columns of both tables are ignored.
     """
     plain = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"), row_key(id_col, text_col).alias("key"))
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), words(F.col(item_text_col)).alias("words"))
-    items = items.where("item is not null and size(words) > 0")
-    short = [r.n for r in items.select(F.size("words").alias("n")).where(f"n < {span}").distinct().collect()]  # under `span` values
-    found = _occurrences(plain, items.where(f"size(words) >= {span}"), span)
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"), F.size(words(F.col(item_text_col))).alias("n"))
+    items = items.where("item is not null and n > 0")
+    short = [r.n for r in items.select("n").where(f"n < {span}").distinct().collect()]  # under `span` values
+    found = _occurrences(plain, items.where(f"n >= {span}"), span)
     for n in short:
-        found = found.union(_occurrences(plain, items.where(f"size(words) = {n}"), n))
+        found = found.union(_occurrences(plain, items.where(f"n = {n}"), n))
     found = materialize(found, "occurrences")
     hit = found.select("key", F.explode(F.expr("sequence(start, start + span - 1)")).alias("word")).distinct()
     hit = hit.groupBy("key").agg(F.count("*").alias("n_hit"))

@@ -1,10 +1,11 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block of a page is one line. Lines in menus,
-headers, footers, forms and the like are left out. Text lengths are summed over a
-sliding window of lines: the main text starts where the sum first surges and ends
-where it last dives, and all lines between are kept, short and linked ones too.
-Where a page marks its main text, only marked lines add to the sums.
+headers, footers, forms and the like are left out and, where a page marks its main
+text, all unmarked ones. The lengths of text outside links are summed over a sliding
+window of lines. Main text surges in these sums; from the first surge back and from
+the last one on it reaches to where the sums dive to nothing. All lines between are
+kept, short and linked ones too.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ LABELS = frozenset(
 )
 #: Elements that end when one of the same kind starts.
 CLOSES = frozenset("p li dt dd tr td th option".split())
+#: First parts of class names that describe an element's layout, not its content.
+LAYOUT = frozenset("has no not with without is hide show".split())
 ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Lines in a window, and characters in it that make a surge.
@@ -45,6 +48,12 @@ WINDOW, SURGE = 3, 80
 WRAPPED, BESIDE_ALL = 1, 2
 
 
+def _labelled(names: set[str]) -> bool:
+    """Whether a class or id says, as a whole or in its last part, that an element is beside the main text."""
+    parts = [re.split("[-_]+", n) for n in names]
+    return not LABELS.isdisjoint(names) or any(p[-1] in LABELS and p[0] not in LAYOUT for p in parts)
+
+
 def _beside(tag: str, attributes: str, forms: bool) -> int:
     if tag in BESIDE and tag != "form":
         return BESIDE_ALL
@@ -53,7 +62,7 @@ def _beside(tag: str, attributes: str, forms: bool) -> int:
         for name, value in ATTRIBUTE.findall(attributes):
             names = set(value.strip("\"'").lower().split())
             if name.lower() != "role":
-                found = max(found, WRAPPED * (not LABELS.isdisjoint(names)))
+                found = max(found, WRAPPED * _labelled(names))
             elif not (ROLES - {"form"}).isdisjoint(names):
                 found = BESIDE_ALL
             elif "form" in names and not forms:
@@ -130,15 +139,14 @@ def main_text(page: str | None) -> str:
         whole = page_lines(page, forms=True)
         if 2 * sum(len(t) for t, _, _ in lines) < sum(len(t) for t, _, _ in whole):  # the form is around the page
             lines = whole
-    marked = any(main for _, _, main in lines)
-    sizes = np.array([SURGE * main if marked else max(len(t) - linked, 0) for t, linked, main in lines])
+    lines = [line for line in lines if line[2]] or lines
+    sizes = np.array([max(len(text) - linked, 0) for text, linked, _ in lines], int)
     if not sizes.any():
         return ""
     sums = np.convolve(sizes, np.ones(WINDOW, int))  # sums[i] ends at line i
-    surges = np.flatnonzero(sums >= min(SURGE, sums.max()))
-    filled = np.flatnonzero(sizes)
-    start = filled[filled > surges[0] - WINDOW][0]
-    end = filled[filled <= surges[-1]][-1]
+    surges, dives = np.flatnonzero(sums >= min(SURGE, sums.max())), np.flatnonzero(sums == 0)
+    start = max(dives[dives < surges[0]], default=-1) + 1
+    end = min(dives[dives > surges[-1]], default=len(sums)) - WINDOW
     return "\n".join(text for text, _, _ in lines[start : end + 1])
 
 

@@ -124,3 +124,27 @@ def test_short_and_linked_blocks_between_start_and_end_stay():
     advert = "<div class=ad>Buy</div>"
     page = f"<h1><a href=x>Title</a></h1>{advert}<p>{body}</p>{advert}<p><a href=y>A linked paragraph</a></p><p>Short.</p><p>{body}</p>{advert}<p>The end.</p>"
     assert main_text(page) == f"Title\n{body.strip()}\nA linked paragraph\nShort.\n{body.strip()}\nThe end."
+
+
+@pytest.mark.parametrize("mark", ["div", "article"])
+def test_short_lines_around_the_main_text_stay(mark):
+    """Made-up pages, with and without an element that marks the main text."""
+    text = "<p>" + "A sentence of the story. " * 8 + "</p>"
+    page = f"<{mark}><h1>Title</h1><div>By A</div><div>May</div>{text}<div class='cookie-banner'>Accept</div>{text}<p>a.</p><p>b.</p><p>c.</p><div class=site-footer>Legal</div></{mark}>"
+    lines = main_text(page).split("\n")
+    assert lines[:3] == ["Title", "By A", "May"] and lines[-3:] == ["a.", "b.", "c."] and len(lines) == 8
+    assert "Accept" not in lines
+
+
+def test_a_very_long_page_is_read_whole():
+    page = "<main>" + "".join(f"<p>Paragraph {k} of a long story.</p>" for k in range(50_000)) + "</main>"
+    assert main_text(page).count("\n") == 49_999
+
+
+def test_a_long_document_that_repeats_a_long_item(spark, texts):
+    """The item stands in the text twice, with a changed word in the second copy."""
+    item = [f"w{k}" for k in range(6000)]
+    other = [*item[:3000], "changed", *item[3001:]]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    (row,) = benchmark_overlap(texts([(1, " ".join(["a", *item, "b", *other]))]), benchmark).collect()
+    assert (row.n_words, row.n_hit, row["items"]) == (12_002, 11_999, ["1"])
