@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from stepgate.llm import nearest
 from stepgate.llm.fixity import LEAF_BYTES, archive_records, damaged_records
 from stepgate.llm.nearest import highest_products, whole_vectors
 from stepgate.llm.token_rollup import TokenRollup
@@ -23,6 +24,26 @@ def test_nearest_equal_brute_force(spark):
     assert highest_products(table.where("false"), F.col("id") % 50 == 0).collect() == []
 
 
+def test_nearest_in_clusters_and_blocks(spark, monkeypatch):
+    """Far clusters, a vector that many rows share, large numbers and short vectors, in small blocks."""
+    monkeypatch.setattr(nearest, "ITEM_BLOCK", 20)
+    monkeypatch.setattr(nearest, "QUERY_BLOCK", 5)
+    monkeypatch.setattr(nearest, "FIRST_PORTION", 8)
+    random.seed(5)
+    centres = [[random.randint(-900, 900) for _ in range(4)] for _ in range(6)]
+    rows = {k: [c + random.randint(-9, 9) for c in centres[k % 6]] for k in range(200)}
+    rows |= {k: centres[0] for k in range(200, 300)} | {300: [1 << 45, 0, 3, 0], 301: [5, 1 << 60, 0, 0], 302: [-7], 303: []}
+    table = spark.createDataFrame(list(rows.items()), "vec_id long, vector array<long>").withColumn("id", F.lit("clash"))
+    expected = set()
+    for q in (k for k in rows if k % 10 == 0):
+        product = lambda v: max(min(sum(a * b for a, b in zip(rows[q], v)), (1 << 63) - 1), 1 - (1 << 63))
+        scores = sorted((-product(v), k) for k, v in rows.items() if k != q)
+        expected |= {(q, n, k, -s) for n, (s, k) in enumerate(scores[:3], 1)}
+    assert {tuple(r) for r in highest_products(table, F.col("id") % 10 == 0, k=3).collect()} == expected
+    few = highest_products(table.where("vec_id < 3"), F.col("id") == 0, k=5)
+    assert sorted(r.item for r in few.collect()) == [1, 2]
+
+
 def test_a_batch_counts_once(spark, tmp_path):
     schema = "change string, source string, lang string, tokenizer string, tokens long, tokens_before long"
     batch = lambda *rows: spark.createDataFrame(list(rows), schema)
