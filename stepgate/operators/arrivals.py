@@ -20,7 +20,8 @@ def count_per_second(
     ``weights`` names extra sums (e.g. bytes). Events are first reduced to one
     row per busy second; each busy row then fills the idle seconds up to the
     next busy one of its key, found with ``lead``: the window holds one row
-    per busy second of one key, however many events arrived.
+    per busy second of one key, however many events arrived. A gap is cut into
+    hours first and each hour into seconds, so a gap of years makes no long array.
     """
     weights = weights or {}
     keys = list(keys)
@@ -30,9 +31,11 @@ def count_per_second(
     )
     w = Window.partitionBy(*keys).orderBy("second")
     until = F.coalesce(F.lead("second").over(w) - F.expr("INTERVAL 1 SECOND"), F.col("second"))
-    filled = busy.withColumn("until", until).withColumn(
-        "at", F.explode(F.sequence("second", "until", F.expr("INTERVAL 1 SECOND")))
+    hours = busy.withColumn("until", until).withColumn(
+        "hour", F.explode(F.sequence("second", "until", F.expr("INTERVAL 1 HOUR")))
     )
+    hour_end = F.least("until", F.col("hour") + F.expr("INTERVAL 3599 SECONDS"))
+    filled = hours.withColumn("at", F.explode(F.sequence("hour", hour_end, F.expr("INTERVAL 1 SECOND"))))
     here = F.col("at") == F.col("second")
     return filled.select(
         *keys,

@@ -10,6 +10,8 @@ repeats of a tile all add up; the gate then decides.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,15 +174,39 @@ def smoothable_steps(frames: DataFrame, runs: DataFrame, gates: DataFrame) -> Da
     return ok.select("run_id", "step")
 
 
-_SMOOTH = """
-transform(sequence(0, side * side - 1), p -> (
-    double(get(v, p))
-  + double(if(p div side > 0, get(v, p - side), get(up, p % side)))
-  + double(if(p div side < side - 1, get(v, p + side), get(down, p % side)))
-  + double(if(p % side > 0, get(v, p - 1), get(lft, p div side)))
-  + double(if(p % side < side - 1, get(v, p + 1), get(rgt, p div side)))
-) / 5.0)
-"""
+#: Cells that one output batch of a tile job may hold.
+CELLS_PER_BATCH = 1 << 20
+
+
+def _floats(column: pa.Array, shape: tuple[int, ...]) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(shape).astype(np.float64)
+
+
+def _smooth_batches(batches):
+    """Five-point means of tiles with their four edge strips, equal tile sides at once."""
+    for whole in batches:
+        sides = whole.column("side").to_numpy()
+        for side in np.unique(sides).tolist():
+            same = np.flatnonzero(sides == side)
+            per_batch = max(CELLS_PER_BATCH // (side * side), 1)
+            for start in range(0, len(same), per_batch):
+                b = whole.take(pa.array(same[start : start + per_batch]))
+                n = b.num_rows
+                v = _floats(b.column("v"), (n, side, side))
+                up, down, left, right = (_floats(b.column(k), (n, side)) for k in ("up", "down", "lft", "rgt"))
+                total = v + np.concatenate([up[:, None], v[:, :-1]], axis=1)
+                total += np.concatenate([v[:, 1:], down[:, None]], axis=1)
+                total += np.concatenate([left[:, :, None], v[:, :, :-1]], axis=2)
+                total += np.concatenate([v[:, :, 1:], right[:, :, None]], axis=2)
+                rank, across = b.column("target").to_numpy(), b.column("tiles_x").to_numpy()
+                row = ((rank // across) * side)[:, None, None] + np.arange(side)[:, None] + np.zeros(side, np.int64)
+                col = ((rank % across) * side)[:, None, None] + np.arange(side) + np.zeros((side, 1), np.int64)
+                each = pa.array(np.repeat(np.arange(n), side * side))
+                yield pa.RecordBatch.from_arrays(
+                    [b.column("run_id").take(each), b.column("step").take(each), pa.array(row.ravel(), pa.int32()),
+                     pa.array(col.ravel(), pa.int32()), pa.array((total / 5.0).ravel(), pa.float64())],
+                    names=["run_id", "step", "row", "col", "value"],
+                )
 
 
 def smooth_tiles(tiles: DataFrame, runs: DataFrame, gates: DataFrame) -> DataFrame:
@@ -190,8 +216,8 @@ def smooth_tiles(tiles: DataFrame, runs: DataFrame, gates: DataFrame) -> DataFra
 
     Each tile sends its whole array to itself and one edge strip to each of its
     four neighbours, so the exchange moves one copy of the cells plus 4d values
-    per tile instead of five copies of every cell. The stencil itself runs as a
-    higher-order array expression inside the JVM.
+    per tile instead of five copies of every cell. The stencil runs in NumPy over
+    Arrow batches of whole tiles. Where a neighbour is missing, its cells count as NaN.
 
     ``tiles``: ``run_id, step, rank, values`` with exactly one tile per rank.
     """
@@ -236,19 +262,61 @@ def smooth_tiles(tiles: DataFrame, runs: DataFrame, gates: DataFrame) -> DataFra
     gathered = messages.groupBy("run_id", "step", "target", "side", "tiles_x").agg(
         *[pick(k) for k in ("self", "up", "down", "lft", "rgt")]
     )
-    smoothed = gathered.select(
-        "run_id", "step", "target", "side", "tiles_x", F.expr(_SMOOTH).alias("smoothed")
+    unknown = F.array_repeat(F.lit(float("nan")).cast("float"), F.col("side").cast("int"))
+    whole = gathered.where(F.col("v").isNotNull()).select(
+        "run_id", "step", "target", "side", "tiles_x", "v", *[F.coalesce(k, unknown).alias(k) for k in ("up", "down", "lft", "rgt")]
     )
-    d, tr, tc = F.col("side"), (F.col("target") / F.col("tiles_x")).cast("int"), F.pmod("target", "tiles_x")
-    return smoothed.select(
-        "run_id", "step", "side", tr.alias("tr"), tc.alias("tc"), F.posexplode("smoothed").alias("pos", "value")
-    ).select(
-        "run_id",
-        "step",
-        (F.col("tr") * d + (F.col("pos") / d).cast("int")).cast("int").alias("row"),
-        (F.col("tc") * d + F.pmod("pos", d)).cast("int").alias("col"),
-        "value",
+    return whole.mapInArrow(_smooth_batches, "run_id string, step int, row int, col int, value double")
+
+
+# ---------------------------------------------------------------------------
+# Change from one step to the next
+
+
+def _change_batches(batches):
+    """Per pair of tiles: finite cell pairs, their greatest difference and sum of squares."""
+    for b in batches:
+        if b.num_rows == 0:
+            continue
+        now, before = (b.column(k).flatten().to_numpy(zero_copy_only=False).astype(np.float64) for k in ("now", "before"))
+        starts = np.append(0, np.cumsum(b.column("now").value_lengths().to_numpy(zero_copy_only=False)))[:-1]
+        kept = np.isfinite(now) & np.isfinite(before)
+        change = np.abs(np.subtract(now, before, out=np.zeros(len(now)), where=kept))
+        compared = np.add.reduceat(kept.astype(np.int64), starts)
+        yield pa.RecordBatch.from_arrays(
+            [b.column("run_id"), b.column("step"), pa.array(compared),
+             pa.array(np.maximum.reduceat(change, starts), mask=compared == 0), pa.array(np.add.reduceat(change**2, starts))],
+            names=["run_id", "step", "compared", "max_change", "squares"],
+        )
+
+
+def step_changes(tiles: DataFrame) -> DataFrame:
+    """How much each grid differs from the grid of its run one step earlier.
+
+    ``tiles``: ``run_id, step, rank, values`` of complete grids, one tile per
+    rank (see ``smoothable_steps``). Cells are compared as double; pairs with a
+    NaN or an infinity are left out. Returns ``compared`` pairs, the greatest
+    difference and the root mean square of all, null where no pair is left.
+
+    Each tile goes to its own step and to the next one, where the two meet:
+    the frames are decoded once, and one exchange moves each tile twice.
+    """
+    one = F.lit(1).cast("long")
+    at = F.explode(F.array(F.struct(F.col("step").cast("long").alias("at"), F.lit(True).alias("own")),
+                           F.struct((F.col("step") + one).alias("at"), F.lit(False).alias("own"))))
+    sent = tiles.select("run_id", "rank", "values", at.alias("m")).select("run_id", "rank", "values", "m.*")
+    pairs = sent.groupBy("run_id", "rank", "at").agg(
+        F.first(F.when(F.col("own"), F.col("values")), ignorenulls=True).alias("now"),
+        F.first(F.when(~F.col("own"), F.col("values")), ignorenulls=True).alias("before"),
+    ).where(F.col("now").isNotNull() & F.col("before").isNotNull())
+    parts = pairs.select("run_id", F.col("at").cast("int").alias("step"), "now", "before").mapInArrow(
+        _change_batches, "run_id string, step int, compared bigint, max_change double, squares double"
+    )
+    total = parts.groupBy(*STEP_KEYS).agg(
+        F.sum("compared").alias("compared"), F.max("max_change").alias("max_change"), F.sum("squares").alias("squares")
     )
+    mean = F.when(F.col("compared") > 0, F.sqrt(F.col("squares") / F.col("compared")))
+    return total.select(*STEP_KEYS, "compared", "max_change", mean.alias("rms_change"))
 
 
 __all__ = [
@@ -265,4 +333,5 @@ __all__ = [
     "histogram_percent",
     "smoothable_steps",
     "smooth_tiles",
+    "step_changes",
 ]

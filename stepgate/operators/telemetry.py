@@ -445,6 +445,31 @@ def control_view(align: DataFrame, runs: DataFrame, gates: DataFrame, limits: Da
     return df.withColumn("reason", F.when(~skip, reason)).withColumn("reward_cost", cost_reward(F.col("limit")))
 
 
+def overload_episodes(view: DataFrame) -> DataFrame:
+    """Unbroken series of alerting seconds in the control view, one row each.
+
+    A calm row ends an episode, a second that nobody logged does not. The
+    number of calm rows so far is the same for all rows of an episode; it comes
+    from a chunked scan, so an episode may cross any number of chunks.
+    ``recovered`` says whether the run has a later row.
+    """
+    calm = F.col("reason").isNull().cast("long")
+    rows = view.select("run_id", "second", "reason", "backlog_gib")
+    marked = materialize(prefix_scan(rows, ["run_id"], ["second"], second_chunks(), {"calm": ("sum", calm)}), "episodes")
+    episodes = marked.where(F.col("reason").isNotNull()).groupBy("run_id", "calm").agg(
+        F.min("second").alias("start_second"),
+        F.max("second").alias("end_second"),
+        F.count("*").alias("alerts"),
+        F.max("backlog_gib").alias("peak_backlog_gib"),
+        F.min_by("reason", "second").alias("first_reason"),
+    )
+    ends = marked.groupBy("run_id").agg(F.max("second").alias("last_second"))
+    return episodes.join(ends, "run_id").select(
+        "run_id", "start_second", "end_second", "alerts", "peak_backlog_gib", "first_reason",
+        (F.col("last_second") > F.col("end_second")).alias("recovered"),
+    )
+
+
 def transitions_from_view(view: DataFrame, chunked: bool = True) -> DataFrame:
     """Training table of state, action, reward and next state per run tick,
     from the control view (one row per logged second).

@@ -15,7 +15,8 @@ from stepgate.functions.columns import gate_sizes, le_int32
 from stepgate.operators import grid
 from stepgate.operators.arrivals import count_per_second
 from stepgate.operators.scans import prefix_scan, time_chunks
-from stepgate.session import table_path
+from stepgate.session import job_folder, table_path
+from stepgate.sinks.tables import write_decoded
 from stepgate.sources import frames as fr
 from stepgate.sources.tables import read_runs
 
@@ -33,14 +34,22 @@ def _summaries(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
     return fr.summarize_grid(_frames(spark, data_dir, "run_id", *cols))
 
 
+def _sums(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """Summaries without bin counts."""
+    return fr.summarize_grid(_frames(spark, data_dir, "run_id", *cols), bins=None)
+
+
 # ---------------------------------------------------------------------------
 # Decoding
 
 
 def decode_grid_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed tile rows of every valid grid frame; markers, header-only and
-    malformed frames left out (malformed ones are listed by ``frame_rejects``)."""
-    return fr.decode_grid(_frames(spark, data_dir))
+    """Typed tile rows of every valid grid frame; markers and header-only frames
+    are left out. The rows are written as a table beside the quarantine of
+    malformed frames, below the checkpoint folder, and read back."""
+    frames = _frames(spark, data_dir)
+    rows, _ = write_decoded(fr.decode_grid(frames), fr.grid_rejects(frames), job_folder(spark, "grid-tiles"))
+    return rows
 
 
 def decode_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +143,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frame_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of the cells of every single frame; no merging, no gate."""
-    return grid.frame_mean(_summaries(spark, data_dir, "received_at"))
+    return grid.frame_mean(_sums(spark, data_dir, "received_at"))
 
 
 def frame_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,22 +153,22 @@ def frame_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell count and sum of each rank's tile per step, over all its fragments and copies."""
-    return grid.rank_totals(_summaries(spark, data_dir))
+    return grid.rank_totals(_sums(spark, data_dir))
 
 
 def rank_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each complete rank tile per step."""
-    return grid.rank_mean(_summaries(spark, data_dir), _gates(spark, data_dir))
+    return grid.rank_mean(_sums(spark, data_dir), _gates(spark, data_dir))
 
 
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean over all ranks' cells of each complete step."""
-    return grid.global_mean(_summaries(spark, data_dir), _gates(spark, data_dir))
+    return grid.global_mean(_sums(spark, data_dir), _gates(spark, data_dir))
 
 
 def incomplete_grid_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short and over-full rank tiles and steps, with their counts."""
-    return grid.incomplete_grid_groups(_summaries(spark, data_dir), _gates(spark, data_dir))
+    return grid.incomplete_grid_groups(_sums(spark, data_dir), _gates(spark, data_dir))
 
 
 def rank_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,15 +186,23 @@ def two_level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.two_level_summary(_summaries(spark, data_dir), _gates(spark, data_dir))
 
 
-def grid_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One five-point smoothing pass over each complete stored global grid."""
+def _whole_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tiles of the steps in which every rank sent exactly one whole tile."""
     runs = read_runs(spark, data_dir)
-    gates = gate_sizes(runs)
     frames = _frames(spark, data_dir, "run_id")
-    steps = grid.smoothable_steps(frames, runs, gates)
+    steps = grid.smoothable_steps(frames, runs, gate_sizes(runs))
     keyed = frames.withColumn("step", le_int32("frame", 4)).join(steps, ["run_id", "step"], "left_semi")
-    tiles = fr.decode_grid(keyed.drop("step")).select("run_id", "step", "rank", "values")
-    return grid.smooth_tiles(tiles, runs, gates)
+    return fr.decode_grid(keyed.drop("step")).select("run_id", "step", "rank", "values")
+
+
+def grid_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One five-point smoothing pass over each complete stored global grid."""
+    return grid.smooth_tiles(_whole_grids(spark, data_dir), read_runs(spark, data_dir), _gates(spark, data_dir))
+
+
+def grid_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each complete grid against the step before, to see whether a run converges."""
+    return grid.step_changes(_whole_grids(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -429,7 +446,7 @@ GROUP BY b.run_id, b.step, g.per_step HAVING count(*) = g.per_step
 """
 ).replace("{_BIN_COUNTS}", _BIN_COUNTS)
 
-GRID_SMOOTHING_SQL = (
+WHOLE_GRIDS_SQL = (
     GRID_CELLS_SQL
     + """,
 ok AS (
@@ -437,7 +454,25 @@ ok AS (
   GROUP BY v.run_id, v.step, g.n_ranks, g.per_rank
   HAVING count(*) = g.n_ranks AND count(DISTINCT v.rank) = g.n_ranks AND min(v.rank) = 0
      AND max(v.rank) = g.n_ranks - 1 AND min((v.len - 8) // 4) = g.per_rank AND max((v.len - 8) // 4) = g.per_rank
-),
+)"""
+)
+
+GRID_CONVERGENCE_SQL = (
+    WHOLE_GRIDS_SQL
+    + """,
+kept AS (SELECT c.run_id, c.step, c.rank, c.pos, c.value FROM cells c JOIN ok USING (run_id, step)),
+pairs AS (
+  SELECT n.run_id, n.step, CASE WHEN isfinite(n.value) AND isfinite(b.value) THEN abs(n.value - b.value) END AS change
+  FROM kept n JOIN kept b ON b.run_id = n.run_id AND b.step = n.step - 1 AND b.rank = n.rank AND b.pos = n.pos
+)
+SELECT run_id, step, count(change) AS compared, max(change) AS max_change, sqrt(avg(change * change)) AS rms_change
+FROM pairs GROUP BY run_id, step
+"""
+)
+
+GRID_SMOOTHING_SQL = (
+    WHOLE_GRIDS_SQL
+    + """,
 placed AS (
   SELECT c.run_id, c.step, g.side * g.tiles_y AS h, g.side * g.tiles_x AS w,
          (c.rank // g.tiles_x) * g.side + c.pos // g.side AS row,

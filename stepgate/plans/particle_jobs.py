@@ -9,22 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stepgate.operators import atoms as at
-from stepgate.session import table_path
+from stepgate.session import job_folder, table_path
+from stepgate.sinks.tables import write_decoded
 from stepgate.sources import frames as fr
 
 
-def _atoms(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = fr.read_frames(spark, table_path(data_dir, "particle_frames")).select("run_id", "received_at", "frame")
-    return fr.decode_atoms(df)
-
-
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fr.atom_positions(_atoms(spark, data_dir))
+    frames = fr.read_frames(spark, table_path(data_dir, "particle_frames")).select("run_id", "frame")
+    return fr.atom_positions(fr.decode_atoms(frames, fr.POSITION_COLUMNS))
 
 
 def decode_particle_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per atom of every valid particle frame."""
-    return _atoms(spark, data_dir)
+    """One typed row per atom of every valid particle frame, written as a table
+    beside the quarantine of malformed frames, and read back."""
+    frames = fr.read_frames(spark, table_path(data_dir, "particle_frames"))
+    atoms = fr.decode_atoms(frames.select("run_id", "received_at", "frame"))
+    rows, _ = write_decoded(atoms, fr.particle_rejects(frames), job_folder(spark, "atoms"))
+    return rows
 
 
 def atom_rank_mean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stepgate.functions.columns import gate_sizes
 from stepgate.operators import telemetry as tm
 from stepgate.session import materialize, table_path
+from stepgate.sinks.tables import write_by_run
 from stepgate.sources import logs
 from stepgate.sources.tables import read_log_lines, read_runs
 
@@ -168,6 +169,11 @@ def overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.filter(F.col("reason").isNotNull()).select("run_id", "second", "reason")
 
 
+def overload_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive overload alerts of a run joined into episodes."""
+    return tm.overload_episodes(control_view(spark, data_dir))
+
+
 def score_rewards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second throughput, change and cost rewards."""
     return chain(spark, data_dir).rewards
@@ -205,8 +211,9 @@ def batch_keepup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backpressure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run and logged second: throughput, loss, backlog, limit and alert."""
-    return control_view(spark, data_dir).select(
+    """Per run and logged second: throughput, loss, backlog, limit and alert,
+    written with one folder for each run below the checkpoint folder."""
+    report = control_view(spark, data_dir).select(
         "run_id",
         "second",
         "avg_mib_s",
@@ -215,6 +222,7 @@ def backpressure_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("limit").cast("double").alias("limit_gib"),
         F.col("reason").isNotNull().alias("alert"),
     )
+    return write_by_run(report, "backpressure-report")
 
 
 POLICY_DISCOUNT = 0.9
@@ -379,6 +387,19 @@ WHERE r.limit_gib IS NOT NULL AND b.backlog_gib > r.limit_gib
 """
 )
 OVERLOAD_ALERTS_SQL = TELEMETRY_SQL + "SELECT * FROM alerts"
+OVERLOAD_EPISODES_SQL = (
+    TELEMETRY_SQL
+    + """,
+marked AS (
+  SELECT b.run_id, b.second, b.backlog_gib, al.reason, max(b.second) OVER (PARTITION BY b.run_id) AS last_second,
+         count(*) FILTER (WHERE al.reason IS NULL) OVER (PARTITION BY b.run_id ORDER BY b.second) AS calm
+  FROM backlog b LEFT JOIN alerts al ON al.run_id = b.run_id AND al.second = b.second
+)
+SELECT run_id, min(second) AS start_second, max(second) AS end_second, count(*) AS alerts,
+       max(backlog_gib) AS peak_backlog_gib, arg_min(reason, second) AS first_reason, max(last_second) > max(second) AS recovered
+FROM marked WHERE reason IS NOT NULL GROUP BY run_id, calm
+"""
+)
 SCORE_REWARDS_SQL = TELEMETRY_SQL + "SELECT * FROM rewards"
 RUN_SCORES_SQL = (
     TELEMETRY_SQL

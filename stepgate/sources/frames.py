@@ -14,6 +14,7 @@ every input column except ``frame``, so callers prune columns before decoding.
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -178,25 +179,28 @@ def _summarize_grid_batches(batches, keep, bins):
             step = codec.read_i32(data, starts + 4)
             vals, cells = codec.grid_payload_floats(data, starts, lengths)
             totals = codec.segment_sums(vals, cells)
-            counts = codec.segment_bin_counts(codec.modulo_bins(vals, bins), cells, bins)
             cols = [b.column(k) for k in keep]
             cols += [
                 pa.array(rank, pa.int32()),
                 pa.array(step, pa.int32()),
                 pa.array(cells, pa.int64()),
                 pa.array(totals, pa.float64()),
-                codec.fixed_lists(counts, pa.int64()),
             ]
-            yield pa.RecordBatch.from_arrays(cols, names=keep + ["rank", "step", "n", "total", "counts"])
+            names = keep + ["rank", "step", "n", "total"]
+            if bins:
+                counts = codec.segment_bin_counts(codec.modulo_bins(vals, bins), cells, bins)
+                cols.append(codec.fixed_lists(counts, pa.int64()))
+                names = names + ["counts"]
+            yield pa.RecordBatch.from_arrays(cols, names=names)
 
 
-def summarize_grid(frames: DataFrame, bins: int = codec.NUM_BINS) -> DataFrame:
+def summarize_grid(frames: DataFrame, bins: int | None = codec.NUM_BINS) -> DataFrame:
     """Reduce every valid grid frame to ``rank, step, n, total, counts`` in one pass.
 
     ``n`` is its cell count, ``total`` the double sum of its cells (NaN
-    propagates) and ``counts`` its ``bins`` bin counts. Every grid aggregate
-    starts from these per-frame partials, so the cells themselves never reach a
-    shuffle.
+    propagates) and ``counts`` its ``bins`` bin counts, left out with
+    ``bins=None`` for jobs that need no histogram. Every grid aggregate starts
+    from these per-frame partials, so the cells themselves never reach a shuffle.
     """
     keep = _passthrough(frames)
     schema = T.StructType(
@@ -206,8 +210,8 @@ def summarize_grid(frames: DataFrame, bins: int = codec.NUM_BINS) -> DataFrame:
             T.StructField("step", T.IntegerType()),
             T.StructField("n", T.LongType()),
             T.StructField("total", T.DoubleType()),
-            T.StructField("counts", T.ArrayType(T.LongType())),
         ]
+        + ([T.StructField("counts", T.ArrayType(T.LongType()))] if bins else [])
     )
     fn = functools.partial(_summarize_grid_batches, keep=[f.name for f in keep], bins=bins)
     return valid_grid_frames(frames).mapInArrow(fn, schema)
@@ -277,8 +281,9 @@ ATOM_FIELDS = [
 ] + [T.StructField(name, T.DoubleType()) for name in codec.PARTICLE_REALS]
 
 
-def _decode_particle_batches(batches, keep):
-    names = keep + [f.name for f in ATOM_FIELDS]
+def _decode_particle_batches(batches, keep, fields):
+    names = keep + fields
+    wanted = [i for i, name in enumerate(codec.PARTICLE_REALS) if name in fields]
     for whole in batches:
         for b in codec.batch_slices(whole, "frame"):
             data, starts, lengths = codec.binary_parts(b.column("frame"))
@@ -298,7 +303,7 @@ def _decode_particle_batches(batches, keep):
                 frame_ix.append(np.repeat(sel, n_local[sel]))
                 gid.append(atoms["gid"].astype(np.int32))
                 species.append(atoms["species"].astype(np.int32))
-                reals.append(atoms["reals"].astype(np.float64))
+                reals.append(atoms["reals"][:, wanted].astype(np.float64))
             if frame_ix:
                 fi = np.concatenate(frame_ix)
                 order = np.argsort(fi, kind="stable")
@@ -310,36 +315,45 @@ def _decode_particle_batches(batches, keep):
                 fi = np.zeros(0, np.int64)
                 gid_a = np.zeros(0, np.int32)
                 species_a = np.zeros(0, np.int32)
-                reals_a = np.zeros((0, 10), np.float64)
+                reals_a = np.zeros((0, len(wanted)), np.float64)
             take = pa.array(fi, pa.int64())
             cols = [b.column(k).take(take) for k in keep]
-            cols += [
-                pa.array(step[fi], pa.int32()),
-                pa.array(gid_a, pa.int32()),
-                pa.array(rank[fi], pa.int32()),
-                pa.array(n_local[fi].astype(np.int32), pa.int32()),
-                pa.array(n_global[fi], pa.int32()),
-                pa.array(species_a, pa.int32()),
-            ]
-            cols += [pa.array(np.ascontiguousarray(reals_a[:, i]), pa.float64()) for i in range(10)]
+            whole_numbers = {
+                "step": step[fi],
+                "gid": gid_a,
+                "rank": rank[fi],
+                "n_local": n_local[fi].astype(np.int32),
+                "n_global": n_global[fi],
+                "species": species_a,
+            }
+            cols += [pa.array(v, pa.int32()) for name, v in whole_numbers.items() if name in fields]
+            cols += [pa.array(np.ascontiguousarray(reals_a[:, i]), pa.float64()) for i in range(len(wanted))]
             yield pa.RecordBatch.from_arrays(cols, names=names)
 
 
-def decode_atoms(frames: DataFrame) -> DataFrame:
+def decode_atoms(frames: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One typed row per atom of every valid particle frame, either real width.
 
     Reals come out as double (f32 widened exactly), so equal atoms at width 4
     and 8 give equal rows. A valid frame with ``n_local = 0`` gives no rows.
+    ``columns`` names the atom columns to decode; without it all come out.
     """
     keep = _passthrough(frames)
-    schema = T.StructType(keep + ATOM_FIELDS)
-    fn = functools.partial(_decode_particle_batches, keep=[f.name for f in keep])
+    unknown = set(columns or ()) - {f.name for f in ATOM_FIELDS}
+    if unknown:
+        raise ValueError(f"unknown atom columns: {sorted(unknown)}")
+    fields = [f for f in ATOM_FIELDS if columns is None or f.name in columns]
+    schema = T.StructType(keep + fields)
+    fn = functools.partial(_decode_particle_batches, keep=[f.name for f in keep], fields=[f.name for f in fields])
     return valid_particle_frames(frames).mapInArrow(fn, schema)
 
 
+POSITION_COLUMNS = ["step", "gid", "rank", "n_global", "r1", "r2", "r3"]
+
+
 def atom_positions(atoms: DataFrame) -> DataFrame:
     """Keeps only what position analytics need."""
-    return atoms.select("run_id", "step", "gid", "rank", "n_global", "r1", "r2", "r3")
+    return atoms.select("run_id", *POSITION_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

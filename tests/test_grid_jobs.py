@@ -24,6 +24,7 @@ CASES = [
     ("global_histogram", g.global_histogram, g.GLOBAL_HISTOGRAM_SQL),
     ("two_level_summary", g.two_level_summary, g.TWO_LEVEL_SUMMARY_SQL),
     ("grid_smoothing", g.grid_smoothing, g.GRID_SMOOTHING_SQL),
+    ("grid_convergence", g.grid_convergence, g.GRID_CONVERGENCE_SQL),
 ]
 
 

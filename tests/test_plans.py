@@ -11,7 +11,7 @@ JOBS = [
     grid_jobs.frame_payload_totals, grid_jobs.frames_per_second, grid_jobs.step_completion_time,
     grid_jobs.late_arrivals, grid_jobs.frame_mean, grid_jobs.frame_histogram, grid_jobs.rank_totals,
     grid_jobs.rank_mean, grid_jobs.global_mean, grid_jobs.incomplete_grid_groups, grid_jobs.rank_histogram,
-    grid_jobs.global_histogram, grid_jobs.two_level_summary, grid_jobs.grid_smoothing,
+    grid_jobs.global_histogram, grid_jobs.two_level_summary, grid_jobs.grid_smoothing, grid_jobs.grid_convergence,
     particle_jobs.decode_particle_frames, particle_jobs.atom_rank_mean, particle_jobs.atom_global_mean,
     particle_jobs.atom_rank_histogram, particle_jobs.atom_global_histogram, particle_jobs.atom_step_pairs,
     particle_jobs.step_displacement, particle_jobs.incomplete_particle_steps,

@@ -17,6 +17,7 @@ CASES = [
     ("backlog", t.backlog, t.BACKLOG_SQL),
     ("limit_breaches", t.limit_breaches, t.LIMIT_BREACHES_SQL),
     ("overload_alerts", t.overload_alerts, t.OVERLOAD_ALERTS_SQL),
+    ("overload_episodes", t.overload_episodes, t.OVERLOAD_EPISODES_SQL),
     ("score_rewards", t.score_rewards, t.SCORE_REWARDS_SQL),
     ("build_transitions", t.build_transitions, t.BUILD_TRANSITIONS_SQL),
     ("run_scores", t.run_scores, t.RUN_SCORES_SQL),
