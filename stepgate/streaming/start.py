@@ -37,7 +37,7 @@ def _groups(
     """Gates come from ``runs`` or, for every run, from a tile size ``gate`` in cells and ``n_ranks``."""
     if runs is None and (gate is None or n_ranks is None):
         raise ValueError("give either runs or both gate and n_ranks")
-    partials = jobs.grid_partials(frames, runs, path, fixed=(gate, n_ranks))
+    partials = jobs.grid_partials(frames, runs, path, fixed=(gate, n_ranks), with_counts=with_counts)
     return {"groups": jobs.gated_grid(partials, levels, with_counts, when_closed)}
 
 
