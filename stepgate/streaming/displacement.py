@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stepgate.streaming.state import LATE_SECONDS, SEEN_SECONDS, STATE_SCHEMA, GatedAttempts, output_schema
+from stepgate.streaming.state import LATE_SECONDS, SEEN_SECONDS, gated_attempts
 
 #: Atom ids per bucket.
 BUCKET = 1024
@@ -91,7 +91,6 @@ def step_displacements(sums: DataFrame) -> DataFrame:
     rows = sums.withWatermark("received_at", f"{SEEN_SECONDS} seconds").select(
         "run_id", "step", "n_global", "received_at", "n", F.lit(0.0).alias("total"), "sums", F.col("n_global").cast("long").alias("gate")
     )
-    add = GatedAttempts([f.name for f in KEYS], with_sums=True, gap_seconds=WAIT_SECONDS)
-    steps = rows.groupBy("run_id", "step", "n_global").applyInPandasWithState(add, output_schema(KEYS), STATE_SCHEMA, "append", "EventTimeTimeout")
+    steps = gated_attempts(rows, KEYS, with_sums=True, gap_seconds=WAIT_SECONDS)
     names = ("lag_product_r1", "lag_product_r2", "lag_product_r3", "msd")
     return steps.where("kind = 'result'").select("run_id", "step", "n_global", "n", *[(F.col("sums")[k] / F.col("n")).alias(c) for k, c in enumerate(names)])

@@ -16,8 +16,10 @@ Frames that come later than allowed are reported too, as rows of kind ``late``.
 For that the stream's watermark trails the newest arrival by ``SEEN_SECONDS``, so
 Spark hands late frames on, and timers are set back by as much.
 
-The state of a group is one small row per open attempt (counts, sums, first and
-last event time, a released flag), so it grows with open groups, never with frames.
+A group often has a single frame, and a call into Python costs more than adding it.
+So groups of neighbouring ranks and steps (``BLOCKS``) share one state row, an array
+with a record per open attempt, and are worked on together. State grows with open
+groups, never with frames, and no row holds more groups than a block has.
 """
 
 from __future__ import annotations
@@ -27,35 +29,29 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
 GAP_SECONDS = 20
 #: How far a frame may arrive behind the newest one and still count.
 LATE_SECONDS = 120
 #: How far behind the newest one a frame is still seen, and reported as late.
 SEEN_SECONDS = 365 * 24 * 3600
+#: How many neighbouring ranks and steps share a state row.
+BLOCKS = {"rank": 16, "step": 64}
 
-ATTEMPT = T.StructType(
-    [
-        T.StructField("first_us", T.LongType()),
-        T.StructField("last_us", T.LongType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("total", T.DoubleType()),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-        T.StructField("sums", T.ArrayType(T.DoubleType())),
-        T.StructField("gate", T.LongType()),
-        T.StructField("released", T.BooleanType()),
-    ]
+#: The open attempts of a block as records, and how many bins and sums each has.
+STATE_SCHEMA = T.StructType(
+    [T.StructField("bins", T.IntegerType()), T.StructField("sums", T.IntegerType()), T.StructField("attempts", T.BinaryType())]
 )
-STATE_SCHEMA = T.StructType([T.StructField("attempts", T.ArrayType(ATTEMPT))])
 
 # kind: 'result' (released once), 'expiry' (closed without release), 'late' (frames
 # that came too late, with status 'late') or 'update' (running totals of an attempt
 # touched in this micro-batch; n is 0 where an attempt became part of another).
 OUTPUT_FIELDS = [
     T.StructField("kind", T.StringType()),
-    T.StructField("first_at", T.TimestampType()),
+    T.StructField("first_at", T.LongType()),
     T.StructField("n", T.LongType()),
     T.StructField("total", T.DoubleType()),
     T.StructField("counts", T.ArrayType(T.LongType())),
@@ -65,154 +61,147 @@ OUTPUT_FIELDS = [
 ]
 
 
-def output_schema(key_fields: Sequence[T.StructField]) -> T.StructType:
-    return T.StructType(list(key_fields) + OUTPUT_FIELDS)
-
-
-def _to_us(ts: pd.Series) -> np.ndarray:
-    values = pd.to_datetime(ts, utc=True)
-    return values.dt.tz_convert("UTC").dt.tz_localize(None).to_numpy(dtype="datetime64[us]").astype(np.int64)
-
-
-class _Attempt:
-    __slots__ = ("first_us", "last_us", "n", "total", "counts", "sums", "gate", "released")
+def _record(keys: int, bins: int, sums: int) -> np.dtype:
+    """An attempt: its group, first and last arrival in epoch µs, and what it adds up.
+    ``fresh`` marks attempts that the current micro-batch touched."""
+    return np.dtype(
+        [
+            ("key", "<i4", (keys,)), ("first", "<i8"), ("last", "<i8"), ("n", "<i8"), ("total", "<f8"), ("gate", "<i8"),
+            ("released", "?"), ("fresh", "?"), ("counts", "<i8", (bins,)), ("sums", "<f8", (sums,)),
+        ]
+    )
 
-    def __init__(self, first_us, last_us, n, total, counts, sums, gate, released=False):
-        self.first_us = int(first_us)
-        self.last_us = int(last_us)
-        self.n = int(n)
-        self.total = float(total)
-        self.counts = None if counts is None else np.asarray(counts, dtype=np.int64)
-        self.sums = None if sums is None else np.asarray(sums, dtype=np.float64)
-        self.gate = int(gate)
-        self.released = bool(released)
 
-    def as_state(self):
-        counts, sums = self.lists()
-        return (self.first_us, self.last_us, self.n, self.total, counts, sums, self.gate, self.released)
+def join_attempts(pieces: np.ndarray, gap_us: int) -> tuple[np.ndarray, np.ndarray]:
+    """Joins pieces of a group that lie at most ``gap_us`` apart.
 
-    def lists(self):
-        return (
-            None if self.counts is None else [int(x) for x in self.counts],
-            None if self.sums is None else [float(x) for x in self.sums],
-        )
-
-    def join(self, other: _Attempt) -> None:
-        """Takes in an attempt that starts no earlier than this one."""
-        self.last_us = max(self.last_us, other.last_us)
-        self.n += other.n
-        self.total += other.total
-        if self.counts is not None:
-            self.counts = self.counts + other.counts
-        if self.sums is not None:
-            self.sums = self.sums + other.sums
-        self.released = self.released or other.released
+    Also returns the pieces that were attempts before and are now part of one that starts earlier.
+    """
+    if not len(pieces):
+        return pieces, pieces
+    pieces = pieces[np.lexsort([pieces["first"], *pieces["key"].T])]
+    other = np.r_[True, (pieces["key"][1:] != pieces["key"][:-1]).any(axis=1)]
+    # The latest arrival so far within the group: running maxima that start anew with each group.
+    times, place = np.unique(pieces["last"], return_inverse=True)
+    base = np.cumsum(other) * len(times)
+    reached = times[np.maximum.accumulate(base + place) - base]
+    starts = np.flatnonzero(other | np.r_[True, pieces["first"][1:] - reached[:-1] > gap_us])
+    joined = pieces[starts]
+    for name, add in {"last": np.maximum, "released": np.logical_or, "fresh": np.logical_or}.items():
+        joined[name] = add.reduceat(pieces[name], starts)
+    for name in ("n", "total", "counts", "sums"):
+        joined[name] = np.add.reduceat(pieces[name], starts, axis=0)
+    first = np.repeat(joined["first"], np.diff([*starts, len(pieces)]))
+    return joined, pieces[~pieces["fresh"] & (pieces["first"] != first)]
 
 
 class GatedAttempts:
-    """The state function for ``applyInPandasWithState``.
+    """The state function of ``gated_attempts``, for all groups of one block.
 
-    Input rows carry ``received_at``, ``n``, ``total``, ``gate`` and, when
-    asked for, ``counts`` (bin counts) and ``sums`` (further additive values);
-    their watermark must trail by ``SEEN_SECONDS``. ``emit_updates`` adds an
-    'update' row per attempt touched in a batch, for running totals;
-    ``gap_seconds`` sets the attempt gap.
+    ``names`` are the groups' keys in output order; those in ``BLOCKS`` vary within a block.
     """
 
     def __init__(
         self,
-        key_names: Sequence[str],
+        names: Sequence[str],
         with_counts: bool = False,
         with_sums: bool = False,
         emit_updates: bool = False,
         when_closed: bool = False,
         gap_seconds: float = GAP_SECONDS,
     ):
-        self.key_names = list(key_names)
+        self.names = list(names)
+        self.inner = [k for k in names if k in BLOCKS]
+        self.outer = [k for k in names if k not in BLOCKS]
         self.with_counts = with_counts
         self.with_sums = with_sums
         self.emit_updates = emit_updates
         self.when_closed = when_closed
         self.gap_us = int(gap_seconds * 1_000_000)
 
-    def _row(self, key, kind, a: _Attempt, status=None, n=None):
-        counts, sums = a.lists()
-        return [*key, kind, pd.Timestamp(a.first_us, unit="us"), a.n if n is None else n, a.total, counts, sums, a.gate, status]
-
-    def _close(self, key, a: _Attempt, out: list) -> None:
-        if a.released:
-            return
-        if a.n == a.gate:
-            out.append(self._row(key, "result", a))
-        else:
-            out.append(self._row(key, "expiry", a, "expired" if a.n < a.gate else "overfull"))
-
-    def _pieces(self, frames: list[pd.DataFrame], bar_us: int) -> tuple[list[_Attempt], list[_Attempt]]:
-        """The attempts that the frames of one micro-batch form by themselves, and the frames older than ``bar_us``."""
-        pdf = pd.concat(frames, ignore_index=True)
-        t = _to_us(pdf["received_at"])
-        order = np.argsort(t, kind="stable")
-        t = t[order]
-        n, total, gate = (pdf[c].to_numpy()[order] for c in ("n", "total", "gate"))
-        counts = np.stack(pdf["counts"].to_numpy())[order].astype(np.int64) if self.with_counts else None
-        sums = np.stack(pdf["sums"].to_numpy())[order].astype(np.float64) if self.with_sums else None
-
-        def piece(lo: int, hi: int) -> _Attempt:
-            return _Attempt(
-                t[lo], t[hi - 1], n[lo:hi].sum(), float(np.sum(total[lo:hi])),
-                None if counts is None else counts[lo:hi].sum(axis=0), None if sums is None else sums[lo:hi].sum(axis=0), gate[lo],
-            )
-
-        late = int(np.searchsorted(t, bar_us))
-        starts = late + np.flatnonzero(np.r_[True, np.diff(t[late:]) > self.gap_us]) if late < len(t) else []
-        return [piece(lo, hi) for lo, hi in zip(starts, [*starts[1:], len(t)])], [piece(k, k + 1) for k in range(late)]
-
-    def __call__(self, key, pdfs: Iterator[pd.DataFrame], state):
-        key = tuple(k.item() if hasattr(k, "item") else k for k in key)
-        out: list = []
-        known = [_Attempt(*a) for a in state.get[0]] if state.exists else []
+    def _frames(self, pdf: pd.DataFrame) -> np.ndarray:
+        """A record per frame."""
+        counts = np.stack(pdf["counts"].to_numpy()) if self.with_counts else np.zeros((len(pdf), 0))
+        sums = np.stack(pdf["sums"].to_numpy()) if self.with_sums else np.zeros((len(pdf), 0))
+        out = np.zeros(len(pdf), _record(len(self.inner), counts.shape[1], sums.shape[1]))
+        out["key"] = pdf[self.inner].to_numpy()
+        out["first"] = out["last"] = pdf["at"].to_numpy()
+        for name in ("n", "total", "gate"):
+            out[name] = pdf[name].to_numpy()
+        out["counts"], out["sums"], out["fresh"] = counts, sums, True
+        return out
+
+    def _rows(self, key: tuple, found: list[tuple[str, str | None, np.ndarray]]) -> pd.DataFrame:
+        a = np.concatenate([part for _, _, part in found])
+        sizes = [len(part) for _, _, part in found]
+        columns = dict(zip(self.outer, key)) | {k: a["key"][:, i] for i, k in enumerate(self.inner)}
+        columns = {k: columns[k] for k in self.names} | {
+            "kind": np.repeat(np.array([kind for kind, _, _ in found], object), sizes),
+            "first_at": a["first"],
+            "n": a["n"],
+            "total": a["total"],
+            "counts": list(a["counts"]) if self.with_counts else None,
+            "sums": list(a["sums"]) if self.with_sums else None,
+            "expected": a["gate"],
+            "status": np.repeat(np.array([status for _, status, _ in found], object), sizes),
+        }
+        return pd.DataFrame(columns, index=range(len(a)))
+
+    def __call__(self, key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        found = []
         bar_us = (state.getCurrentWatermarkMs() + (SEEN_SECONDS - LATE_SECONDS) * 1000) * 1000
-        frames = [] if state.hasTimedOut else [p for p in pdfs if len(p)]
-        if frames:
-            fresh, late = self._pieces(frames, bar_us)
-            out += [self._row(key, "late", a, "late") for a in late]
-            before = {a.first_us for a in known}
-            merged: list[_Attempt] = []
-            touched: list[_Attempt] = []
-            for a in sorted([*known, *fresh], key=lambda a: a.first_us):
-                if merged and a.first_us - merged[-1].last_us <= self.gap_us:
-                    merged[-1].join(a)
-                    touched.append(merged[-1])
-                else:
-                    merged.append(a)
-                    if any(a is f for f in fresh):
-                        touched.append(a)
-            if self.emit_updates:
-                out += [self._row(key, "update", a) for a in {id(a): a for a in touched}.values()]
-                gone = before - {a.first_us for a in merged}
-                out += [self._row(key, "update", a, n=0) for a in known if a.first_us in gone]
-            known = merged
-
-        still = []
-        for a in known:
-            if a.last_us + self.gap_us < bar_us:
-                self._close(key, a, out)
-                continue
-            if not self.when_closed and not a.released and a.n == a.gate:
-                out.append(self._row(key, "result", a))
-                a.released = True
-            still.append(a)
-        if still:
-            state.update(([a.as_state() for a in still],))
-            first_ends = math.ceil((min(a.last_us for a in still) + self.gap_us) / 1000) + 1
+        pieces = []
+        if state.exists:
+            bins, sums, held = state.get
+            pieces.append(np.frombuffer(bytes(held), _record(len(self.inner), bins, sums)))
+        if not state.hasTimedOut:
+            for pdf in pdfs:
+                if len(pdf):
+                    frames = self._frames(pdf)
+                    late = frames["first"] < bar_us
+                    found.append(("late", "late", frames[late]))
+                    pieces.append(join_attempts(frames[~late], self.gap_us)[0])
+        attempts, gone = join_attempts(np.concatenate(pieces), self.gap_us)
+        if self.emit_updates:
+            gone = gone.copy()
+            gone["n"] = 0
+            found += [("update", None, attempts[attempts["fresh"]]), ("update", None, gone)]
+
+        full, waiting = attempts["n"] == attempts["gate"], ~attempts["released"]
+        closed = attempts["last"] + self.gap_us < bar_us
+        released = full & waiting & (closed | (not self.when_closed))
+        found.append(("result", None, attempts[released]))
+        for status, missed in {"expired": attempts["n"] < attempts["gate"], "overfull": attempts["n"] > attempts["gate"]}.items():
+            found.append(("expiry", status, attempts[closed & waiting & missed]))
+        attempts["released"] |= released
+        attempts["fresh"] = False
+        still = attempts[~closed]
+        if len(still):
+            state.update((still["counts"].shape[1], still["sums"].shape[1], still.tobytes()))
+            first_ends = math.ceil((int(still["last"].min()) + self.gap_us) / 1000) + 1
             state.setTimeoutTimestamp(first_ends + (LATE_SECONDS - SEEN_SECONDS) * 1000)
         elif state.exists:
             state.remove()
-        yield self._frame(out)
+        found = [part for part in found if len(part[2])]
+        if found:
+            yield self._rows(key, found)
+
 
-    def _frame(self, rows: list) -> pd.DataFrame:
-        cols = self.key_names + [f.name for f in OUTPUT_FIELDS]
-        return pd.DataFrame(rows, columns=cols)
+def gated_attempts(df: DataFrame, keys: Sequence[T.StructField], **options) -> DataFrame:
+    """The attempts of each group of ``keys``: their rows as in ``OUTPUT_FIELDS``, ``first_at`` as a timestamp.
+
+    Rows of ``df`` carry ``received_at``, ``n``, ``total``, ``gate`` and, when asked for,
+    ``counts`` (bin counts) and ``sums`` (further additive values); their watermark must
+    trail by ``SEEN_SECONDS``. Rows without a gate are left out, as their group cannot be
+    complete. Of the ``options``, ``emit_updates`` adds an 'update' row per attempt touched
+    in a batch, for running totals; ``gap_seconds`` sets the attempt gap.
+    """
+    add = GatedAttempts([k.name for k in keys], **options)
+    blocks = {f"{k}_block": F.floor(F.col(k) / BLOCKS[k]) for k in add.inner}
+    rows = df.where("gate is not null").withColumns({"at": F.unix_micros("received_at"), **blocks})
+    schema = T.StructType([*keys, *OUTPUT_FIELDS])
+    out = rows.groupBy(*add.outer, *blocks).applyInPandasWithState(add, schema, STATE_SCHEMA, "append", "EventTimeTimeout")
+    return out.withColumn("first_at", F.timestamp_micros("first_at"))
 
 
-__all__ = ["GatedAttempts", "STATE_SCHEMA", "SEEN_SECONDS", "output_schema", "GAP_SECONDS"]
+__all__ = ["GatedAttempts", "gated_attempts", "join_attempts", "STATE_SCHEMA", "SEEN_SECONDS", "GAP_SECONDS"]

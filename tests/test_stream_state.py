@@ -3,6 +3,8 @@
 import datetime
 import struct
 
+from pyspark.sql import functions as F
+
 from stepgate.sources import frames as fr
 from stepgate.streaming import jobs
 
@@ -14,6 +16,17 @@ def _source(spark, folder, ranks, steps):
     return folder
 
 
+def test_neighbouring_groups_share_a_state_row(spark, tmp_path):
+    source = _source(spark, f"{tmp_path}/frames", ranks=8, steps=60)
+    run = jobs.StreamRun(spark, f"{tmp_path}/run")
+    query = run.start(jobs.gated_grid(jobs.grid_partials(run.frames(source), None, fixed=(2, 8))), "groups")
+    run.run([query])
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress) == 2
+    found = run.read("groups").where("kind = 'result'").groupBy("level").agg(F.count("*").alias("groups"), F.sum("total").alias("total"))
+    total = sum(rank + step for rank in range(8) for step in range(60))
+    assert {(r.level, r.groups, r.total) for r in found.collect()} == {("rank", 480, total), ("step", 60, total)}
+
+
 def test_cells_are_added_up_without_bins_where_none_are_asked_for(spark, tmp_path):
     frames = spark.read.parquet(_source(spark, f"{tmp_path}/frames", ranks=3, steps=4))
     runs = spark.createDataFrame([("r", 12, 3)], "run_id string, message_bytes int, n_ranks int")
