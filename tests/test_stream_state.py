@@ -27,6 +27,25 @@ def test_neighbouring_groups_share_a_state_row(spark, tmp_path):
     assert {(r.level, r.groups, r.total) for r in found.collect()} == {("rank", 480, total), ("step", 60, total)}
 
 
+def test_streams_hand_rows_to_python_in_small_batches(spark, tmp_path):
+    """The session's own setting stays as it is."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    source = _source(spark, f"{tmp_path}/frames", ranks=50, steps=50)
+    run = jobs.StreamRun(spark, f"{tmp_path}/run")
+
+    def sizes(batches):
+        import pyarrow as pa
+
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([b.num_rows], pa.int64())})
+
+    run.run([run.start(run.frames(source, with_control=False).mapInArrow(sizes, "n long"), "sizes")])
+    found = [r.n for r in run.read("sizes").collect()]
+    assert sum(found) == 2500 and max(found) <= 1000
+    assert spark.conf.get(name) == before
+
+
 def test_cells_are_added_up_without_bins_where_none_are_asked_for(spark, tmp_path):
     frames = spark.read.parquet(_source(spark, f"{tmp_path}/frames", ranks=3, steps=4))
     runs = spark.createDataFrame([("r", 12, 3)], "run_id string, message_bytes int, n_ranks int")
