@@ -31,6 +31,8 @@ LETTERS = 62
 LONGEST = 24
 #: Bounds on what the fit sees: words with the most evidence, landmarks, labelled texts.
 WORDS, LANDMARKS, TEXTS = 20_000, 200, 20_000
+#: Texts that a task takes apart at a time.
+AT_ONCE = 2000
 #: How much likelier in toxic texts a word must be to count as toxic, after its
 #: count there is lowered by so many standard errors.
 ODDS, DOUBT = 3.0, 1.6
@@ -103,7 +105,14 @@ def _string_scores(strings: list[str], scorer: Scorer) -> np.ndarray:
 
 def text_features(texts: list[str | None], scorer: Scorer) -> np.ndarray:
     """Per text: its highest string score, how much lies above 0 in all and in
-    proportion to its length, and a constant."""
+    proportion to its length, and a constant.
+
+    Strings take many times the memory of their text, so only some texts are taken apart at a time."""
+    parts = [_features_of(texts[k : k + AT_ONCE], scorer) for k in range(0, len(texts), AT_ONCE)]
+    return np.concatenate([np.zeros((0, 4)), *parts])
+
+
+def _features_of(texts: list[str | None], scorer: Scorer) -> np.ndarray:
     found = [strings_of(t) for t in texts]
     sizes = np.array([len(s) for s in found])
     codes, unique = pd.factorize(np.array([s for part in found for s in part], object))
@@ -188,11 +197,11 @@ def fit_scorer(labelled: DataFrame, text_col: str = "text", label_col: str = "to
     if len(n) < 2:
         return None
 
-    @pandas_udf("array<string>")
+    @pandas_udf("string")
     def distinct_strings(text: pd.Series) -> pd.Series:
-        return text.map(lambda t: list(set(strings_of(t))))
+        return text.map(lambda t: " ".join(set(strings_of(t))))  # one value per text takes far less memory than a list
 
-    counts = rows.select("toxic", F.explode(distinct_strings("text")).alias("string")).groupBy("string").agg(
+    counts = rows.select("toxic", F.explode(F.split(distinct_strings("text"), " ")).alias("string")).where("string != ''").groupBy("string").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
     )
     counts = materialize(counts, "words")

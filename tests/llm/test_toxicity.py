@@ -2,12 +2,13 @@
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stepgate.llm.toxicity import DECAY, SPAN, Alphabet, fit_scorer, strings_of, toxicity_of
+from stepgate.llm.toxicity import DECAY, SPAN, Alphabet, fit_scorer, strings_of, text_features, toxicity_of
 
 INSULTS = ["blockhead", "nincompoop", "dimwit"]
 
@@ -77,3 +78,15 @@ def test_triples_equal_all_gapped_subsequences():
                 key = o, (a * 64 + b) * 64 + c
                 wanted[key] = wanted.get(key, 0) + DECAY ** (k - i - 2)
     assert found == pytest.approx(wanted)
+
+
+def test_memory_does_not_grow_with_the_number_of_texts(scorer):
+    draw = random.Random(5)
+    texts = [_sentence(draw) for _ in range(2000)]
+    peaks = []
+    for times in (1, 4):
+        tracemalloc.start()
+        assert len(text_features(texts * times, scorer)) == 2000 * times
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
