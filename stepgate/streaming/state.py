@@ -20,19 +20,25 @@ A group often has a single frame, and a call into Python costs more than adding
 So groups of neighbouring ranks and steps (``BLOCKS``) share one state row, an array
 with a record per open attempt, and are worked on together. State grows with open
 groups, never with frames, and no row holds more groups than a block has.
+
+Frames come to their state row, and attempts leave it, as such records too: many in
+one value of a row, since Spark hands rows to the state one by one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stepgate.functions import codec
+
 GAP_SECONDS = 20
 #: How far a frame may arrive behind the newest one and still count.
 LATE_SECONDS = 120
@@ -40,8 +46,10 @@ LATE_SECONDS = 120
 SEEN_SECONDS = 365 * 24 * 3600
 #: How many neighbouring ranks and steps share a state row.
 BLOCKS = {"rank": 16, "step": 64}
+#: How many frames a task sorts into blocks at a time.
+SORTED_FRAMES = 50_000
 
-#: The open attempts of a block as records, and how many bins and sums each has.
+#: Attempts of a block as records, and how many bins and sums each has.
 STATE_SCHEMA = T.StructType(
     [T.StructField("bins", T.IntegerType()), T.StructField("sums", T.IntegerType()), T.StructField("attempts", T.BinaryType())]
 )
@@ -119,45 +127,71 @@ class GatedAttempts:
         self.when_closed = when_closed
         self.gap_us = int(gap_seconds * 1_000_000)
 
-    def _frames(self, pdf: pd.DataFrame) -> np.ndarray:
+    def _frames(self, rows: pa.Table) -> np.ndarray:
         """A record per frame."""
-        counts = np.stack(pdf["counts"].to_numpy()) if self.with_counts else np.zeros((len(pdf), 0))
-        sums = np.stack(pdf["sums"].to_numpy()) if self.with_sums else np.zeros((len(pdf), 0))
-        out = np.zeros(len(pdf), _record(len(self.inner), counts.shape[1], sums.shape[1]))
-        out["key"] = pdf[self.inner].to_numpy()
-        out["first"] = out["last"] = pdf["at"].to_numpy()
+
+        def matrix(name: str, wanted: bool) -> np.ndarray:
+            return np.asarray(rows[name].combine_chunks().flatten()).reshape(len(rows), -1) if wanted else np.zeros((len(rows), 0))
+
+        counts, sums = matrix("counts", self.with_counts), matrix("sums", self.with_sums)
+        out = np.zeros(len(rows), _record(len(self.inner), counts.shape[1], sums.shape[1]))
+        for i, name in enumerate(self.inner):
+            out["key"][:, i] = rows[name].to_numpy()
+        out["first"] = out["last"] = rows["at"].to_numpy()
         for name in ("n", "total", "gate"):
-            out[name] = pdf[name].to_numpy()
+            out[name] = rows[name].to_numpy()
         out["counts"], out["sums"], out["fresh"] = counts, sums, True
         return out
 
-    def _rows(self, key: tuple, found: list[tuple[str, str | None, np.ndarray]]) -> pd.DataFrame:
-        a = np.concatenate([part for _, _, part in found])
-        sizes = [len(part) for _, _, part in found]
-        columns = dict(zip(self.outer, key)) | {k: a["key"][:, i] for i, k in enumerate(self.inner)}
-        columns = {k: columns[k] for k in self.names} | {
-            "kind": np.repeat(np.array([kind for kind, _, _ in found], object), sizes),
-            "first_at": a["first"],
-            "n": a["n"],
-            "total": a["total"],
-            "counts": list(a["counts"]) if self.with_counts else None,
-            "sums": list(a["sums"]) if self.with_sums else None,
-            "expected": a["gate"],
-            "status": np.repeat(np.array([status for _, status, _ in found], object), sizes),
-        }
-        return pd.DataFrame(columns, index=range(len(a)))
+    def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Puts the frames of a block that a task reads near each other into one row."""
+        for rows in _together(batches, SORTED_FRAMES):
+            frames = self._frames(rows)
+            blocks = {f"{k}_block": frames["key"][:, i].astype(np.int64) // BLOCKS[k] for i, k in enumerate(self.inner)}
+            outer = [rows[k].combine_chunks().dictionary_encode("encode").indices.to_numpy() for k in self.outer]
+            groups = np.column_stack([*outer, *blocks.values()])
+            order = np.lexsort(groups.T)
+            starts = np.flatnonzero(np.r_[True, (groups[order[1:]] != groups[order[:-1]]).any(axis=1)])
+            own = rows.select(self.outer).take(order[starts])
+            yield pa.RecordBatch.from_pydict(
+                {k: own[k].combine_chunks() for k in self.outer}
+                | {k: pa.array(v[order[starts]]) for k, v in blocks.items()}
+                # Spark leaves out rows behind the watermark: the newest frame speaks for its row.
+                | {"received_at": pa.array(np.maximum.reduceat(frames["first"][order], starts), pa.timestamp("us", "UTC"))}
+                | self._packed(np.split(frames[order], starts[1:]))
+            )
+
+    def _packed(self, parts: Sequence[np.ndarray]) -> dict[str, pa.Array]:
+        """Columns as in ``STATE_SCHEMA``."""
+        sizes = {k: pa.array([part[name].shape[1] for part in parts], pa.int32()) for k, name in (("bins", "counts"), ("sums", "sums"))}
+        return sizes | {"attempts": pa.array([part.tobytes() for part in parts], pa.binary())}
+
+    def _unpacked(self, bins: int, sums: int, attempts: bytes) -> np.ndarray:
+        return np.frombuffer(bytes(attempts), _record(len(self.inner), bins, sums))
+
+    def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per attempt that the state function reported."""
+        for batch in batches:
+            for at, packed in enumerate(zip(*(batch.column(f.name).to_pylist() for f in STATE_SCHEMA.fields))):
+                a = self._unpacked(*packed)
+                same = np.full(len(a), at)
+                columns = {k: batch.column(k).take(pa.array(same)) for k in (*self.outer, "kind", "status")}
+                columns |= {k: pa.array(a["key"][:, i]) for i, k in enumerate(self.inner)}
+                columns |= {"first_at": pa.array(a["first"]), "n": pa.array(a["n"]), "total": pa.array(a["total"]), "expected": pa.array(a["gate"])}
+                columns["counts"] = codec.fixed_lists(a["counts"], pa.int64()) if self.with_counts else pa.nulls(len(a), pa.list_(pa.int64()))
+                columns["sums"] = codec.fixed_lists(a["sums"], pa.float64()) if self.with_sums else pa.nulls(len(a), pa.list_(pa.float64()))
+                yield pa.RecordBatch.from_pydict({k: columns[k] for k in (*self.names, *[f.name for f in OUTPUT_FIELDS])})
 
     def __call__(self, key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         found = []
         bar_us = (state.getCurrentWatermarkMs() + (SEEN_SECONDS - LATE_SECONDS) * 1000) * 1000
         pieces = []
         if state.exists:
-            bins, sums, held = state.get
-            pieces.append(np.frombuffer(bytes(held), _record(len(self.inner), bins, sums)))
+            pieces.append(self._unpacked(*state.get))
         if not state.hasTimedOut:
             for pdf in pdfs:
                 if len(pdf):
-                    frames = self._frames(pdf)
+                    frames = np.concatenate([self._unpacked(*packed) for packed in zip(*(pdf[f.name] for f in STATE_SCHEMA.fields))])
                     late = frames["first"] < bar_us
                     found.append(("late", "late", frames[late]))
                     pieces.append(join_attempts(frames[~late], self.gap_us)[0])
@@ -184,7 +218,21 @@ class GatedAttempts:
             state.remove()
         found = [part for part in found if len(part[2])]
         if found:
-            yield self._rows(key, found)
+            kinds, statuses, parts = zip(*found)
+            columns = dict(zip(self.outer, key)) | {"kind": kinds, "status": statuses}
+            yield pd.DataFrame(columns | {k: v.to_pandas() for k, v in self._packed(parts).items()})
+
+
+def _together(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Batches joined until they hold so many rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held += [batch] * (batch.num_rows > 0)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def gated_attempts(df: DataFrame, keys: Sequence[T.StructField], **options) -> DataFrame:
@@ -197,10 +245,12 @@ def gated_attempts(df: DataFrame, keys: Sequence[T.StructField], **options) -> D
     in a batch, for running totals; ``gap_seconds`` sets the attempt gap.
     """
     add = GatedAttempts([k.name for k in keys], **options)
-    blocks = {f"{k}_block": F.floor(F.col(k) / BLOCKS[k]) for k in add.inner}
-    rows = df.where("gate is not null").withColumns({"at": F.unix_micros("received_at"), **blocks})
-    schema = T.StructType([*keys, *OUTPUT_FIELDS])
-    out = rows.groupBy(*add.outer, *blocks).applyInPandasWithState(add, schema, STATE_SCHEMA, "append", "EventTimeTimeout")
+    rows = df.where("gate is not null").withColumn("at", F.unix_micros("received_at"))
+    outer, blocks = [k for k in keys if k.name in add.outer], [T.StructField(f"{k}_block", T.LongType()) for k in add.inner]
+    packed = rows.mapInArrow(add.pack, T.StructType([*outer, *blocks, df.schema["received_at"], *STATE_SCHEMA.fields]))
+    reported = T.StructType([*outer, *[f for f in OUTPUT_FIELDS if f.name in ("kind", "status")], *STATE_SCHEMA.fields])
+    found = packed.groupBy(*add.outer, *[b.name for b in blocks]).applyInPandasWithState(add, reported, STATE_SCHEMA, "append", "EventTimeTimeout")
+    out = found.mapInArrow(add.unpack, T.StructType([*keys, *OUTPUT_FIELDS]))
     return out.withColumn("first_at", F.timestamp_micros("first_at"))
 
 

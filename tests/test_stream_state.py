@@ -3,10 +3,12 @@
 import datetime
 import struct
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from stepgate.sources import frames as fr
 from stepgate.streaming import jobs
+from stepgate.streaming.state import GatedAttempts
 
 
 def _source(spark, folder, ranks, steps):
@@ -53,3 +55,32 @@ def test_cells_are_added_up_without_bins_where_none_are_asked_for(spark, tmp_pat
         cells, whole = (jobs.grid_partials(frames, runs, path, with_counts=with_counts) for path in ("cells", "frames"))
         assert ("counts" in cells.columns) == with_counts
         assert sorted(cells.collect()) == sorted(whole.collect())
+
+
+def test_state_has_few_partitions_whatever_the_session_sets(spark, tmp_path):
+    """Each micro-batch pays for every state partition, also for those without rows."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    source = _source(spark, f"{tmp_path}/frames", ranks=2, steps=2)
+    run = jobs.StreamRun(spark, f"{tmp_path}/run")
+    spark.conf.set(name, 150)
+    try:
+        query = run.start(jobs.gated_grid(jobs.grid_partials(run.frames(source), None, fixed=(2, 2))), "groups")
+        run.run([query])
+        assert spark.conf.get(name) == "150"
+    finally:
+        spark.conf.set(name, before)
+    most = max(jobs.STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    assert {p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress} == {most}
+
+
+def test_frames_of_a_block_reach_the_state_as_one_row():
+    add = GatedAttempts(["run_id", "rank", "step"])
+    at = pa.array([5, 6, 7, 8], pa.int64())
+    columns = {"run_id": ["a", "b", "a", None], "rank": pa.array([0, 0, 15, 16], pa.int32()), "step": pa.array([1, 1, 63, 1], pa.int32())}
+    columns |= {"at": at, "n": at, "total": at.cast("double"), "gate": at}
+    packed = pa.Table.from_batches(add.pack([pa.RecordBatch.from_pydict(columns)] * 2))
+    rows = {(r["run_id"], r["rank_block"], r["step_block"]): r for r in packed.to_pylist()}
+    assert packed.num_rows == len(rows) == 3
+    held = add._unpacked(*(rows["a", 0, 0][k] for k in ("bins", "sums", "attempts")))
+    assert sorted(zip(held["key"].tolist(), held["n"].tolist())) == [([0, 1], 5)] * 2 + [([15, 63], 7)] * 2
