@@ -140,6 +140,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids is held out of the fit."""
     docs, labels = (spark.read.parquet(table_path(data_dir, name)) for name in ("documents", "labels"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    scorer = fit_scorer(docs.where(~held_out).select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id"))
+    learned = labels.where(~held_out).select("doc_id", "toxic").hint("shuffle_hash")  # texts are not sorted, which would spill them to disk
+    scorer = fit_scorer(docs.where(~held_out).select("doc_id", "text").join(learned, "doc_id"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(F.col("text"), scorer).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
