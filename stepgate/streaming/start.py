@@ -108,20 +108,22 @@ def start_stream(
 
 
 def run_stream(
-    spark: SparkSession, job: str, sources: Sequence[str], folder: str, runs: DataFrame | None = None, end_input: bool = True, **options
+    spark: SparkSession, job: str, sources: Sequence[str], folder: str, runs: DataFrame | None = None, end_input: bool = True,
+    max_files_per_trigger: int | None = None, **options,
 ) -> StreamRun:
     """Runs a job over what its sources hold. ``end_input`` then closes all open
     groups; without it a later call with the same folder goes on where this one ended."""
     def once() -> StreamRun:
-        run, queries = start_stream(spark, job, sources, folder, runs, trigger_seconds=None, **options)
+        run, queries = start_stream(spark, job, sources, folder, runs, None, max_files_per_trigger, **options)
         try:
             run.run(queries)
         finally:
             run.log.close()
         return run
 
-    run = once()
-    if end_input and JOBS[job][2]:
-        run.end_input()
-        run = once()
-    return run
+    closes = end_input and JOBS[job][2]
+    if closes and max_files_per_trigger:
+        once()  # frames come in several micro-batches, and none may follow the end of input
+    if closes:
+        StreamRun(spark, folder).end_input()
+    return once()

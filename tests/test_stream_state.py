@@ -4,10 +4,12 @@ import datetime
 import struct
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from stepgate.sources import frames as fr
 from stepgate.streaming import jobs
+from stepgate.streaming.start import run_stream
 from stepgate.streaming.state import GatedAttempts
 
 
@@ -84,3 +86,18 @@ def test_frames_of_a_block_reach_the_state_as_one_row():
     assert packed.num_rows == len(rows) == 3
     held = add._unpacked(*(rows["a", 0, 0][k] for k in ("bins", "sums", "attempts")))
     assert sorted(zip(held["key"].tolist(), held["n"].tolist())) == [([0, 1], 5)] * 2 + [([15, 63], 7)] * 2
+
+
+@pytest.mark.parametrize(
+    "job, table, options, rows",
+    [
+        ("groups", "groups", {"levels": ("rank",), "gate": 2, "n_ranks": 2}, {(None, 4)}),
+    ],
+)
+def test_groups_close_in_the_batch_after_the_last_frames(spark, tmp_path, job, table, options, rows):
+    """The end of input comes along with the frames, as each micro-batch pays for all of the state."""
+    source, folder = _source(spark, f"{tmp_path}/frames", ranks=2, steps=2), f"{tmp_path}/job"
+    found = run_stream(spark, job, [source], folder, **options).read(table)
+    status = F.col("status") if "status" in found.columns else F.lit(None)
+    assert {tuple(r) for r in found.groupBy(status).count().collect()} == rows
+    assert jobs.read_batch_lines(spark, folder).where("line_no > 1").count() == 2
