@@ -92,6 +92,7 @@ def test_frames_of_a_block_reach_the_state_as_one_row():
     "job, table, options, rows",
     [
         ("groups", "groups", {"levels": ("rank",), "gate": 2, "n_ranks": 2}, {(None, 4)}),
+        ("groups", "groups", {"levels": ("rank",), "with_counts": True, "gate": 1, "n_ranks": 2}, {("overfull", 4)}),
         ("groups", "groups", {"with_counts": True, "gate": 2, "n_ranks": 2}, {(None, 6)}),
         ("groups", "groups", {"levels": ("rank",), "gate": 3, "n_ranks": 2}, {("expired", 4)}),
     ],
