@@ -92,6 +92,7 @@ def test_frames_of_a_block_reach_the_state_as_one_row():
     "job, table, options, rows",
     [
         ("groups", "groups", {"levels": ("rank",), "gate": 2, "n_ranks": 2}, {(None, 4)}),
+        ("running totals", "totals", {}, {(None, 4)}),
         ("groups", "groups", {"levels": ("rank",), "with_counts": True, "gate": 1, "n_ranks": 2}, {("overfull", 4)}),
         ("groups", "groups", {"with_counts": True, "gate": 2, "n_ranks": 2}, {(None, 6)}),
         ("groups", "groups", {"levels": ("rank",), "gate": 3, "n_ranks": 2}, {("expired", 4)}),
@@ -100,6 +101,8 @@ def test_frames_of_a_block_reach_the_state_as_one_row():
 def test_groups_close_in_the_batch_after_the_last_frames(spark, tmp_path, job, table, options, rows):
     """The end of input comes along with the frames, as each micro-batch pays for all of the state."""
     source, folder = _source(spark, f"{tmp_path}/frames", ranks=2, steps=2), f"{tmp_path}/job"
+    if job == "running totals":
+        options = {"runs": spark.createDataFrame([("r", 12, 2)], "run_id string, message_bytes int, n_ranks int")}
     found = run_stream(spark, job, [source], folder, **options).read(table)
     status = F.col("status") if "status" in found.columns else F.lit(None)
     assert {tuple(r) for r in found.groupBy(status).count().collect()} == rows
