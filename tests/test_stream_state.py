@@ -107,3 +107,14 @@ def test_groups_close_in_the_batch_after_the_last_frames(spark, tmp_path, job, t
     status = F.col("status") if "status" in found.columns else F.lit(None)
     assert {tuple(r) for r in found.groupBy(status).count().collect()} == rows
     assert jobs.read_batch_lines(spark, folder).where("line_no > 1").count() == 2
+
+
+def test_a_resumed_stream_closes_in_the_batch_after_its_last_frames(spark, tmp_path):
+    source, folder, gates = _source(spark, f"{tmp_path}/frames", ranks=1, steps=2), f"{tmp_path}/job", {"gate": 2, "n_ranks": 2}
+    run_stream(spark, "groups", [source], folder, end_input=False, levels=("step",), **gates)
+    other = spark.read.parquet(source).withColumn("frame", F.expr("concat(X'01000000', substr(frame, 5))"))
+    other.localCheckpoint().write.mode("append").parquet(source)
+    before = len(list((tmp_path / "job/checkpoints/groups/commits").glob("[0-9]*")))
+    run = run_stream(spark, "groups", [source], folder, levels=("step",), **gates)
+    assert {(r.kind, r.step, r.n) for r in run.read("groups").collect()} == {("result", 0, 4), ("result", 1, 4)}
+    assert len(list((tmp_path / "job/checkpoints/groups/commits").glob("[0-9]*"))) == before + 2
