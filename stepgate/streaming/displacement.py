@@ -10,13 +10,17 @@ Two stateful stages share the work, so that no state row grows with a step:
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stepgate.streaming.state import LATE_SECONDS, SEEN_SECONDS, gated_attempts
+from stepgate.streaming.state import LATE_SECONDS, SEEN_SECONDS, gated_attempts, together
 
 #: Atom ids per bucket.
 BUCKET = 1024
@@ -29,6 +33,10 @@ PAIR_SUMS = T.StructType([*KEYS, T.StructField("received_at", T.TimestampType())
 #: The atoms of a bucket: ids, and for either step their rows, sums of r1 to r3 and of squares.
 _STATE = T.StructType([T.StructField("last_ms", T.LongType()), T.StructField("atoms", T.BinaryType())])
 _ATOM = np.dtype([("gid", "<i8"), ("now", "<f8", 5), ("before", "<f8", 5)])
+#: An atom on its way to a bucket: at the bucket's step or, if not ``now``, one step earlier.
+_SEEN = np.dtype([("gid", "<i8"), ("now", "?"), ("r", "<f8", 3)])
+#: How many atoms a task sorts into buckets at a time.
+SORTED_ATOMS = 100_000
 
 
 def _pair_sums(atoms: np.ndarray) -> np.ndarray:
@@ -42,6 +50,34 @@ def _pair_sums(atoms: np.ndarray) -> np.ndarray:
     return np.concatenate([[(k * m).sum()], (c[:, 1:4] * p[:, 1:4]).sum(axis=0), [squares.sum()]])
 
 
+def _pack(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Puts the atoms of a bucket of ``size`` ids that a task reads near each other into one row.
+
+    Every atom goes to its own step and, as the earlier position, to the next one.
+    """
+    for rows in together(batches, SORTED_ATOMS):
+        step, n_global, gid = (rows[k].to_numpy().astype(np.int64) for k in ("step", "n_global", "gid"))
+        at = rows["received_at"].cast(pa.int64()).to_numpy()
+        run = rows["run_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        seen = np.zeros((2, len(rows)), _SEEN)
+        seen["gid"], seen["now"], seen["r"] = gid, [[True], [False]], np.column_stack([rows[k].to_numpy() for k in ("r1", "r2", "r3")])
+        buckets = np.column_stack([np.tile(run, 2), np.r_[step, step + 1], np.tile(n_global, 2), np.tile(gid // size, 2)])
+        order = np.lexsort(buckets.T)
+        order = order[buckets[order, 1] <= np.iinfo(np.int32).max]  # the last step has no next one
+        if not len(order):
+            continue
+        starts = np.flatnonzero(np.r_[True, (buckets[order[1:]] != buckets[order[:-1]]).any(axis=1)])
+        own, parts = buckets[order[starts]], np.split(seen.reshape(-1)[order], starts[1:])
+        yield pa.RecordBatch.from_pydict(
+            {
+                "run_id": rows["run_id"].combine_chunks().take(pa.array(order[starts] % len(rows))),
+                "step": pa.array(own[:, 1], pa.int32()), "n_global": pa.array(own[:, 2], pa.int32()), "bucket": pa.array(own[:, 3]),
+                "received_at": pa.array(np.maximum.reduceat(np.tile(at, 2)[order], starts), pa.timestamp("us", "UTC")),
+                "atoms": pa.array([part.tobytes() for part in parts], pa.binary()),
+            }
+        )
+
+
 def _pair(key, pdfs, state):
     """Adds a micro-batch's atoms to their bucket and reports what its pairs add."""
     names = [f.name for f in PAIR_SUMS.fields]
@@ -53,13 +89,14 @@ def _pair(key, pdfs, state):
     last_ms, held = state.get if state.exists else (0, b"")
     old = np.frombuffer(bytes(held), _ATOM)
     pdf = pd.concat(frames, ignore_index=True)
-    r = pdf[["r1", "r2", "r3"]].to_numpy(np.float64)
+    seen = np.concatenate([np.frombuffer(bytes(atoms), _SEEN) for atoms in pdf["atoms"]])
+    r = seen["r"]
     values = np.column_stack([np.ones(len(r)), r, (r * r).sum(axis=1)])
-    ids, place = np.unique(np.concatenate([old["gid"], pdf["gid"].to_numpy(np.int64)]), return_inverse=True)
+    ids, place = np.unique(np.concatenate([old["gid"], seen["gid"]]), return_inverse=True)
     atoms = np.zeros(len(ids), _ATOM)
     atoms["gid"] = ids
     atoms[place[: len(old)]] = old
-    now, place = pdf["now"].to_numpy(bool), place[len(old) :]
+    now, place = seen["now"], place[len(old) :]
     np.add.at(atoms["now"], place[now], values[now])
     np.add.at(atoms["before"], place[~now], values[~now])
 
@@ -73,17 +110,11 @@ def _pair(key, pdfs, state):
 
 
 def pair_sums(atoms: DataFrame) -> DataFrame:
-    """What each micro-batch's new pairs add to their step, in rows of ``PAIR_SUMS``.
-
-    Every atom goes to its own step and, as the earlier position, to the next one.
-    """
-    step = F.explode(F.array(
-        F.struct(F.col("step").alias("step"), F.lit(True).alias("now")),
-        F.struct(F.try_add("step", F.lit(1)).alias("step"), F.lit(False).alias("now")),
-    ))
-    routed = atoms.select("run_id", "received_at", "gid", "n_global", "r1", "r2", "r3", step.alias("to")).where("to.step is not null and n_global > 0")
-    routed = routed.select("run_id", "to.step", "n_global", F.floor(F.col("gid") / BUCKET).alias("bucket"), "received_at", "gid", "r1", "r2", "r3", "to.now")
-    return routed.groupBy("run_id", "step", "n_global", "bucket").applyInPandasWithState(_pair, PAIR_SUMS, _STATE, "append", "EventTimeTimeout")
+    """What each micro-batch's new pairs add to their step, in rows of ``PAIR_SUMS``."""
+    rows = atoms.where("n_global > 0").select("run_id", "received_at", "step", "gid", "n_global", "r1", "r2", "r3")
+    bucket = [*KEYS, T.StructField("bucket", T.LongType())]
+    packed = rows.mapInArrow(functools.partial(_pack, size=BUCKET), T.StructType([*bucket, atoms.schema["received_at"], T.StructField("atoms", T.BinaryType())]))
+    return packed.groupBy(*[k.name for k in bucket]).applyInPandasWithState(_pair, PAIR_SUMS, _STATE, "append", "EventTimeTimeout")
 
 
 def step_displacements(sums: DataFrame) -> DataFrame:

@@ -145,7 +145,7 @@ class GatedAttempts:
 
     def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Puts the frames of a block that a task reads near each other into one row."""
-        for rows in _together(batches, SORTED_FRAMES):
+        for rows in together(batches, SORTED_FRAMES):
             frames = self._frames(rows)
             blocks = {f"{k}_block": frames["key"][:, i].astype(np.int64) // BLOCKS[k] for i, k in enumerate(self.inner)}
             outer = [rows[k].combine_chunks().dictionary_encode("encode").indices.to_numpy() for k in self.outer]
@@ -223,7 +223,7 @@ class GatedAttempts:
             yield pd.DataFrame(columns | {k: v.to_pandas() for k, v in self._packed(parts).items()})
 
 
-def _together(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+def together(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Batches joined until they hold so many rows."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -254,4 +254,4 @@ def gated_attempts(df: DataFrame, keys: Sequence[T.StructField], **options) -> D
     return out.withColumn("first_at", F.timestamp_micros("first_at"))
 
 
-__all__ = ["GatedAttempts", "gated_attempts", "join_attempts", "STATE_SCHEMA", "SEEN_SECONDS", "GAP_SECONDS"]
+__all__ = ["GatedAttempts", "gated_attempts", "join_attempts", "together", "STATE_SCHEMA", "SEEN_SECONDS", "GAP_SECONDS"]

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepgate.sources import frames as fr
-from stepgate.streaming import jobs
+from stepgate.streaming import displacement, jobs
 from stepgate.streaming.start import run_stream
 from stepgate.streaming.state import GatedAttempts
 
@@ -91,11 +91,11 @@ def test_frames_of_a_block_reach_the_state_as_one_row():
 @pytest.mark.parametrize(
     "job, table, options, rows",
     [
+        ("groups", "groups", {"levels": ("rank",), "gate": 3, "n_ranks": 2}, {("expired", 4)}),
+        ("groups", "groups", {"with_counts": True, "gate": 2, "n_ranks": 2}, {(None, 6)}),
+        ("groups", "groups", {"levels": ("rank",), "with_counts": True, "gate": 1, "n_ranks": 2}, {("overfull", 4)}),
         ("groups", "groups", {"levels": ("rank",), "gate": 2, "n_ranks": 2}, {(None, 4)}),
         ("running totals", "totals", {}, {(None, 4)}),
-        ("groups", "groups", {"levels": ("rank",), "with_counts": True, "gate": 1, "n_ranks": 2}, {("overfull", 4)}),
-        ("groups", "groups", {"with_counts": True, "gate": 2, "n_ranks": 2}, {(None, 6)}),
-        ("groups", "groups", {"levels": ("rank",), "gate": 3, "n_ranks": 2}, {("expired", 4)}),
     ],
 )
 def test_groups_close_in_the_batch_after_the_last_frames(spark, tmp_path, job, table, options, rows):
@@ -118,3 +118,17 @@ def test_a_resumed_stream_closes_in_the_batch_after_its_last_frames(spark, tmp_p
     run = run_stream(spark, "groups", [source], folder, levels=("step",), **gates)
     assert {(r.kind, r.step, r.n) for r in run.read("groups").collect()} == {("result", 0, 4), ("result", 1, 4)}
     assert len(list((tmp_path / "job/checkpoints/groups/commits").glob("[0-9]*"))) == before + 2
+
+
+def test_atoms_of_a_bucket_reach_the_state_as_one_row():
+    """Atoms of two steps, the last of which has no next one."""
+    last = 2**31 - 1
+    columns = {"run_id": ["a", None, "a"], "received_at": pa.array([5, 6, 7], pa.timestamp("us", "UTC"))}
+    columns |= {"step": pa.array([1, last, 1], pa.int32()), "gid": pa.array([0, 1, 3], pa.int32()), "n_global": pa.array([4] * 3, pa.int32())}
+    atoms = pa.RecordBatch.from_pydict(columns | {r: pa.array([1.0, 2.0, 3.0]) for r in ("r1", "r2", "r3")})
+    rows = pa.Table.from_batches(displacement._pack([atoms] * 2, size=4)).to_pylist()
+    held = {(r["run_id"], r["step"], r["bucket"]): displacement.np.frombuffer(r["atoms"], displacement._SEEN) for r in rows}
+    assert {k: (sorted(v["gid"].tolist()), set(v["now"].tolist())) for k, v in held.items()} == {
+        ("a", 1, 0): ([0, 0, 3, 3], {True}), ("a", 2, 0): ([0, 0, 3, 3], {False}), (None, last, 0): ([1, 1], {True}),
+    }
+    assert len(rows) == len(held)
