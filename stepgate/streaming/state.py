@@ -195,7 +195,10 @@ class GatedAttempts:
                     late = frames["first"] < bar_us
                     found.append(("late", "late", frames[late]))
                     pieces.append(join_attempts(frames[~late], self.gap_us)[0])
-        attempts, gone = join_attempts(np.concatenate(pieces), self.gap_us)
+        if len(pieces) > 1:
+            attempts, gone = join_attempts(np.concatenate(pieces), self.gap_us)
+        else:  # attempts that were held, or frames of a new block, are joined already
+            attempts, gone = pieces[0].copy(), pieces[0][:0]
         if self.emit_updates:
             gone = gone.copy()
             gone["n"] = 0

@@ -8,11 +8,47 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepgate.sources import frames as fr
-from stepgate.streaming import displacement, jobs
+from stepgate.streaming import displacement, jobs, state
 from stepgate.streaming.start import run_stream
 from stepgate.streaming.state import GatedAttempts
 
 
+class _State:
+    """Stands in for the state of one block."""
+
+    def __init__(self):
+        self.value, self.hasTimedOut, self.watermark = None, False, 0
+
+    exists = property(lambda self: self.value is not None)
+    get = property(lambda self: self.value)
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def setTimeoutTimestamp(self, ms):
+        pass
+
+
+def _packed(add, ranks, steps, gate=2):
+    """Frames of one cell each, as they reach the state."""
+    at = pa.array([10**15] * len(ranks), pa.int64())
+    columns = {"run_id": ["a"] * len(ranks), "rank": pa.array(ranks, pa.int32()), "step": pa.array(steps, pa.int32()), "at": at}
+    columns |= {"n": pa.array([1] * len(ranks)), "total": at.cast("double"), "gate": pa.array([gate] * len(ranks))}
+    return pa.Table.from_batches(add.pack([pa.RecordBatch.from_pydict(columns)]))
+
+
+def _closed(add, held):
+    """What a block reports once its time is over."""
+    held.hasTimedOut, held.watermark = True, 10**13
+    return list(add(("a",), iter([]), held))
+
+
 def _source(spark, folder, ranks, steps):
     at = datetime.datetime(2024, 1, 1)
     frames = [("r", "b:1", at, bytearray(struct.pack("<iiff", rank, step, rank, step))) for rank in range(ranks) for step in range(steps)]
@@ -88,6 +124,14 @@ def test_frames_of_a_block_reach_the_state_as_one_row():
     assert sorted(zip(held["key"].tolist(), held["n"].tolist())) == [([0, 1], 5)] * 2 + [([15, 63], 7)] * 2
 
 
+def test_attempts_that_close_are_not_joined_again(monkeypatch):
+    add, held = GatedAttempts(["run_id", "rank", "step"]), _State()
+    assert not list(add(("a",), iter([_packed(add, [0, 1], [5, 5]).to_pandas()]), held)) and held.exists
+    monkeypatch.setattr(state, "join_attempts", None)
+    (found,) = _closed(add, held)
+    assert found["status"].tolist() == ["expired"] and not held.exists
+
+
 @pytest.mark.parametrize(
     "job, table, options, rows",
     [
