@@ -46,7 +46,7 @@ LATE_SECONDS = 120
 SEEN_SECONDS = 365 * 24 * 3600
 #: How many neighbouring ranks and steps share a state row.
 BLOCKS = {"rank": 16, "step": 64}
-#: How many frames a task sorts into blocks at a time.
+#: How many frames a task sorts into blocks, or attempts it takes out of them, at a time.
 SORTED_FRAMES = 50_000
 
 #: Attempts of a block as records, and how many bins and sums each has.
@@ -172,10 +172,13 @@ class GatedAttempts:
     def unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per attempt that the state function reported."""
         for batch in batches:
-            for at, packed in enumerate(zip(*(batch.column(f.name).to_pylist() for f in STATE_SCHEMA.fields))):
-                a = self._unpacked(*packed)
-                same = np.full(len(a), at)
-                columns = {k: batch.column(k).take(pa.array(same)) for k in (*self.outer, "kind", "status")}
+            parts = [self._unpacked(*packed) for packed in zip(*(batch.column(f.name).to_pylist() for f in STATE_SCHEMA.fields))]
+            sizes = np.array([len(part) for part in parts], np.int64)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SORTED_FRAMES)) + 1
+            for rows in np.split(np.arange(len(parts)), cuts) if parts else ():
+                a = np.concatenate([parts[i] for i in rows])
+                at = pa.array(np.repeat(rows, sizes[rows]))
+                columns = {k: batch.column(k).take(at) for k in (*self.outer, "kind", "status")}
                 columns |= {k: pa.array(a["key"][:, i]) for i, k in enumerate(self.inner)}
                 columns |= {"first_at": pa.array(a["first"]), "n": pa.array(a["n"]), "total": pa.array(a["total"]), "expected": pa.array(a["gate"])}
                 columns["counts"] = codec.fixed_lists(a["counts"], pa.int64()) if self.with_counts else pa.nulls(len(a), pa.list_(pa.int64()))

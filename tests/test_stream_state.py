@@ -132,6 +132,17 @@ def test_attempts_that_close_are_not_joined_again(monkeypatch):
     assert found["status"].tolist() == ["expired"] and not held.exists
 
 
+def test_attempts_leave_their_blocks_together():
+    add = GatedAttempts(["run_id", "rank", "step"])
+    rows = _packed(add, [0, 16, 32, 33], [5] * 4)
+    assert rows.num_rows == 3
+    for name, value in {"kind": "result", "status": None}.items():
+        rows = rows.append_column(name, pa.array([value] * 3, pa.string()))
+    (found,) = add.unpack(rows.combine_chunks().to_batches())
+    assert sorted(found["rank"].to_pylist()) == [0, 16, 32, 33] and found["run_id"].to_pylist() == ["a"] * 4
+    assert not list(add.unpack([rows.to_batches()[0].slice(0, 0)]))
+
+
 @pytest.mark.parametrize(
     "job, table, options, rows",
     [
