@@ -45,7 +45,7 @@ LATE_SECONDS = 120
 #: How far behind the newest one a frame is still seen, and reported as late.
 SEEN_SECONDS = 365 * 24 * 3600
 #: How many neighbouring ranks and steps share a state row.
-BLOCKS = {"rank": 16, "step": 64}
+BLOCKS = {"rank": 16, "step": 128}
 #: How many frames a task sorts into blocks, or attempts it takes out of them, at a time.
 SORTED_FRAMES = 50_000
 

@@ -143,6 +143,11 @@ def test_attempts_leave_their_blocks_together():
     assert not list(add.unpack([rows.to_batches()[0].slice(0, 0)]))
 
 
+def test_tiles_of_many_steps_share_a_state_row():
+    """Each state row costs a call into Python, with or without frames."""
+    assert _packed(GatedAttempts(["run_id", "rank", "step"]), [0, 15], [0, 127]).num_rows == 1
+
+
 @pytest.mark.parametrize(
     "job, table, options, rows",
     [
