@@ -206,6 +206,7 @@ class GatedAttempts:
             gone = gone.copy()
             gone["n"] = 0
             found += [("update", None, attempts[attempts["fresh"]]), ("update", None, gone)]
+            attempts["released"] = True  # running totals wait for no gate
 
         full, waiting = attempts["n"] == attempts["gate"], ~attempts["released"]
         closed = attempts["last"] + self.gap_us < bar_us
@@ -248,7 +249,7 @@ def gated_attempts(df: DataFrame, keys: Sequence[T.StructField], **options) -> D
     ``counts`` (bin counts) and ``sums`` (further additive values); their watermark must
     trail by ``SEEN_SECONDS``. Rows without a gate are left out, as their group cannot be
     complete. Of the ``options``, ``emit_updates`` adds an 'update' row per attempt touched
-    in a batch, for running totals; ``gap_seconds`` sets the attempt gap.
+    in a batch, for running totals, in place of results and expiries; ``gap_seconds`` sets the attempt gap.
     """
     add = GatedAttempts([k.name for k in keys], **options)
     rows = df.where("gate is not null").withColumn("at", F.unix_micros("received_at"))

@@ -148,6 +148,13 @@ def test_tiles_of_many_steps_share_a_state_row():
     assert _packed(GatedAttempts(["run_id", "rank", "step"]), [0, 15], [0, 127]).num_rows == 1
 
 
+def test_running_totals_report_nothing_when_they_close():
+    add, held = GatedAttempts(["run_id", "rank", "step"], emit_updates=True), _State()
+    (found,) = add(("a",), iter([_packed(add, [0, 1], [5, 5], gate=-1).to_pandas()]), held)
+    assert found["kind"].tolist() == ["update"]
+    assert not _closed(add, held) and not held.exists
+
+
 @pytest.mark.parametrize(
     "job, table, options, rows",
     [
