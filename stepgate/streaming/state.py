@@ -46,6 +46,10 @@ LATE_SECONDS = 120
 SEEN_SECONDS = 365 * 24 * 3600
 #: How many neighbouring ranks and steps share a state row.
 BLOCKS = {"rank": 16, "step": 128}
+#: The same for steps whose ranks are added up, which have no neighbouring ranks.
+WHOLE_STEPS = 256
+#: The rank of such steps.
+ALL_RANKS = -1
 #: How many frames a task sorts into blocks, or attempts it takes out of them, at a time.
 SORTED_FRAMES = 50_000
 
@@ -143,11 +147,17 @@ class GatedAttempts:
         out["counts"], out["sums"], out["fresh"] = counts, sums, True
         return out
 
+    def _blocks(self, key: np.ndarray) -> dict[str, np.ndarray]:
+        """The block of each group."""
+        whole = key[:, self.inner.index("rank")] == ALL_RANKS if "rank" in self.inner else True
+        sizes = BLOCKS | {"step": np.where(whole, WHOLE_STEPS, BLOCKS["step"])}
+        return {f"{k}_block": key[:, i] // sizes[k] for i, k in enumerate(self.inner)}
+
     def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Puts the frames of a block that a task reads near each other into one row."""
         for rows in together(batches, SORTED_FRAMES):
             frames = self._frames(rows)
-            blocks = {f"{k}_block": frames["key"][:, i].astype(np.int64) // BLOCKS[k] for i, k in enumerate(self.inner)}
+            blocks = self._blocks(frames["key"].astype(np.int64))
             outer = [rows[k].combine_chunks().dictionary_encode("encode").indices.to_numpy() for k in self.outer]
             groups = np.column_stack([*outer, *blocks.values()])
             order = np.lexsort(groups.T)

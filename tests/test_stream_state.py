@@ -155,6 +155,12 @@ def test_running_totals_report_nothing_when_they_close():
     assert not _closed(add, held) and not held.exists
 
 
+def test_whole_steps_share_a_state_row_with_more_steps():
+    """They have no neighbouring ranks to share it with."""
+    assert _packed(GatedAttempts(["run_id", "rank", "step"]), [state.ALL_RANKS] * 2, [0, 255]).num_rows == 1
+    assert _packed(GatedAttempts(["run_id", "rank", "step"]), [0, 0], [0, 255]).num_rows == 2
+
+
 @pytest.mark.parametrize(
     "job, table, options, rows",
     [
